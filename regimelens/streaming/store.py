@@ -1,0 +1,66 @@
+"""A keyed table kept as committed versions, one per streaming micro-batch.
+
+Plain Parquet has no ``MERGE``, so a ``foreachBatch`` sink computes the merged
+table and writes it as a new version ``<path>/v=<epoch>``.  A version counts
+only once its row is in the commit log ``<path>/_commits``.  A micro-batch that
+is retried after a failure has the same epoch id, reads the same committed base
+(the newest version *before* its epoch) and overwrites its own version, so
+nothing is applied twice.  Reading a version back also cuts the lineage.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._commits = f"{self.path}/_commits"
+
+    def _version_path(self, epoch: int) -> str:
+        return f"{self.path}/v={epoch:012d}"
+
+    def latest_epoch(self, before: int | None = None) -> int | None:
+        """Newest committed epoch (strictly before ``before`` when given)."""
+        try:
+            log = self.spark.read.parquet(self._commits)
+        except AnalysisException:
+            return None
+        if before is not None:
+            log = log.where(F.col("epoch") < before)
+        return log.agg(F.max("epoch")).first()[0]
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        epoch = self.latest_epoch(before)
+        return None if epoch is None else self.spark.read.parquet(self._version_path(epoch))
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(self._version_path(epoch))
+        log = self.spark.createDataFrame([(int(epoch),)], "epoch long")
+        log.write.mode("append").parquet(self._commits)
+
+
+def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``folder`` whose names match ``file_glob``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def run_to_completion(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Process everything available now through ``handler(batch_df, epoch_id)`` and stop.
+
+    Restarting with the same checkpoint resumes after the last committed batch.
+    """
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
