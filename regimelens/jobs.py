@@ -356,7 +356,7 @@ def approx_price_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def _index_prices(spark, root, index):
     members = un.index_members(_t(spark, root, "stocks"), index)
-    return px.universe_prices(prices_refresh(spark, root), members), members
+    return _universe_prices(spark, root, members), members
 
 
 def pending_prices(spark: SparkSession, root: str, index: str = INDEX, force: bool = False) -> DataFrame:
@@ -384,11 +384,17 @@ def price_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- backtest
 
 
+def _universe_prices(spark, root, members: DataFrame) -> DataFrame:
+    batches, bars = _batches_bars(spark, root)
+    return px.stored_prices(batches, bars, symbols=members)
+
+
 def _index_backtest(spark, root, index=INDEX, months=MONTHS, start_year=START_YEAR):
     stocks, metrics = _stocks_metrics(spark, root)
     members = un.index_members(stocks, index).select("symbol")
     screen = sc.screen_index(stocks, metrics, index)
-    return bt.backtest(macro_regimes(spark, root), prices_refresh(spark, root), members, screen, months, start_year)
+    prices = _universe_prices(spark, root, members)
+    return bt.backtest(macro_regimes(spark, root), prices, members, screen, months, start_year)
 
 
 def asof_entry_dates(spark: SparkSession, root: str, index: str = INDEX, start_year: int = START_YEAR) -> DataFrame:
@@ -432,7 +438,8 @@ def backtest_by_index(spark: SparkSession, root: str, months: int = MONTHS, star
     members = conform_stocks(stocks).select("market_index", "symbol")
     screen = sc.screen_all_indexes(stocks, metrics)
     res = bt.backtest(
-        macro_regimes(spark, root), prices_refresh(spark, root), members, screen, months, start_year, by=("market_index",)
+        macro_regimes(spark, root), _universe_prices(spark, root, members), members, screen, months, start_year,
+        by=("market_index",),
     )
     return res["summary"]
 
@@ -451,5 +458,5 @@ def watchlist_backtest(spark: SparkSession, root: str, list_id: int | None = Non
         chosen = lists.where(F.col("list_id") == list_id)
     universe = un.watchlist_universes(chosen).select("symbol")
     screen = sc.screen_universe(_t(spark, root, "stock_metrics"), universe)
-    res = bt.backtest(macro_regimes(spark, root), prices_refresh(spark, root), universe, screen, months, start_year)
+    res = bt.backtest(macro_regimes(spark, root), _universe_prices(spark, root, universe), universe, screen, months, start_year)
     return res["summary"]

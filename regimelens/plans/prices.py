@@ -44,9 +44,14 @@ def non_empty_batches(batches: DataFrame, bars: DataFrame) -> DataFrame:
     return batches.join(returned, "batch_id", "left_semi")
 
 
-def history_winners(batches: DataFrame, bars: DataFrame) -> DataFrame:
-    """(symbol, batch_id): the last non-empty batch that requested each symbol."""
+def history_winners(batches: DataFrame, bars: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
+    """(symbol, batch_id): the last non-empty batch that requested each symbol.
+
+    ``symbols`` restricts the result to a universe before any bar is read.
+    """
     req = requests(non_empty_batches(batches, bars))
+    if symbols is not None:
+        req = req.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     order = F.struct("requested_at", "batch_id")
     return req.groupBy("symbol").agg(F.max_by("batch_id", order).alias("batch_id"))
 
@@ -61,9 +66,15 @@ def dedupe_bars(bars: DataFrame, keys=("symbol", "bar_date")) -> DataFrame:
     return bars.groupBy(*keys).agg(F.max("close").alias("close"))
 
 
-def stored_prices(batches: DataFrame, bars: DataFrame, start: dt.date = PRICE_START) -> DataFrame:
-    """The stored history after replaying every batch: (symbol, date, close)."""
-    winners = history_winners(batches, bars)
+def stored_prices(
+    batches: DataFrame, bars: DataFrame, start: dt.date = PRICE_START, symbols: DataFrame | None = None
+) -> DataFrame:
+    """The stored history after replaying every batch: (symbol, date, close).
+
+    With ``symbols`` only that universe's history is built; the restriction
+    applies to the winners, so bars of other symbols drop out at the join.
+    """
+    winners = history_winners(batches, bars, symbols)
     kept = clean_bars(bars, start).select("symbol", "bar_date", "close", "batch_id").join(
         winners, ["symbol", "batch_id"], "left_semi"
     )

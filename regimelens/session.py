@@ -36,3 +36,13 @@ def local_session(app: str = "regimelens", cores: str = "*", shuffle_partitions:
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+def materialize(df):
+    """Write a reused intermediate result to the checkpoint folder and read it from there.
+
+    Cuts the lineage so that later stages which use the result several times
+    scan it instead of recomputing it, and a lost executor does not trigger a
+    recomputation from the raw tables.
+    """
+    return df.checkpoint(eager=True)
