@@ -179,11 +179,14 @@ def watchlist_screens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_export(spark: SparkSession, root: str, index: str = INDEX, out: str | None = None) -> DataFrame:
-    """Write one index's screen as CSV under ``out`` (a fresh work folder by default) and read it back."""
+    """Write one index's screen as CSV under ``out`` (a fresh work folder by default) and read it back.
+
+    A later export of the same index supersedes this one; exports of other
+    indexes under ``out`` stay as they are.
+    """
     out = out or new_work_dir(spark, "screens")
-    screen = screener_run(spark, root, index)
-    write_screen_csv(screen, out, index)
-    return read_screen_csv(spark, out).where(F.col("universe") == F.lit(index))
+    write_screen_csv(screener_run(spark, root, index), out, index)
+    return read_screen_csv(spark, out, index)
 
 
 # ---------------------------------------------------------------- universes

@@ -24,6 +24,7 @@ from regimelens.functions import display
 from regimelens.functions.labels import COHORT_LABELS, CODES, PROFILE_LABELS, UNCLASSIFIED, label_of
 from regimelens.functions.numbers import nan_to_null
 from regimelens.operators.stats import DEBT_DEFAULT, PE_DEFAULT, attach, screen_thresholds
+from regimelens.plans.macro import current_regime
 from regimelens.sources.tables import METRIC_COLUMNS, conform_stocks
 
 TOP_K = 5
@@ -231,3 +232,19 @@ def limit_universe(universe: DataFrame, n: int, order_by: str = "symbol") -> Dat
     if not n:
         return universe
     return universe.orderBy(order_by).limit(n)
+
+
+def screen_report(screen: DataFrame, regimes: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
+    """The report tables of one screened universe, each a DataFrame.
+
+    * ``current_regime``: newest regime with its recommended profile and stance;
+    * ``thresholds``: the universe's median forward P/E and debt/EBITDA;
+    * ``sector_matrix``: screened stocks per sector and profile;
+    * ``top_candidates``: the k leading stocks of each profile.
+    """
+    return {
+        "current_regime": current_regime(regimes),
+        "thresholds": screen_thresholds(screen),
+        "sector_matrix": sector_profile_matrix(screen),
+        "top_candidates": top_candidates(screen, k),
+    }

@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of tables: run the stream over what has landed and return the store.
 
 Each job streams one table's files, processes everything available
-(``availableNow``) through its merge, and returns the final stored table.
-Stores and stream checkpoints live in a fresh folder under the cluster's
+(``availableNow``) through its merge, and returns the stored table.  Stores and
+stream checkpoints live in a fresh folder under the cluster's
 ``spark.checkpoint.dir`` unless ``store`` is given; passing the same ``store``
 again resumes from its checkpoint and applies only new files.
 """
@@ -10,12 +10,17 @@ again resumes from its checkpoint and applies only new files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regimelens.session import new_work_dir
 from regimelens.sources.tables import load_table
-from regimelens.streaming.loads import FundamentalsStream, ListingReplay, MacroReplay, PriceStore
-from regimelens.streaming.store import file_stream, run_to_completion
+from regimelens.streaming.loads import (
+    FundamentalsStream,
+    ListingReplay,
+    MacroReplay,
+    PriceStore,
+    file_stream,
+    run_to_completion,
+)
 
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -23,33 +28,37 @@ def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     return file_stream(spark, root, f"{table}.parquet", schema)
 
 
+def _run(spark: SparkSession, root: str, table: str, handler, store: str) -> None:
+    run_to_completion(_stream(spark, root, table), handler, f"{store}/_checkpoint")
+
+
 def macro_regimes_replay(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Regime table after streaming every macro download, each replacing rows by date."""
     store = store or new_work_dir(spark, "macro-replay")
     handler = MacroReplay(spark, store)
-    run_to_completion(_stream(spark, root, "macro_series"), handler, f"{store}/_checkpoint")
-    return handler.table.read().select("date", "walcl", "fedfunds", "regime")
+    _run(spark, root, "macro_series", handler, store)
+    return handler.result()
 
 
 def fundamentals_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored fundamentals after streaming every vendor response."""
     store = store or new_work_dir(spark, "fundamentals-stream")
     handler = FundamentalsStream(spark, store, load_table(spark, root, "stock_metrics"))
-    run_to_completion(_stream(spark, root, "fundamentals_payloads"), handler, f"{store}/_checkpoint")
-    return handler.table.read()
+    _run(spark, root, "fundamentals_payloads", handler, store)
+    return handler.result()
 
 
 def price_store_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored price history after streaming every price bar."""
     store = store or new_work_dir(spark, "price-store")
     handler = PriceStore(spark, store, load_table(spark, root, "price_batches"))
-    run_to_completion(_stream(spark, root, "price_bars"), handler, f"{store}/_checkpoint")
-    return handler.history.read().select("symbol", "date", "close")
+    _run(spark, root, "price_bars", handler, store)
+    return handler.result()
 
 
 def constituents_replay_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Security dimension after streaming every fetched listing page, oldest first."""
     store = store or new_work_dir(spark, "listing-replay")
     handler = ListingReplay(spark, store, load_table(spark, root, "stocks"))
-    run_to_completion(_stream(spark, root, "index_pages"), handler, f"{store}/_checkpoint")
-    return handler.table.read().select("symbol", "name", "sector", "industry", "market_index")
+    _run(spark, root, "index_pages", handler, store)
+    return handler.result()
