@@ -42,13 +42,13 @@ STANCES = {
     "Q4": "Defensive (Capital Preservation / Value)",
 }
 
-# Display names of the index codes.
+# Display names of the index codes in reports; any other code shows upper-cased.
 INDEX_NAMES = {
     "sp500": "S&P 500",
-    "nasdaq100": "NASDAQ-100",
-    "smi": "SMI",
-    "eurostoxx50": "EURO STOXX 50",
-    "custom": "Custom",
+    "nasdaq100": "Nasdaq-100",
+    "smi": "Swiss Market Index (SMI)",
+    "eurostoxx50": "Euro Stoxx 50",
+    "custom": "Custom Ticker List",
 }
 
 CODES = ("Q1", "Q2", "Q3", "Q4")

@@ -435,6 +435,11 @@ def backtest_run(spark: SparkSession, root: str, index: str = INDEX, months: int
     return _index_backtest(spark, root, index, months, start_year)["summary"]
 
 
+def backtest_display(spark: SparkSession, root: str, index: str = INDEX, months: int = MONTHS, start_year: int = START_YEAR) -> DataFrame:
+    """The regime summary of one index as report text (short regime label, returns as 'x.xx%')."""
+    return bt.summary_display(backtest_run(spark, root, index, months, start_year))
+
+
 def backtest_by_index(spark: SparkSession, root: str, months: int = MONTHS, start_year: int = START_YEAR) -> DataFrame:
     """The regime x cohort summary of every index universe in one job."""
     stocks, metrics = _stocks_metrics(spark, root)
