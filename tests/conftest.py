@@ -91,3 +91,34 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
             else:
                 assert x == y, (ra, re_)
+
+
+SCHEMAS = {
+    "stocks": "symbol string, name string, sector string, industry string, market_index string",
+    "index_pages": "page_id bigint, index_code string, fetched_at timestamp_ntz, page_no int, url string, http_status int, html string",
+    "macro_series": "vintage_id bigint, series_code string, downloaded_at timestamp_ntz, date_header string, obs_date date, value string",
+    "stock_metrics": "symbol string, date date, revenue_growth double, earnings_growth double, forward_pe double, debt_to_ebitda double, market_cap double",
+    "fundamentals_payloads": "symbol string, requested_on date, fetched_at timestamp_ntz, http_status int, payload string",
+    "price_batches": "batch_id bigint, universe string, requested_at timestamp_ntz, force_refresh boolean, symbols array<string>",
+    "price_bars": "symbol string, bar_date date, close double, volume bigint, batch_id bigint",
+    "watchlists": "list_id bigint, created_at timestamp_ntz, title string, tickers string",
+}
+
+
+def write_tables(spark, folder: str, **tables) -> str:
+    """Write small hand-built tables (lists of tuples) under ``folder``; absent tables are empty."""
+    os.makedirs(folder, exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        rows = tables.get(name, [])
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.fixture()
+def tables_dir(tmp_path):
+    """A fresh folder for one test's hand-built tables."""
+    return str(tmp_path / "tables")
+
+
+def rows_of(df) -> list[tuple]:
+    return [tuple(r) for r in df.collect()]
