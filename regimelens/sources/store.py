@@ -131,8 +131,8 @@ class CsvExports:
     its earlier one and leaves every other universe's output in place.
 
     Each export is a committed folder ``<path>/<universe>/v=...``; reading takes the
-    newest export of each universe.  White space and empty strings are preserved,
-    and NULL numbers are written as empty fields.
+    newest export of each universe.  White space is preserved, an empty string is
+    written as ``""`` and a NULL as an empty field, so both read back as written.
     """
 
     OPTIONS = {
@@ -140,9 +140,11 @@ class CsvExports:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "escape": '"',
-        "emptyValue": '""',
         "nullValue": "",
     }
+    # The reader maps a quoted empty field to this marker so that it is not taken
+    # for NULL (an unquoted empty field); the marker is turned back into "".
+    _EMPTY_MARK = "\ue000"
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -158,7 +160,7 @@ class CsvExports:
         version = 0 if newest is None else newest[0] + 1
         folder = _attempt("v", version)
         target = f"{log.path}/{folder}"
-        df.write.mode("errorifexists").options(**self.OPTIONS).csv(target)
+        df.write.mode("errorifexists").options(**self.OPTIONS, emptyValue='""').csv(target)
         log.append(version, folder)
         return target
 
@@ -167,4 +169,12 @@ class CsvExports:
         if newest is None:
             return self.spark.createDataFrame([], self.schema)
         target = f"{self.path}/universe={universe}/{newest[1]}"
-        return self.spark.read.options(**self.OPTIONS, multiLine="true").schema(self.schema).csv(target)
+        df = self.spark.read.options(**self.OPTIONS, emptyValue=self._EMPTY_MARK, multiLine="true").schema(self.schema).csv(target)
+        return df.select(
+            *[
+                F.when(F.col(f.name) == F.lit(self._EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                if f.dataType.typeName() == "string"
+                else F.col(f.name)
+                for f in df.schema.fields
+            ]
+        )
