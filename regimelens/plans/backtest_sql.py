@@ -6,7 +6,7 @@ the library's sort-based matching, so agreement is a real check.
 
 from regimelens.plans.macro_sql import _ALIGNED_CTES
 from regimelens.plans.prices_sql import _STORED_CTES
-from regimelens.plans.screening_sql import SCREEN_CTES
+from regimelens.plans.screening_sql import LIST_SCREEN_CTES, SCREEN_CTES
 
 _BACKTEST_CTES = f"""{_ALIGNED_CTES}, {_STORED_CTES}, {SCREEN_CTES},
 u AS (SELECT symbol FROM stocks WHERE coalesce(market_index, 'sp500') = 'sp500'),
@@ -70,3 +70,87 @@ BACKTEST_RUN_SQL = f"""WITH {_BACKTEST_CTES}
 SELECT regime, count(*) AS observations, avg(q1) * 100 AS q1_aggressive, avg(q2) * 100 AS q2_moderate,
        avg(q3) * 100 AS q3_value, avg(q4) * 100 AS q4_defensive
 FROM kept GROUP BY regime"""
+
+
+def _grouped_backtest(universe: str, cohorts: str, months: str, extra_ctes: str) -> str:
+    """Backtest CTEs per group ``g``: ``universe`` yields (g, symbol), ``cohorts`` (g, symbol, code),
+    ``months`` (m); the final CTE ``summary`` has (g, m, regime, observations, q1..q4)."""
+    return f"""{_ALIGNED_CTES}, {_STORED_CTES}, {extra_ctes},
+u AS ({universe}),
+coh AS ({cohorts}),
+months AS ({months}),
+up AS (SELECT u.g, s.symbol, s.date, s.close FROM stored s JOIN u ON u.symbol = s.symbol),
+cal AS (SELECT DISTINCT g, date FROM up),
+lastd AS (SELECT g, max(date) AS last FROM cal GROUP BY g),
+obs AS (
+  SELECT gg.g, r.date, r.regime FROM regimes r, (SELECT DISTINCT g FROM u) gg WHERE r.date >= DATE '2015-01-01'
+),
+entries AS (SELECT o.g, o.date, o.regime, c.date AS entry_date FROM obs o ASOF JOIN cal c ON o.g = c.g AND o.date >= c.date),
+targets AS (
+  SELECT e.*, mm.m, e.entry_date + CAST(floor(mm.m * 30.5) AS INTEGER) AS target_date FROM entries e, months mm
+),
+exits AS (SELECT t.*, c.date AS exit_date FROM targets t ASOF LEFT JOIN cal c ON t.g = c.g AND t.target_date >= c.date),
+horizons AS (
+  SELECT x.* FROM exits x JOIN lastd l ON l.g = x.g WHERE x.exit_date > x.entry_date AND x.exit_date <= l.last - 7
+),
+pairs AS (SELECT DISTINCT g, entry_date, exit_date FROM horizons),
+rets AS (
+  SELECT p.g, p.entry_date, p.exit_date, a.symbol,
+         CASE WHEN a.close = 0 THEN NULL ELSE (b.close - a.close) / a.close END AS ret
+  FROM pairs p JOIN up a ON a.g = p.g AND a.date = p.entry_date
+  JOIN up b ON b.g = p.g AND b.symbol = a.symbol AND b.date = p.exit_date
+),
+cr AS (
+  SELECT r.g, r.entry_date, r.exit_date, c.code, avg(r.ret) AS mean_ret
+  FROM rets r JOIN coh c ON c.g = r.g AND c.symbol = r.symbol WHERE r.ret IS NOT NULL GROUP BY ALL
+),
+has AS (
+  SELECT g, bool_or(code = 'Q1') AS h1, bool_or(code = 'Q2') AS h2, bool_or(code = 'Q3') AS h3, bool_or(code = 'Q4') AS h4
+  FROM coh GROUP BY g
+),
+obsr AS (
+  SELECT h.g, h.m, h.date, h.regime,
+         max(cr.mean_ret) FILTER (WHERE cr.code = 'Q1') AS q1, max(cr.mean_ret) FILTER (WHERE cr.code = 'Q2') AS q2,
+         max(cr.mean_ret) FILTER (WHERE cr.code = 'Q3') AS q3, max(cr.mean_ret) FILTER (WHERE cr.code = 'Q4') AS q4
+  FROM horizons h LEFT JOIN cr ON cr.g = h.g AND cr.entry_date = h.entry_date AND cr.exit_date = h.exit_date
+  GROUP BY h.g, h.m, h.date, h.regime
+),
+kept AS (
+  SELECT o.* FROM obsr o JOIN has USING (g)
+  WHERE (h1 OR h2 OR h3 OR h4)
+    AND (NOT h1 OR q1 IS NOT NULL) AND (NOT h2 OR q2 IS NOT NULL)
+    AND (NOT h3 OR q3 IS NOT NULL) AND (NOT h4 OR q4 IS NOT NULL)
+),
+summary AS (
+  SELECT g, m, regime, count(*) AS observations, avg(q1) * 100 AS q1_aggressive, avg(q2) * 100 AS q2_moderate,
+         avg(q3) * 100 AS q3_value, avg(q4) * 100 AS q4_defensive
+  FROM kept GROUP BY g, m, regime
+)"""
+
+
+# The regime x cohort summary of every index universe, each against its own medians and calendar.
+BACKTEST_BY_INDEX_SQL = f"""WITH {_grouped_backtest(
+    "SELECT coalesce(market_index, 'sp500') AS g, symbol FROM stocks",
+    "SELECT market_index AS g, symbol, code FROM labelled WHERE code IS NOT NULL",
+    "SELECT 12 AS m",
+    SCREEN_CTES,
+)}
+SELECT g AS market_index, regime, observations, q1_aggressive, q2_moderate, q3_value, q4_defensive FROM summary"""
+
+# The sp500 summary for every holding period from 1 to 24 months.
+BACKTEST_HOLDING_GRID_SQL = f"""WITH {_grouped_backtest(
+    "SELECT 'sp500' AS g, symbol FROM stocks WHERE coalesce(market_index, 'sp500') = 'sp500'",
+    "SELECT 'sp500' AS g, symbol, code FROM labelled WHERE market_index = 'sp500' AND code IS NOT NULL",
+    "SELECT CAST(range AS INTEGER) AS m FROM range(1, 25)",
+    SCREEN_CTES,
+)}
+SELECT m AS months, regime, observations, q1_aggressive, q2_moderate, q3_value, q4_defensive FROM summary"""
+
+# The first watchlist backtested as a custom universe.
+WATCHLIST_BACKTEST_SQL = f"""WITH {_grouped_backtest(
+    "SELECT list_id AS g, symbol FROM lm WHERE list_id = (SELECT min(list_id) FROM watchlists)",
+    "SELECT list_id AS g, symbol, code FROM lscreen WHERE code IS NOT NULL AND list_id = (SELECT min(list_id) FROM watchlists)",
+    "SELECT 12 AS m",
+    LIST_SCREEN_CTES,
+)}
+SELECT regime, observations, q1_aggressive, q2_moderate, q3_value, q4_defensive FROM summary"""

@@ -109,3 +109,51 @@ SELECT m.vintage_id, m.series_code, count(*) AS rows, count(DISTINCT m.obs_date)
        (SELECT count(*) FROM parsed p WHERE p.vintage_id = m.vintage_id AND p.series_code = m.series_code AND p.value IS NULL) AS missing,
        min(m.obs_date) AS first_date, max(m.obs_date) AS last_date, max(m.downloaded_at) AS downloaded_at
 FROM macro_series m GROUP BY m.vintage_id, m.series_code"""
+
+# The regime table of every download computed from that download's rows alone.
+_PER_VINTAGE_CTES = rf"""
+parsed AS ({SERIES_PARSE_SQL}),
+vdaily AS (
+  SELECT vintage_id, obs_date AS date,
+         max(value) FILTER (WHERE series_code = 'balance_sheet') AS bal,
+         max(value) FILTER (WHERE series_code = 'policy_rate') AS rt
+  FROM parsed WHERE series_code IN ('balance_sheet', 'policy_rate')
+  GROUP BY vintage_id, obs_date
+),
+vfilled AS (
+  SELECT vintage_id, date,
+         last_value(bal IGNORE NULLS) OVER (PARTITION BY vintage_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance,
+         last_value(rt IGNORE NULLS) OVER (PARTITION BY vintage_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rate
+  FROM vdaily
+),
+valigned AS (SELECT * FROM vfilled WHERE balance IS NOT NULL AND rate IS NOT NULL),
+vtrended AS (SELECT *, lag(balance, 13) OVER (PARTITION BY vintage_id ORDER BY date) AS lagged FROM valigned),
+vthr AS (
+  SELECT vintage_id, coalesce(median(rate) FILTER (WHERE date >= DATE '2000-01-01'), 2.5) AS threshold
+  FROM valigned GROUP BY vintage_id
+),
+vregimes AS (
+  SELECT t.vintage_id, t.date, t.balance AS walcl, t.rate AS fedfunds,
+         CASE WHEN t.lagged IS NULL OR t.balance > t.lagged
+              THEN CASE WHEN t.rate >= h.threshold THEN 'Q2: High Rate / QE (Selective)' ELSE 'Q1: Low Rate / QE (Aggressive)' END
+              ELSE CASE WHEN t.rate >= h.threshold THEN 'Q4: High Rate / QT (Defensive)' ELSE 'Q3: Low Rate / QT (Selective)' END
+         END AS regime
+  FROM vtrended t JOIN vthr h USING (vintage_id)
+)
+"""
+
+# Dates whose regime changed between consecutive downloads present in the table.
+REGIME_REVISIONS_SQL = f"""WITH {_PER_VINTAGE_CTES},
+vs AS (SELECT DISTINCT vintage_id FROM vregimes),
+pairs AS (SELECT vintage_id, lag(vintage_id) OVER (ORDER BY vintage_id) AS prev FROM vs)
+SELECT n.vintage_id, n.date, o.regime AS old_regime, n.regime AS new_regime,
+       o.walcl AS old_walcl, n.walcl AS new_walcl, o.fedfunds AS old_fedfunds, n.fedfunds AS new_fedfunds
+FROM vregimes n JOIN pairs p ON p.vintage_id = n.vintage_id
+JOIN vregimes o ON o.vintage_id = p.prev AND o.date = n.date
+WHERE o.regime <> n.regime"""
+
+# Every download applied in order, replacing rows by date: per date the newest download's row.
+MACRO_REGIMES_REPLAY_SQL = f"""WITH {_PER_VINTAGE_CTES}
+SELECT date, arg_max(walcl, vintage_id) AS walcl, arg_max(fedfunds, vintage_id) AS fedfunds,
+       arg_max(regime, vintage_id) AS regime
+FROM vregimes GROUP BY date"""

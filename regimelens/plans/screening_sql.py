@@ -119,3 +119,61 @@ WITH pieces AS (
 )
 SELECT list_id, CAST(row_number() OVER (PARTITION BY list_id ORDER BY i) AS INTEGER) AS position, ticker
 FROM pieces WHERE ticker <> ''"""
+
+
+# The sp500 screen as screen_limited reports it with no limit.
+SCREEN_LIMITED_SQL = f"""WITH {SCREEN_CTES}
+SELECT symbol, forward_pe, debt_to_ebitda, profile FROM labelled WHERE market_index = 'sp500'"""
+
+# The sp500 screen as written to CSV and read back.
+SCREEN_EXPORT_SQL = f"""WITH {SCREEN_CTES}
+SELECT 'sp500' AS universe, symbol, name, sector, industry, revenue_growth, earnings_growth, forward_pe,
+       debt_to_ebitda, market_cap, profile
+FROM labelled WHERE market_index = 'sp500'"""
+
+# Each watchlist's distinct cleaned tickers.
+_LIST_MEMBERS_CTE = f"""
+lm AS (SELECT DISTINCT list_id, ticker AS symbol FROM ({TICKER_LIST_PARSE_SQL}))"""
+
+# Newest snapshot rows of each list's tickers, no join to stocks, NaN as NULL.
+LIST_SCREEN_CTES = f"""{_LIST_MEMBERS_CTE},
+lsnap AS (
+  SELECT lm.list_id, m.symbol,
+         CASE WHEN isnan(m.forward_pe) THEN NULL ELSE m.forward_pe END AS forward_pe,
+         CASE WHEN isnan(m.debt_to_ebitda) THEN NULL ELSE m.debt_to_ebitda END AS debt_to_ebitda
+  FROM stock_metrics m JOIN lm ON lm.symbol = m.symbol
+  WHERE m.date = (SELECT max(date) FROM stock_metrics)
+),
+lthr AS (
+  SELECT list_id, coalesce(median(forward_pe) FILTER (WHERE forward_pe > 0), 15.0) AS pe_median,
+         coalesce(median(debt_to_ebitda), 2.0) AS debt_median
+  FROM lsnap GROUP BY list_id
+),
+lscreen AS (
+  SELECT s.*,
+         CASE WHEN s.forward_pe IS NULL OR s.debt_to_ebitda IS NULL THEN NULL
+              WHEN s.forward_pe > t.pe_median THEN CASE WHEN s.debt_to_ebitda > t.debt_median THEN 'Q2' ELSE 'Q1' END
+              ELSE CASE WHEN s.debt_to_ebitda > t.debt_median THEN 'Q3' ELSE 'Q4' END END AS code
+  FROM lsnap s JOIN lthr t USING (list_id)
+)"""
+
+# Each watchlist screened as its own universe.
+WATCHLIST_SCREENS_SQL = f"""WITH {LIST_SCREEN_CTES}
+SELECT list_id, symbol, forward_pe, debt_to_ebitda,
+       CASE code WHEN 'Q1' THEN 'Q1 Profile (Aggressive)' WHEN 'Q2' THEN 'Q2 Profile (Moderate)'
+                 WHEN 'Q3' THEN 'Q3 Profile (Value)' WHEN 'Q4' THEN 'Q4 Profile (Defensive)'
+                 ELSE 'Unclassified' END AS profile
+FROM lscreen"""
+
+# Typed tickers added as custom securities; stored rows unchanged.
+CUSTOM_UNIVERSE_LOAD_SQL = f"""WITH {_LIST_MEMBERS_CTE}
+SELECT symbol, name, sector, industry, market_index FROM stocks
+UNION ALL
+SELECT DISTINCT symbol, 'Custom Stock ' || symbol, 'Custom', 'Custom', 'custom' FROM lm
+WHERE symbol NOT IN (SELECT symbol FROM stocks)"""
+
+# sp500 symbols without a fundamentals row on the newest stored date.
+PENDING_METRICS_SQL = """
+SELECT DISTINCT symbol FROM stocks
+WHERE coalesce(market_index, 'sp500') = 'sp500'
+  AND symbol NOT IN (SELECT symbol FROM stock_metrics WHERE date = (SELECT max(date) FROM stock_metrics))"""
