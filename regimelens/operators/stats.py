@@ -53,10 +53,12 @@ def screen_thresholds(
 def attach(df: DataFrame, small: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Make per-group scalars visible on every row.
 
-    With no grouping the scalars are one row, broadcast to every task; with a
-    grouping it is an equi-join on the group columns and the optimizer (AQE)
-    broadcasts it only when its measured size allows.
+    With no grouping ``small`` is one row and each of its columns becomes an
+    uncorrelated scalar subquery: computed once (the optimizer merges subqueries
+    over the same input) and used as a constant, with no join.  With a grouping
+    it is an equi-join on the group columns, and AQE broadcasts the per-group
+    table only when its measured size allows.
     """
     if not by:
-        return df.crossJoin(F.broadcast(small))
+        return df.withColumns({c: small.select(c).scalar() for c in small.columns})
     return df.join(small, list(by), "inner")

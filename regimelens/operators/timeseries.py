@@ -90,5 +90,22 @@ def asof_join(
     return matched.select(*by, *[F.col(f"_l.{c}").alias(c) for c in lcols], *[F.col(f"_m.{c}").alias(c) for c in rcols])
 
 
+def asof_index(points: DataFrame, time_col: str, until: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Daily as-of index of a set of dates: (``by``..., ``day``, ``time_col``).
+
+    Maps every day from each group's first date through ``until`` to the group's
+    latest date at or before it, so that an as-of lookup of any day is an
+    equi-join on ``day`` (which the planner can broadcast or hash-partition)
+    rather than a range join.  Its size is the number of days spanned per group:
+    it grows with calendar time, never with the data behind the dates.
+    """
+    by = list(by)
+    pts = points.select(*by, time_col).distinct()
+    nxt = F.lead(time_col).over(Window.partitionBy(*by).orderBy(time_col))
+    to = F.coalesce(F.date_sub(nxt, 1), until)
+    spans = pts.select(*by, time_col, to.alias("_to")).where(F.col(time_col) <= F.col("_to"))
+    return spans.select(*by, F.explode(F.sequence(F.col(time_col), F.col("_to"))).alias("day"), time_col)
+
+
 def r_struct_type(df: DataFrame, cols: Sequence[str]):
     return df.select(F.struct(*[F.col(c) for c in cols]).alias("s")).schema["s"].dataType

@@ -76,16 +76,16 @@ def ingest_summary(
     members = universe.select("symbol").distinct()
     pending = pending_metrics(universe, metrics, day, force)
     fetched = fetched_rows(pending, payloads, day).select("symbol")
-    n_universe = members.agg(F.count("*").alias("universe"))
-    n_pending = pending.agg(F.count("*").alias("to_fetch"))
-    n_fetched = fetched.agg(F.count("*").alias("fetched"))
-    out = n_universe.crossJoin(n_pending).crossJoin(n_fetched)
-    return out.select(
-        "universe",
-        (F.col("universe") - F.col("to_fetch")).alias("cached"),
-        "to_fetch",
-        "fetched",
-        (F.col("to_fetch") - F.col("fetched")).alias("failed"),
+    n_universe = members.agg(F.count("*")).scalar()
+    n_pending = pending.agg(F.count("*")).scalar()
+    n_fetched = fetched.agg(F.count("*")).scalar()
+    # One row of three counts, each an uncorrelated scalar subquery.
+    return members.sparkSession.range(1).select(
+        n_universe.alias("universe"),
+        (n_universe - n_pending).alias("cached"),
+        n_pending.alias("to_fetch"),
+        n_fetched.alias("fetched"),
+        (n_pending - n_fetched).alias("failed"),
     )
 
 

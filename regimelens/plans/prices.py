@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from regimelens.functions.numbers import is_missing, nan_to_null, simple_return
 from regimelens.operators.merge import replace_history
+from regimelens.operators.stats import attach
 
 # Downloads are requested from this date on, whatever the backtest's start year.
 PRICE_START = dt.date(2015, 1, 1)
@@ -157,11 +158,7 @@ def price_calendar(prices: DataFrame, by=()) -> DataFrame:
     """Distinct price dates with the number of symbols priced and the newest-date flag."""
     cal = prices.groupBy(*by, "date").agg(F.count("*").alias("symbols"))
     last = cal.groupBy(*by).agg(F.max("date").alias("_last"))
-    if by:
-        cal = cal.join(last, list(by))
-    else:
-        cal = cal.crossJoin(F.broadcast(last))
-    return cal.withColumn("is_last", F.col("date") == F.col("_last")).drop("_last")
+    return attach(cal, last, by).withColumn("is_last", F.col("date") == F.col("_last")).drop("_last")
 
 
 def pending_prices(universe: DataFrame, prices: DataFrame, force: bool = False) -> DataFrame:

@@ -184,11 +184,6 @@ def sector_profile_matrix(screen: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def cohort_labels(spark) -> DataFrame:
-    """The four cohort labels with their profile codes (a fixed four-row list)."""
-    return spark.createDataFrame([(c, COHORT_LABELS[c]) for c in CODES], "code string, cohort string")
-
-
 def profile_cohorts(screen: DataFrame, by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
     """Members and size of the four cohorts, empty ones included.
 
@@ -196,15 +191,17 @@ def profile_cohorts(screen: DataFrame, by: Sequence[str] = (), groups: DataFrame
     ``screen``).  Member lists are sorted; a cohort holds at most one universe's
     securities.
     """
-    spark = screen.sparkSession
     members = screen.where(F.col("code").isNotNull()).groupBy(*by, "code").agg(
         F.count("*").alias("members"), F.sort_array(F.collect_list("symbol")).alias("symbols")
     )
-    labels = cohort_labels(spark)
+    four = F.explode(F.array(*[F.struct(F.lit(c).alias("code"), F.lit(COHORT_LABELS[c]).alias("cohort")) for c in CODES]))
     if by:
         if groups is None:
             groups = screen.select(*by).distinct()
-        labels = groups.crossJoin(F.broadcast(labels))
+        labels = groups.select(*by, four.alias("_l"))
+    else:
+        labels = screen.sparkSession.range(1).select(four.alias("_l"))
+    labels = labels.select(*by, "_l.code", "_l.cohort")
     out = labels.join(members, [*by, "code"], "left")
     return out.select(
         *by,

@@ -110,13 +110,12 @@ def index_universe(stocks: DataFrame, pages: DataFrame, index: str) -> DataFrame
     ok = pages.where((F.col("http_status") == 200) & (F.col("index_code") == F.lit(index)))
     listed = newest_listings(ok).select("symbol").where(F.col("symbol").isNotNull()).distinct()
     listed = listed.withColumn("source", F.lit("listing"))
-    has_listing = ok.agg((F.count("*") > 0).alias("_has"))
+    has_listing = ok.agg(F.count("*") > 0).scalar()
     stored = (
         index_members(stocks, index)
         .select("symbol")
         .distinct()
-        .crossJoin(F.broadcast(has_listing))
-        .where(~F.col("_has"))
+        .where(~has_listing)
         .select("symbol", F.lit("stored").alias("source"))
     )
     return listed.unionByName(stored)
