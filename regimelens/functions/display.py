@@ -40,3 +40,8 @@ def growth_percent(c: Column) -> Column:
 
 def percent2(c: Column) -> Column:
     return fmt(c, "%.2f", suffix="%")
+
+
+def iso_date(c: Column) -> Column:
+    """A date as ``yyyy-MM-dd`` text (``N/A`` when missing)."""
+    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(NA))

@@ -157,6 +157,12 @@ def profile_cohorts(spark: SparkSession, root: str, index: str = INDEX) -> DataF
     return sc.profile_cohorts(sc.screen_index(*_stocks_metrics(spark, root), index))
 
 
+def screen_report_header(spark: SparkSession, root: str, index: str = INDEX) -> DataFrame:
+    """The screener report's header text for one index: regime, recommendation and split points."""
+    screen = sc.screen_index(*_stocks_metrics(spark, root), index)
+    return sc.report_header(screen, macro_regimes(spark, root), index)
+
+
 def screen_display(spark: SparkSession, root: str, index: str = INDEX) -> DataFrame:
     """Screen rows with report-ready text."""
     return sc.screen_display(sc.screen_index(*_stocks_metrics(spark, root), index))

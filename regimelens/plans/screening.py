@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimelens.functions import display
-from regimelens.functions.labels import COHORT_LABELS, CODES, PROFILE_LABELS, UNCLASSIFIED, label_of
+from regimelens.functions.display import iso_date
+from regimelens.functions.labels import COHORT_LABELS, CODES, PROFILE_LABELS, UNCLASSIFIED, index_display, label_of
 from regimelens.functions.numbers import nan_to_null
 from regimelens.operators.stats import DEBT_DEFAULT, PE_DEFAULT, attach, screen_thresholds
 from regimelens.plans.macro import current_regime
@@ -245,3 +246,24 @@ def screen_report(screen: DataFrame, regimes: DataFrame, k: int = TOP_K) -> dict
         "sector_matrix": sector_profile_matrix(screen),
         "top_candidates": top_candidates(screen, k),
     }
+
+
+def report_header(screen: DataFrame, regimes: DataFrame, index: str) -> DataFrame:
+    """The screener report's header as text: universe display name, stocks screened,
+    newest macro observation (rate ``x.xx%``, balance sheet ``$x.xxx Trillion``),
+    regime with its recommended profile and stance, and the two split points
+    (``x.xx``).  One row; none when the regime table is empty."""
+    thresholds = screen_thresholds(screen)
+    newest = current_regime(regimes)
+    return newest.select(
+        index_display(F.lit(index)).alias("universe"),
+        screen.agg(F.count("symbol")).scalar().alias("stocks_screened"),
+        iso_date(F.col("date")).alias("observation_date"),
+        display.percent2(F.col("fedfunds")).alias("rate_text"),
+        display.fmt(F.col("walcl_trillions"), "%.3f", "$", " Trillion").alias("balance_text"),
+        "regime",
+        "target_profile",
+        "stance",
+        display.fmt(thresholds.select("pe_median").scalar(), "%.2f").alias("pe_median_text"),
+        display.fmt(thresholds.select("debt_median").scalar(), "%.2f").alias("debt_median_text"),
+    )

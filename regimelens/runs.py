@@ -153,7 +153,9 @@ def run_screener(spark: SparkSession, raw: str, store: str, index: str) -> dict[
         regimes = macro.macro_regimes(load_table(spark, raw, "macro_series"))
     write_screen_csv(screen.select(*sc.SCREEN_COLUMNS), f"{store}/screens", index)
     out = {"screen": screen.select(*sc.SCREEN_COLUMNS)}
-    for name, df in sc.screen_report(screen, regimes).items():
+    report = sc.screen_report(screen, regimes)
+    report["header"] = sc.report_header(screen, regimes, index)
+    for name, df in report.items():
         out[name] = _commit(spark, store, f"reports/{index}/{name}", df)
     return out
 
