@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimelens.functions.labels import REGIME_LABELS, label_of, recommendation, regime_code
@@ -92,24 +92,39 @@ def rate_threshold(
     )
 
 
-def label_regimes(trended: DataFrame, threshold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rate level x balance trend -> regime label."""
-    t = attach(trended, threshold.select(*by, "threshold"), by)
-    high = F.col("rate") >= F.col("threshold")
-    qe = F.col("trend") == F.lit("QE")
+def regime_of(rate: Column, threshold: Column, trend: Column) -> Column:
+    """Rate level (at or above the threshold is high) x balance trend -> regime label."""
+    high = rate >= threshold
+    qe = trend == F.lit("QE")
     code = F.when(qe, F.when(high, F.lit("Q2")).otherwise(F.lit("Q1"))).otherwise(
         F.when(high, F.lit("Q4")).otherwise(F.lit("Q3"))
     )
-    return t.withColumn("regime", label_of(code, REGIME_LABELS))
+    return label_of(code, REGIME_LABELS)
+
+
+def label_regimes(trended: DataFrame, threshold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Adds ``regime`` from a separately computed threshold table (one row per ``by`` group)."""
+    t = attach(trended, threshold.select(*by, "threshold"), by)
+    return t.withColumn("regime", regime_of(F.col("rate"), F.col("threshold"), F.col("trend")))
 
 
 def regimes_from_parsed(parsed: DataFrame, by: Sequence[str] = (), lag_rows: int = LAG_ROWS) -> DataFrame:
-    """Parsed series -> (``by``..., date, walcl, fedfunds, regime)."""
+    """Parsed series -> (``by``..., date, walcl, fedfunds, regime).
+
+    The rate threshold is a median over each history's whole window, evaluated
+    in the same pass as the row lag (one sort per history, no separate
+    aggregate and join).
+    """
     aligned = align(parsed, by)
     trended = balance_trend(aligned, by, lag_rows)
-    labelled = label_regimes(trended, rate_threshold(aligned, by), by)
-    return labelled.select(
-        *by, "date", F.col("balance").alias("walcl"), F.col("rate").alias("fedfunds"), "regime"
+    since = F.when(F.col("date") >= F.lit(THRESHOLD_SINCE), F.col("rate"))
+    threshold = F.coalesce(F.median(since).over(Window.partitionBy(*by)), F.lit(RATE_DEFAULT))
+    return trended.select(
+        *by,
+        "date",
+        F.col("balance").alias("walcl"),
+        F.col("rate").alias("fedfunds"),
+        regime_of(F.col("rate"), threshold, F.col("trend")).alias("regime"),
     )
 
 
