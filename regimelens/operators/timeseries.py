@@ -9,12 +9,23 @@ series, a price calendar).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def since_year(df: DataFrame, year: int, col: str = "date") -> DataFrame:
+    """Rows dated from January 1 of ``year`` (a plain comparison, so it reaches the scan)."""
+    return df.where(F.col(col) >= F.lit(dt.date(year, 1, 1)))
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows where every listed column has a value."""
+    return df.dropna(how="any", subset=list(cols))
+
+
 def _window(by: Sequence[str], order_by: Sequence[str | Column]):
     return Window.partitionBy(*by).orderBy(*order_by)
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from regimelens.functions.labels import REGIME_LABELS, label_of, recommendation, regime_code
 from regimelens.functions.numbers import to_number, to_trillions
 from regimelens.operators.stats import attach
-from regimelens.operators.timeseries import forward_fill, run_ids, with_lag
+from regimelens.operators.timeseries import drop_incomplete, forward_fill, run_ids, since_year, with_lag
 from regimelens.sources.series import BALANCE, RATE, newest_vintage, parse_series
 
 LAG_ROWS = 13
@@ -64,9 +64,7 @@ def align(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .when(F.col("_in_bal"), F.lit("balance"))
         .otherwise(F.lit("rate"))
     )
-    return filled.where(F.col("balance").isNotNull() & F.col("rate").isNotNull()).select(
-        *by, "date", "balance", "rate", source.alias("source")
-    )
+    return drop_incomplete(filled, ["balance", "rate"]).select(*by, "date", "balance", "rate", source.alias("source"))
 
 
 def balance_trend(aligned: DataFrame, by: Sequence[str] = (), lag_rows: int = LAG_ROWS) -> DataFrame:
@@ -179,7 +177,7 @@ def _order_all(col: str):
 def regime_spans(regimes: DataFrame, start_year: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Unbroken runs of one regime: run_id from 1 in date order, first and last date, rows."""
     if start_year is not None:
-        regimes = regimes.where(F.col("date") >= F.lit(dt.date(start_year, 1, 1)))
+        regimes = since_year(regimes, start_year)
     numbered = run_ids(regimes, "regime", ["date"], by)
     return numbered.groupBy(*by, "run_id", "regime").agg(
         F.min("date").alias("first_date"),
@@ -190,7 +188,7 @@ def regime_spans(regimes: DataFrame, start_year: int | None = None, by: Sequence
 
 def macro_history(regimes: DataFrame, start_year: int = 2015) -> DataFrame:
     """Rate, balance sheet in trillions and regime from a start year (the macro chart's data)."""
-    return regimes.where(F.col("date") >= F.lit(dt.date(start_year, 1, 1))).select(
+    return since_year(regimes, start_year).select(
         "date",
         "fedfunds",
         to_trillions("walcl").alias("walcl_trillions"),

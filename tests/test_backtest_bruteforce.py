@@ -159,14 +159,14 @@ def test_edge_cases_on_built_rows(spark):
         [("A", "Q1"), ("B", "Q2"), ("C", "Q3"), ("U", None)], "symbol string, code string"
     )
     obs = [
-        (dt.date(2019, 12, 30), "R1"),  # before the calendar: dropped
-        (d0, "R1"),  # equal date matches; C's zero entry price -> Q3 has no return -> dropped
-        (d0 + dt.timedelta(days=2), "R2"),  # same entry again, counts separately -> dropped too
-        (cal[1] + dt.timedelta(days=1), "R2"),  # C has no close on cal[1] -> dropped
-        (cal[2], "R3"),
-        (cal[2] + dt.timedelta(days=3), "R3"),  # shares cal[2]'s entry, counts twice
-        (cal[6], "R4"),  # exit cal[10] = last - 7 days: kept
-        (cal[7], "R4"),  # exit cal[11] = last: dropped
+        (dt.date(2019, 12, 30), "first"),  # before the calendar: dropped
+        (d0, "first"),  # equal date matches; C's zero entry price -> Q3 has no return -> dropped
+        (d0 + dt.timedelta(days=2), "second"),  # same entry again, counts separately -> dropped too
+        (cal[1] + dt.timedelta(days=1), "second"),  # C has no close on cal[1] -> dropped
+        (cal[2], "third"),
+        (cal[2] + dt.timedelta(days=3), "third"),  # shares cal[2]'s entry, counts twice
+        (cal[6], "fourth"),  # exit cal[10] = last - 7 days: kept
+        (cal[7], "fourth"),  # exit cal[11] = last: dropped
     ]
     regimes = spark.createDataFrame(obs, "date date, regime string")
     res = bt.backtest(regimes, prices, universe, screen, months=1, start_year=2019)
@@ -174,6 +174,6 @@ def test_edge_cases_on_built_rows(spark):
     plist = {(r[0], r[1]): r[2] for r in rows}
     expected = simulate(plist, set("ABCU"), {"A": "Q1", "B": "Q2", "C": "Q3"}, obs, months=1, start_year=2019)
     _compare([tuple(r) for r in got.values()], expected)
-    assert set(got) == {"R3", "R4"}
-    assert got["R3"].observations == 2 and got["R4"].observations == 1
-    assert got["R3"].q4_defensive is None  # no Q4 members at all
+    assert set(got) == {"third", "fourth"}
+    assert got["third"].observations == 2 and got["fourth"].observations == 1
+    assert got["third"].q4_defensive is None  # no Q4 members at all
