@@ -30,12 +30,23 @@ def index_members(stocks: DataFrame, index: str) -> DataFrame:
     return conform_stocks(stocks).where(F.col("market_index") == F.lit(index))
 
 
-def _fail_on_unknown_index(pages: DataFrame) -> DataFrame:
-    known = F.col("index_code").isin(*MEMBER_TABLE)
-    check = F.when(known, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("unknown index code: "), F.coalesce(F.col("index_code"), F.lit("NULL"))))
+def check_index_codes(pages: DataFrame) -> DataFrame:
+    """Fail when a successfully fetched page names an index code with no known layout.
+
+    A validation step that runs before the load is planned (reading only the
+    code and status columns), so that no optimizer rewrite can skip it and no
+    partial result is written.
+    """
+    unknown = (
+        pages.where((F.col("http_status") == 200) & ~F.coalesce(F.col("index_code").isin(*MEMBER_TABLE), F.lit(False)))
+        .select("index_code")
+        .distinct()
+        .limit(5)
+        .collect()
     )
-    return pages.where(check)
+    if unknown:
+        raise ValueError(f"unknown index code(s) {sorted(str(r[0]) for r in unknown)}; expected one of {sorted(MEMBER_TABLE)}")
+    return pages
 
 
 def listings(pages: DataFrame) -> DataFrame:
@@ -48,7 +59,8 @@ def newest_listings(pages: DataFrame) -> DataFrame:
 
     Adds ``listing_time``: the newest page time of that listing.
     """
-    ok = pages.where(F.col("http_status") == 200)
+    ok = pages.where((F.col("http_status") == 200) & F.col("index_code").isin(*MEMBER_TABLE))
+    # At most one row per known index code: broadcasts of proven size.
     newest_day = ok.groupBy("index_code").agg(F.max(F.to_date("fetched_at")).alias("fetch_date"))
     newest_pages = ok.join(
         F.broadcast(newest_day), (ok.index_code == newest_day.index_code) & (F.to_date(ok.fetched_at) == newest_day.fetch_date), "left_semi"
@@ -69,8 +81,7 @@ def refresh_constituents(stocks: DataFrame, pages: DataFrame) -> DataFrame:
     member row replacing its symbol's row whole; the last application wins.
     An unknown index code fails the job.
     """
-    checked = _fail_on_unknown_index(pages.where(F.col("http_status") == 200))
-    members = newest_listings(checked).where(F.col("symbol").isNotNull())
+    members = newest_listings(check_index_codes(pages)).where(F.col("symbol").isNotNull())
     # Later listing wins, ties by the smaller code; within a listing the last page and row win.
     # A symbol has at most a few member rows (one per index page), so this window stays small.
     w = Window.partitionBy("symbol").orderBy(

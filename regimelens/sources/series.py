@@ -44,9 +44,11 @@ def read_series_csv(spark: SparkSession, paths: list[str] | str, series_code: st
 
 
 def newest_vintage(raw: DataFrame) -> DataFrame:
-    """Rows of each series' highest vintage.
+    """Rows of each known series' highest vintage (other series codes are ignored).
 
     The per-series maximum is a two-row aggregate, broadcast back to the rows.
     """
-    newest = raw.groupBy("series_code").agg(F.max("vintage_id").alias("vintage_id"))
-    return raw.join(F.broadcast(newest), ["series_code", "vintage_id"], "left_semi")
+    known = raw.where(F.col("series_code").isin(BALANCE, RATE))
+    # At most one row per known series: a broadcast of proven size.
+    newest = known.groupBy("series_code").agg(F.max("vintage_id").alias("vintage_id"))
+    return known.join(F.broadcast(newest), ["series_code", "vintage_id"], "left_semi")

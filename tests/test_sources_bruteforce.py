@@ -292,3 +292,18 @@ def test_entities_tags_and_spaces(spark, tables_dir):
     got = rows_of(jobs.constituent_members(spark, tables_dir).select("symbol", "name", "sector", "industry"))
     assert got == [("BRK-B", "Berk&shire Co[3]", "Financials", "Multi-Sector Holdings")]
     assert html.unescape("&amp;") == "&"
+
+
+def test_unknown_index_code_fails_the_refresh(spark, tables_dir):
+    # Made-up page of an index code the loader does not know.
+    page = "<table><tr><th>Ticker</th><th>Name</th></tr><tr><td>AAA</td><td>A</td></tr></table>"
+    write_tables(
+        spark,
+        tables_dir,
+        stocks=[("AAA", "A", "x", "y", "sp500")],
+        index_pages=[(1, "dax40", dt.datetime(2026, 1, 5, 10), 1, "u", 200, page)],
+    )
+    with pytest.raises(Exception, match="unknown index code"):
+        jobs.constituents_refresh(spark, tables_dir).collect()
+    with pytest.raises(ValueError):
+        jobs.index_universe(spark, tables_dir, "dax40")
