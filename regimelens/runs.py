@@ -69,10 +69,18 @@ def stored(spark: SparkSession, raw: str, store: str, name: str) -> DataFrame:
         return spark.createDataFrame([], _EMPTY[name])
 
 
+# Stored tables are clustered on their keys so that symbol and date filters skip files.
+_CLUSTER = {
+    "historical_prices": ["symbol", "date"],
+    "stock_metrics": ["date", "symbol"],
+    "stocks": ["symbol"],
+}
+
+
 def _commit(spark: SparkSession, store: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the next version of a stored table and return the stored rows."""
     table = VersionedTable(spark, f"{store}/{name}")
-    table.write(df)
+    table.write(df, cluster_by=_CLUSTER.get(name))
     return table.read()
 
 

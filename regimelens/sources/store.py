@@ -93,11 +93,19 @@ class VersionedTable:
         newest = self.log.newest(before=before, upto=upto)
         return None if newest is None else self.spark.read.parquet(f"{self.path}/{newest[1]}")
 
-    def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as ``version`` (default: one after the newest) and commit it."""
+    def write(self, df: DataFrame, version: int | None = None, cluster_by: list[str] | None = None) -> int:
+        """Write ``df`` as ``version`` (default: one after the newest) and commit it.
+
+        ``cluster_by`` range-partitions and sorts the rows by those columns, so each
+        file covers a narrow key range and Parquet statistics let later scans skip
+        files and row groups on those keys; a hot key is spread over several files
+        by the later columns.
+        """
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
+        if cluster_by:
+            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         folder = _attempt("v", version)
         df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         self.log.append(version, folder)
