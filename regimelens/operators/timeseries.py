@@ -44,7 +44,9 @@ def with_lag(df: DataFrame, col: str, rows: int, order_by: Sequence[str | Column
 def run_ids(df: DataFrame, label: str, order_by: Sequence[str | Column], by: Sequence[str] = (), name: str = "run_id") -> DataFrame:
     """Gaps and islands: number maximal runs of an equal label from 1 in order."""
     w = _window(by, order_by)
-    starts = (~F.col(label).eqNullSafe(F.lag(label).over(w))).cast("long")
+    # The first row always starts a run, also when its label is NULL.
+    first = F.row_number().over(w) == 1
+    starts = (first | ~F.col(label).eqNullSafe(F.lag(label).over(w))).cast("long")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn("_start", starts).withColumn(name, F.sum("_start").over(running)).drop("_start")
 
