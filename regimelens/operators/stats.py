@@ -4,18 +4,26 @@ The exact median interpolates between the two middle values of an even count,
 which keeps stocks on the right side of the split; ``percentile_approx`` returns
 an observed value and could move a stock between profiles, so it is offered only
 as the separate approximate variant for very large populations.
+
+The exact median never gathers a group's values in one task (Spark's
+``median`` aggregate merges every distinct value of a group in one map): a
+sketch first bounds the middle ranks, and only the values inside that narrow
+band are counted and ranked (see :func:`exact_median`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PE_DEFAULT = 15.0
 DEBT_DEFAULT = 2.0
 APPROX_ACCURACY = 10_000
+# Half-width, in quantiles, of the band searched for the exact middle values:
+# four times the sketch's rank error (1 / accuracy).
+MEDIAN_BAND = 4.0 / APPROX_ACCURACY
 
 
 def pe_population(pe: Column) -> Column:
@@ -23,6 +31,61 @@ def pe_population(pe: Column) -> Column:
     return F.when(pe > 0, pe)
 
 
+def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """(``by``..., median, n) for every group with a non-NULL ``value``: the exact median.
+
+    The same number as Spark's ``median`` (the mean of the two middle values of
+    an even count, computed as ``0.5 * lo + 0.5 * hi``), in three aggregations
+    that all combine map side, so a group holding a third of all rows is never
+    gathered in one task:
+
+    1. per group, the count n and a band [lo, hi] of values from a quantile
+       sketch at 0.5 -/+ ``MEDIAN_BAND``, whose rank error is n / accuracy;
+    2. values above hi are dropped, values below lo count as one bucket, and the
+       values inside the band are counted per distinct value (about
+       8 n / accuracy of them per group);
+    3. a running count over the band's distinct values finds the values at the
+       two middle ranks.
+
+    A group whose band misses a middle rank (possible only for tiny groups at the
+    sketch's rounding limits) takes the plain ``median`` of its rows instead.
+    ``by`` must name at least one column.
+    """
+    by = list(by)
+    vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    sketch = vals.groupBy(*by).agg(
+        F.count("*").alias("_n"),
+        F.percentile_approx("_v", [0.5 - MEDIAN_BAND, 0.5 + MEDIAN_BAND], APPROX_ACCURACY).alias("_b"),
+    )
+    band = sketch.select(*by, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    keyed = vals.join(band, by).where(F.col("_v") <= F.col("_hi")).select(
+        *by, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_k")
+    )
+    # _k is NULL for the bucket of values below the band.
+    counts = keyed.groupBy(*by, "_n", "_k").agg(F.count("*").alias("_c"))
+    running = Window.partitionBy(*by).orderBy(F.col("_k").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counts.withColumn("_end", F.sum("_c").over(running)).withColumn("_start", F.col("_end") - F.col("_c"))
+    lower = F.floor((F.col("_n") - 1) / 2)
+    upper = F.ceil((F.col("_n") - 1) / 2)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("_k")))
+
+    picked = ranked.groupBy(*by, "_n").agg(at(lower).alias("_lo"), at(upper).alias("_hi"))
+    found = F.col("_lo").isNotNull() & F.col("_hi").isNotNull()
+    middle = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
+        F.lit(0.5) * F.col("_lo") + F.lit(0.5) * F.col("_hi")
+    )
+    banded = picked.where(found).select(*by, middle.alias("median"), F.col("_n").alias("n"))
+    missed = picked.where(~found).select(*by)
+    plain = vals.join(missed, by, "left_semi").groupBy(*by).agg(
+        F.median("_v").alias("median"), F.count("*").alias("n")
+    )
+    return banded.unionByName(plain)
+
+
 def screen_thresholds(
     df: DataFrame,
     by: Sequence[str] = (),
@@ -35,18 +98,42 @@ def screen_thresholds(
     Negative debt ratios are part of their population; an empty population gets
     the default.  With ``by=()`` the result is exactly one row, even for no input.
     """
+    by = list(by)
     pe = pe_population(F.col("forward_pe"))
     debt = F.col("debt_to_ebitda")
     if approximate:
-        pe_med = F.percentile_approx(pe, 0.5, APPROX_ACCURACY)
-        debt_med = F.percentile_approx(debt, 0.5, APPROX_ACCURACY)
+        return df.groupBy(*by).agg(
+            F.coalesce(F.percentile_approx(pe, 0.5, APPROX_ACCURACY).cast("double"), F.lit(pe_default)).alias("pe_median"),
+            F.coalesce(F.percentile_approx(debt, 0.5, APPROX_ACCURACY).cast("double"), F.lit(debt_default)).alias("debt_median"),
+            F.count(pe).alias("pe_count"),
+            F.count(debt).alias("debt_count"),
+        )
+    # Both populations in one long table, keyed by metric, so one pass finds both medians.
+    long = df.select(
+        *by,
+        F.inline(
+            F.array(
+                F.struct(F.lit("pe").alias("_metric"), pe.cast("double").alias("_x")),
+                F.struct(F.lit("debt").alias("_metric"), debt.cast("double").alias("_x")),
+            )
+        ),
+    )
+    medians = exact_median(long, "_x", [*by, "_metric"])
+    wide = medians.groupBy(*by).agg(
+        F.max(F.when(F.col("_metric") == "pe", F.col("median"))).alias("_pe"),
+        F.max(F.when(F.col("_metric") == "debt", F.col("median"))).alias("_debt"),
+    )
+    counts = df.groupBy(*by).agg(F.count(pe).alias("pe_count"), F.count(debt).alias("debt_count"))
+    if by:
+        joined = counts.join(wide, by, "left")
     else:
-        pe_med, debt_med = F.median(pe), F.median(debt)
-    return df.groupBy(*by).agg(
-        F.coalesce(pe_med.cast("double"), F.lit(pe_default)).alias("pe_median"),
-        F.coalesce(debt_med.cast("double"), F.lit(debt_default)).alias("debt_median"),
-        F.count(pe).alias("pe_count"),
-        F.count(debt).alias("debt_count"),
+        joined = attach(counts, wide)
+    return joined.select(
+        *by,
+        F.coalesce("_pe", F.lit(pe_default)).alias("pe_median"),
+        F.coalesce("_debt", F.lit(debt_default)).alias("debt_median"),
+        "pe_count",
+        "debt_count",
     )
 
 

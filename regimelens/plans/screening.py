@@ -69,8 +69,9 @@ def classify(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adds ``pe_median``, ``debt_median``, ``code`` (Q1..Q4 or NULL) and ``profile``.
 
     ``rows`` are the snapshot rows of one universe per ``by`` group.  The medians
-    are exact (they decide which side of the split a stock falls on); a
-    universe's snapshot is bounded by the number of its securities.
+    are exact (they decide which side of the split a stock falls on) and are
+    found without gathering a universe's values in one task, so a universe
+    holding most of the securities does not overload a single executor.
     """
     thresholds = screen_thresholds(rows, by).select(*by, "pe_median", "debt_median")
     t = attach(rows, thresholds, by)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from regimelens.operators.merge import insert_missing, latest_per_key, replace_history, upsert
+from regimelens.operators.stats import exact_median
 from regimelens.operators.timeseries import asof_index, asof_join, forward_fill, run_ids, with_lag
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -108,3 +109,35 @@ def test_screen_ignores_input_partitioning(spark, data_dir, parts):
         spark.read.parquet(os.path.join(root, "stocks.parquet")), spark.read.parquet(os.path.join(root, "stock_metrics.parquet"))
     )
     assert got == sorted(map(tuple, base.select("market_index", "symbol", "profile").collect()))
+
+
+def _plain_median(values):
+    """The median as Spark's ``median`` computes it: mean of the two middle values as 0.5 * lo + 0.5 * hi."""
+    v = sorted(values)
+    lo, hi = v[(len(v) - 1) // 2], v[len(v) // 2]
+    return lo if lo == hi else 0.5 * lo + 0.5 * hi
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from("abc"), st.one_of(st.none(), st.sampled_from([-2.5, 0.0, 1.0, 1.5, 7.25]), st.floats(-1e6, 1e6))), max_size=40))
+def test_exact_median_matches_sorted_middle(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.median, r.n) for r in exact_median(df, "v", ["g"]).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == {g: (_plain_median(vs), len(vs)) for g, vs in groups.items()}
+
+
+def test_exact_median_of_a_hot_group(spark):
+    # One group holds most rows, with many ties; small groups sit beside it.
+    n = 60_000
+    hot = spark.range(n).select(F.lit("hot").alias("g"), ((F.col("id") * 7919) % 997 / 4).alias("v"))
+    small = spark.range(7).select(F.concat(F.lit("s"), (F.col("id") % 3).cast("string")).alias("g"), (F.col("id") * 1.5).alias("v"))
+    got = {r.g: (r.median, r.n) for r in exact_median(hot.unionByName(small), "v", ["g"]).collect()}
+    expected = {"hot": (_plain_median([(i * 7919) % 997 / 4 for i in range(n)]), n)}
+    for g in range(3):
+        vs = [i * 1.5 for i in range(7) if i % 3 == g]
+        expected[f"s{g}"] = (_plain_median(vs), len(vs))
+    assert got == expected
