@@ -32,11 +32,12 @@ def pe_population(pe: Column) -> Column:
 
 
 def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """(``by``..., median, n) for every group with a non-NULL ``value``: the exact median.
+    """(``by``..., median, n) for every group of ``df``: the exact median of the
+    non-NULL ``value``s and their count (NULL and 0 for a group without values).
 
     The same number as Spark's ``median`` (the mean of the two middle values of
-    an even count, computed as ``0.5 * lo + 0.5 * hi``), in three aggregations
-    that all combine map side, so a group holding a third of all rows is never
+    an even count, computed as ``0.5 * lo + 0.5 * hi``), in aggregations that
+    all combine map side, so a group holding a third of all rows is never
     gathered in one task:
 
     1. per group, the count n and a band [lo, hi] of values from a quantile
@@ -52,13 +53,13 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     ``by`` must name at least one column.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    sketch = vals.groupBy(*by).agg(
-        F.count("*").alias("_n"),
+    rows = df.select(*by, F.col(value).alias("_v"))
+    sketch = rows.groupBy(*by).agg(
+        F.count("_v").alias("_n"),
         F.percentile_approx("_v", [0.5 - MEDIAN_BAND, 0.5 + MEDIAN_BAND], APPROX_ACCURACY).alias("_b"),
     )
-    band = sketch.select(*by, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    keyed = vals.join(band, by).where(F.col("_v") <= F.col("_hi")).select(
+    band = sketch.where(F.col("_n") > 0).select(*by, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    keyed = rows.join(band, by).where(F.col("_v") <= F.col("_hi")).select(
         *by, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_k")
     )
     # _k is NULL for the bucket of values below the band.
@@ -73,15 +74,16 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("_k")))
 
-    picked = ranked.groupBy(*by, "_n").agg(at(lower).alias("_lo"), at(upper).alias("_hi"))
+    picked = ranked.groupBy(*by).agg(at(lower).alias("_lo"), at(upper).alias("_hi"))
+    every = sketch.select(*by, "_n").join(picked, by, "left")
     found = F.col("_lo").isNotNull() & F.col("_hi").isNotNull()
     middle = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
         F.lit(0.5) * F.col("_lo") + F.lit(0.5) * F.col("_hi")
     )
-    banded = picked.where(found).select(*by, middle.alias("median"), F.col("_n").alias("n"))
-    missed = picked.where(~found).select(*by)
-    plain = vals.join(missed, by, "left_semi").groupBy(*by).agg(
-        F.median("_v").alias("median"), F.count("*").alias("n")
+    banded = every.where(found | (F.col("_n") == 0)).select(*by, middle.alias("median"), F.col("_n").alias("n"))
+    missed = every.where(~found & (F.col("_n") > 0)).select(*by)
+    plain = rows.join(missed, by, "left_semi").groupBy(*by).agg(
+        F.median("_v").alias("median"), F.count("_v").alias("n")
     )
     return banded.unionByName(plain)
 
@@ -119,21 +121,16 @@ def screen_thresholds(
         ),
     )
     medians = exact_median(long, "_x", [*by, "_metric"])
-    wide = medians.groupBy(*by).agg(
-        F.max(F.when(F.col("_metric") == "pe", F.col("median"))).alias("_pe"),
-        F.max(F.when(F.col("_metric") == "debt", F.col("median"))).alias("_debt"),
-    )
-    counts = df.groupBy(*by).agg(F.count(pe).alias("pe_count"), F.count(debt).alias("debt_count"))
-    if by:
-        joined = counts.join(wide, by, "left")
-    else:
-        joined = attach(counts, wide)
-    return joined.select(
-        *by,
-        F.coalesce("_pe", F.lit(pe_default)).alias("pe_median"),
-        F.coalesce("_debt", F.lit(debt_default)).alias("debt_median"),
-        "pe_count",
-        "debt_count",
+
+    def of(metric: str, c: str) -> Column:
+        return F.max(F.when(F.col("_metric") == F.lit(metric), F.col(c)))
+
+    # Grouped by ``by`` alone: with ``by=()`` this is exactly one row, even for no input.
+    return medians.groupBy(*by).agg(
+        F.coalesce(of("pe", "median"), F.lit(pe_default)).alias("pe_median"),
+        F.coalesce(of("debt", "median"), F.lit(debt_default)).alias("debt_median"),
+        F.coalesce(of("pe", "n"), F.lit(0).cast("bigint")).alias("pe_count"),
+        F.coalesce(of("debt", "n"), F.lit(0).cast("bigint")).alias("debt_count"),
     )
 
 

@@ -125,9 +125,10 @@ def test_exact_median_matches_sorted_middle(spark, rows):
     got = {r.g: (r.median, r.n) for r in exact_median(df, "v", ["g"]).collect()}
     groups = {}
     for g, v in rows:
+        groups.setdefault(g, [])
         if v is not None:
-            groups.setdefault(g, []).append(v)
-    assert got == {g: (_plain_median(vs), len(vs)) for g, vs in groups.items()}
+            groups[g].append(v)
+    assert got == {g: (_plain_median(vs) if vs else None, len(vs)) for g, vs in groups.items()}
 
 
 def test_exact_median_of_a_hot_group(spark):
