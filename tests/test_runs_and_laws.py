@@ -130,6 +130,16 @@ def test_backtest_plan_stays_in_the_jvm(spark, root):
     assert "ReadSchema: struct<symbol:string,bar_date:date,close:double,batch_id:bigint>" in bars
 
 
+def test_top_k_and_medians_plan_without_hot_tasks(spark, root):
+    # The top five of a profile are cut per partition before the shuffle.
+    top = _plan(jobs.top_candidates(spark, root))
+    assert "WindowGroupLimit" in top and "Partial" in top
+    # The split points come from a sketch band; the exact median aggregate only
+    # appears in the fallback branch for groups the band misses.
+    screen = _plan(jobs.screener_run(spark, root))
+    assert "percentile_approx" in screen
+
+
 def test_by_index_equals_single_index(spark, root):
     by = rows_of(jobs.screen_by_index(spark, root))
     for index in {r[0] for r in by}:
