@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regimelens.llm.components import connected_components
 
-SHINGLE = 16
+SHINGLE = 9
 THRESHOLD = 0.8
-BANDS = 10
+BANDS = 7
 ROWS = 3
-_MASK = 2**63 - 1
+SAMPLED = 4
+#: Ids that are sent to every task at most, about 64 MB; more are joined by shuffling.
+BROADCAST_IDS = 2_000_000
 
 
-def shingles(line: Column, width: int = SHINGLE) -> Column:
-    """The up to ``width`` characters after the start of the line and after every character but basic letters and digits.
+def shingles(lines: DataFrame, width: int = SHINGLE, sampled: int = 1) -> DataFrame:
+    """Hashes of the runs of ``width`` characters in each line: ``id`` and ``h``, one row for each run.
 
-    Starting only there keeps a sixth of all positions in most scripts and all of them in scripts without spaces.
+    With ``sampled`` above 1, only runs stay whose first two characters hash to
+    one of so many values, and the first run of the line.  Similar lines keep the
+    same ones.  A line shorter than ``width`` is one run.
     """
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?<![A-Za-z0-9])(?=(.{{1,{width}}}))"), F.lit(1))
+    # In this encoding a character takes two bytes, so that any run is found without walking through the line.
+    units = lines.select("id", F.encode("line", "UTF-16BE").alias("units"))
+    last = F.greatest(F.length("units") / 2 - width, F.lit(0)).cast("int")
+    runs = units.select("id", "units", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    if sampled > 1:
+        runs = runs.where(f"at = 0 or pmod(hash(substring(units, 2 * at + 1, 4)), {sampled}) = 0")
+    return runs.select("id", F.hash(F.expr(f"substring(units, 2 * at + 1, {2 * width})")).alias("h"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -38,18 +48,19 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     of a bucket that this leaves in different groups are then compared with each
     other, so that every pair that meets is either compared or already in one group.
     """
-    hashed = lines.select("id", F.explode(shingles(F.col("line"))).alias("shingle")).select("id", F.xxhash64("shingle").alias("h"))
     # The value nearest to a constant, bit by bit, is as good a minimum as any, and costs one operation.
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit((0x9E3779B97F4A7C15 * (i + 1)) & _MASK))).alias(f"m{i}") for i in range(bands * rows)]
-    signed = hashed.groupBy("id").agg(*minima)
+    minima = [F.min(F.col("h").bitwiseXOR(F.lit((0x9E3779B9 * (i + 1)) % 2**31))).alias(f"m{i}") for i in range(bands * rows)]
+    signed = shingles(lines, sampled=SAMPLED).groupBy("id").agg(*minima)
     keys = [F.xxhash64(F.lit(band), *(f"m{band * rows + i}" for i in range(rows))) for band in range(bands)]
-    members = signed.select("id", F.array(*keys).alias("keys")).checkpoint().select("id", F.explode("keys").alias("key"))
+    members = signed.select("id", F.explode(F.array(*keys)).alias("key"))
     heads = members.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
     met = members.join(heads, "key").checkpoint()
 
-    wanted = met.select("id").distinct()
-    held = F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)))
-    sets = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")).select("id", held.alias("held")).checkpoint()
+    wanted = met.select("id").distinct().checkpoint()
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line"))
+    sets = shingles(texts).groupBy("id").agg(F.collect_set("h").alias("held")).checkpoint()
     near = _verified(met.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), sets, threshold).checkpoint()
 
     groups = connected_components(near).withColumnRenamed("node", "id")
