@@ -17,7 +17,7 @@ BROADCAST_IDS = 2_000_000
 
 
 def shingles(lines: DataFrame, width: int = SHINGLE, sampled: int = 1) -> DataFrame:
-    """Hashes of the runs of ``width`` characters in each line: ``id`` and ``h``, one row for each run.
+    """Hashes of the runs of ``width`` characters in each line: ``id``, ``last`` (start of the last run) and ``h``, one row for each run.
 
     With ``sampled`` above 1, only runs stay whose first two characters hash to
     one of so many values, and the first run of the line.  Similar lines keep the
@@ -26,17 +26,24 @@ def shingles(lines: DataFrame, width: int = SHINGLE, sampled: int = 1) -> DataFr
     # In this encoding a character takes two bytes, so that any run is found without walking through the line.
     units = lines.select("id", F.encode("line", "UTF-16BE").alias("units"))
     last = F.greatest(F.length("units") / 2 - width, F.lit(0)).cast("int")
-    runs = units.select("id", "units", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    runs = units.select("id", "units", last.alias("last")).select("*", F.explode(F.sequence(F.lit(0), "last")).alias("at"))
     if sampled > 1:
         runs = runs.where(f"at = 0 or pmod(hash(substring(units, 2 * at + 1, 4)), {sampled}) = 0")
-    return runs.select("id", F.hash(F.expr(f"substring(units, 2 * at + 1, {2 * width})")).alias("h"))
+    return runs.select("id", "last", F.hash(F.expr(f"substring(units, 2 * at + 1, {2 * width})")).alias("h"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` whose shingle sets have the wanted Jaccard similarity."""
-    left, right = (sets.select(F.col("id").alias(k), F.col("held").alias(f"{k}_held")) for k in ("a", "b"))
-    common = F.size(F.array_intersect("a_held", "b_held"))
-    return pairs.join(left, "a").join(right, "b").where(common >= threshold * (F.size("a_held") + F.size("b_held") - common)).select("a", "b")
+def _compared(pairs: DataFrame, texts: DataFrame, width: int = SHINGLE) -> DataFrame:
+    """Jaccard similarity of the character runs of each pair ``a``, ``b``, as ``similarity``."""
+
+    def runs(line: str):
+        units = F.encode(line, "UTF-16BE")
+        last = F.greatest(F.length(units) / 2 - width, F.lit(0)).cast("int")
+        return F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda at: F.hash(F.substring(units, 2 * at + 1, F.lit(2 * width)))))
+
+    left, right = (texts.select(F.col("id").alias(k), F.col("line").alias(f"line_{k}")) for k in ("a", "b"))
+    held = pairs.join(left, "a").join(right, "b").select("a", "b", runs("line_a").alias("runs_a"), runs("line_b").alias("runs_b"))
+    common = F.size(F.array_intersect("runs_a", "runs_b"))
+    return held.select("a", "b", (common / (F.size("runs_a") + F.size("runs_b") - common)).alias("similarity"))
 
 
 def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -44,34 +51,27 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
 
     ``lines`` has ``id``, a 64-bit hash of the line, and ``line``; repeats are
     expected.  Lines meet if all ``rows`` values of one of ``bands`` are equal.
-    Those that meet are compared with the smallest line of their bucket.  Lines
-    of a bucket that this leaves in different groups are then compared with each
-    other, so that every pair that meets is either compared or already in one group.
+    Each line is then compared with the smallest line of its bucket, and with the
+    smallest one there of about its length, once for each band.  The work grows
+    with the number of lines, also where very many share a passage.
     """
     # The value nearest to a constant, bit by bit, is as good a minimum as any, and costs one operation.
     minima = [F.min(F.col("h").bitwiseXOR(F.lit((0x9E3779B9 * (i + 1)) % 2**31))).alias(f"m{i}") for i in range(bands * rows)]
-    signed = shingles(lines, sampled=SAMPLED).groupBy("id").agg(*minima)
+    signed = shingles(lines, sampled=SAMPLED).groupBy("id", "last").agg(*minima)
     keys = [F.xxhash64(F.lit(band), *(f"m{band * rows + i}" for i in range(rows))) for band in range(bands)]
-    members = signed.select("id", F.explode(F.array(*keys)).alias("key"))
+    # Similar lines seldom differ much in length: a class spans a fifth.
+    members = signed.select("id", F.floor(F.log(1.25, F.col("last") + 1)).alias("length"), F.explode(F.array(*keys)).alias("key"))
     heads = members.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
     met = members.join(heads, "key").checkpoint()
 
     wanted = met.select("id").distinct().checkpoint()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line"))
-    sets = shingles(texts).groupBy("id").agg(F.collect_set("h").alias("held")).checkpoint()
-    near = _verified(met.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), sets, threshold).checkpoint()
-
-    groups = connected_components(near).withColumnRenamed("node", "id")
-    placed = met.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
-    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    split = placed.join(mixed, "key").checkpoint()
-    others = split.select("key", F.col("id").alias("a"), F.col("part").alias("part_a")).join(
-        split.select("key", F.col("id").alias("b"), F.col("part").alias("part_b")), "key"
-    )
-    rest = _verified(others.where("part_a < part_b").select("a", "b").distinct(), sets, threshold)
-    return connected_components(near.union(rest))
+    texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")).checkpoint()
+    alike = met.groupBy("key", "length").agg(F.min("id").alias("head"))
+    ties = met.select("id", "head").union(met.drop("head").join(alike, ["key", "length"]).select("id", "head")).where("id <> head")
+    ties = ties.distinct().select(F.col("id").alias("a"), F.col("head").alias("b"))
+    return connected_components(_compared(ties, texts).where(F.col("similarity") >= threshold).select("a", "b"))
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
