@@ -33,17 +33,17 @@ def shingles(lines: DataFrame, width: int = SHINGLE, sampled: int = 1) -> DataFr
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int = SHINGLE) -> DataFrame:
-    """Jaccard similarity of the character runs of each pair ``a``, ``b``, as ``similarity``."""
+    """Jaccard similarity of the character runs of each pair ``a``, ``b``, as ``similarity``; ``texts`` has ``id`` and ``units``."""
 
-    def runs(line: str):
-        units = F.encode(line, "UTF-16BE")
+    def runs(units: str):
         last = F.greatest(F.length(units) / 2 - width, F.lit(0)).cast("int")
         return F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda at: F.hash(F.substring(units, 2 * at + 1, F.lit(2 * width)))))
 
-    left, right = (texts.select(F.col("id").alias(k), F.col("line").alias(f"line_{k}")) for k in ("a", "b"))
-    held = pairs.join(left, "a").join(right, "b").select("a", "b", runs("line_a").alias("runs_a"), runs("line_b").alias("runs_b"))
-    common = F.size(F.array_intersect("runs_a", "runs_b"))
-    return held.select("a", "b", (common / (F.size("runs_a") + F.size("runs_b") - common)).alias("similarity"))
+    left, right = (texts.select(F.col("id").alias(k), F.col("units").alias(f"units_{k}")) for k in ("a", "b"))
+    held = pairs.join(left, "a").join(right, "b").select("a", "b", runs("units_a").alias("runs_a"), runs("units_b").alias("runs_b"))
+    either = F.size("runs_a") + F.size("runs_b")
+    shared = held.select("a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("common"), either.alias("either"))
+    return shared.select("a", "b", (F.col("common") / (F.col("either") - F.col("common"))).alias("similarity"))
 
 
 def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -67,7 +67,8 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     wanted = met.select("id").distinct().checkpoint()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")).checkpoint()
+    texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line"))
+    texts = texts.select("id", F.encode("line", "UTF-16BE").alias("units")).checkpoint()
     alike = met.groupBy("key", "length").agg(F.min("id").alias("head"))
     ties = met.select("id", "head").union(met.drop("head").join(alike, ["key", "length"]).select("id", "head")).where("id <> head")
     ties = ties.distinct().select(F.col("id").alias("a"), F.col("head").alias("b"))
@@ -95,9 +96,9 @@ def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int
     groups = similar_lines(lines.select("id", "line"), threshold, bands, rows).withColumnRenamed("node", "id")
 
     place = F.struct("doc_id", "at")
-    places = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(groups, "id", "left")
-    kept = places.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
-    places = places.join(kept, "component", "left").select("id", F.coalesce("kept", "first").alias("kept"), "first", "last")
+    places = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    kept = groups.join(places, "id").groupBy("component").agg(F.min("first").alias("kept"))
+    places = places.join(groups.join(kept, "component").select("id", "kept"), "id", "left").withColumn("kept", F.coalesce("kept", "first"))
     repeated = places.where("first <> kept or last <> kept").select("id", "kept")
 
     gone = F.coalesce(place != F.col("kept"), F.lit(False))
