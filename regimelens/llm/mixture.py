@@ -84,17 +84,19 @@ def mix_sources(
     chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**52)) + 0.5) / float(2**52)
     odds = chance / (1 - chance) / F.col("prefer")
     ranked = sized.select("*", (odds / (1 + odds)).alias("rank"), F.monotonically_increasing_id().alias("row"))
-    ranked = ranked.withColumn("bin", F.floor(F.col("rank") * BINS))
+    ranked = _with(ranked, targets, "source").withColumn("bin", F.floor(F.col("rank") * BINS))
+    # A document that would overshoot by more than it fills is passed over.
+    fits = F.col("size") / 2 <= F.col("wanted")
+    ranked = ranked.withColumn("room", F.when(fits, F.col("size")).otherwise(0))
 
     # Running words in rank order: over bins, then within each bin, so that no task sorts a whole source.
     upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
-    bins = bins.withColumn("before", F.coalesce(F.sum("bin_size").over(upto), F.lit(0)))
-    bins = _with(bins, targets, "source").drop("bin_size")
+    bins = ranked.groupBy("source", "bin").agg(F.sum("room").alias("bin_size"))
+    bins = bins.withColumn("before", F.coalesce(F.sum("bin_size").over(upto), F.lit(0))).drop("bin_size")
     within = Window.partitionBy("source", "bin").orderBy("rank", "doc_id", "row").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    before = F.col("before") + F.coalesce(F.sum("room").over(within), F.lit(0))
     drawn = _with(ranked, bins, "source", "bin").withColumn("drawn", (before + F.col("size") / 2 <= F.col("wanted")) & (F.col("size") > 0))
-    drawn = drawn.drop("before", "bin", "prefer").checkpoint()
+    drawn = drawn.drop("before", "bin", "prefer", "room").checkpoint()
 
     gaps = drawn.groupBy("source").agg((F.max("wanted") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
     change = F.when(F.col("drawn"), -F.col("size")).otherwise(F.col("size"))

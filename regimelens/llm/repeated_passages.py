@@ -62,7 +62,8 @@ def factors(codes: np.ndarray, docs: np.ndarray, starts: np.ndarray, window: int
 
 
 def _router(window: int, blocks: int):
-    span = window - ANCHOR + 1
+    anchor = min(ANCHOR, window)
+    span = window - anchor + 1
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +73,7 @@ def _router(window: int, blocks: int):
                 codes = gram_codes(words, window)
                 if not len(codes):
                     continue
-                anchors, reach = gram_codes(words, ANCHOR), 1
+                anchors, reach = gram_codes(words, anchor), 1
                 while reach < span:
                     step = min(reach, span - reach)
                     anchors, reach = np.minimum(anchors[:-step], anchors[step:]), reach + step
