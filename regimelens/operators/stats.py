@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PE_DEFAULT = 15.0
@@ -35,57 +35,19 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """(``by``..., median, n) for every group of ``df``: the exact median of the
     non-NULL ``value``s and their count (NULL and 0 for a group without values).
 
-    The same number as Spark's ``median`` (the mean of the two middle values of
-    an even count, computed as ``0.5 * lo + 0.5 * hi``), in aggregations that
-    all combine map side, so a group holding a third of all rows is never
-    gathered in one task:
-
-    1. per group, the count n and a band [lo, hi] of values from a quantile
-       sketch at 0.5 -/+ ``MEDIAN_BAND``, whose rank error is n / accuracy;
-    2. values above hi are dropped, values below lo count as one bucket, and the
-       values inside the band are counted per distinct value (about
-       8 n / accuracy of them per group);
-    3. a running count over the band's distinct values finds the values at the
-       two middle ranks.
-
-    A group whose band misses a middle rank (possible only for tiny groups at the
-    sketch's rounding limits) takes the plain ``median`` of its rows instead.
-    ``by`` must name at least one column.
+    The same number as Spark's ``median``, which would merge every distinct value
+    of a group in one task.  Here a quantile sketch first bounds the middle ranks,
+    with ``MEDIAN_BAND`` to spare on both sides.  Values outside the bounds are
+    moved onto them, which leaves the middle where it was, so that ``median`` only
+    holds the few distinct values in between.  ``by`` must name at least one column.
     """
     by = list(by)
     rows = df.select(*by, F.col(value).alias("_v"))
-    sketch = rows.groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", [0.5 - MEDIAN_BAND, 0.5 + MEDIAN_BAND], APPROX_ACCURACY).alias("_b"),
+    bounds = rows.groupBy(*by).agg(
+        F.percentile_approx("_v", [0.5 - MEDIAN_BAND, 0.5 + MEDIAN_BAND], APPROX_ACCURACY).alias("_b")
     )
-    band = sketch.where(F.col("_n") > 0).select(*by, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    keyed = rows.join(band, by).where(F.col("_v") <= F.col("_hi")).select(
-        *by, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_k")
-    )
-    # _k is NULL for the bucket of values below the band.
-    counts = keyed.groupBy(*by, "_n", "_k").agg(F.count("*").alias("_c"))
-    running = Window.partitionBy(*by).orderBy(F.col("_k").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counts.withColumn("_end", F.sum("_c").over(running)).withColumn("_start", F.col("_end") - F.col("_c"))
-    lower = F.floor((F.col("_n") - 1) / 2)
-    upper = F.ceil((F.col("_n") - 1) / 2)
-
-    def at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("_k")))
-
-    picked = ranked.groupBy(*by).agg(at(lower).alias("_lo"), at(upper).alias("_hi"))
-    every = sketch.select(*by, "_n").join(picked, by, "left")
-    found = F.col("_lo").isNotNull() & F.col("_hi").isNotNull()
-    middle = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
-        F.lit(0.5) * F.col("_lo") + F.lit(0.5) * F.col("_hi")
-    )
-    banded = every.where(found | (F.col("_n") == 0)).select(*by, middle.alias("median"), F.col("_n").alias("n"))
-    missed = every.where(~found & (F.col("_n") > 0)).select(*by)
-    plain = rows.join(missed, by, "left_semi").groupBy(*by).agg(
-        F.median("_v").alias("median"), F.count("_v").alias("n")
-    )
-    return banded.unionByName(plain)
+    held = F.when(F.col("_v").isNotNull(), F.greatest(F.least("_v", F.col("_b")[1]), F.col("_b")[0]))
+    return rows.join(bounds, by).groupBy(*by).agg(F.median(held).alias("median"), F.count("_v").alias("n"))
 
 
 def screen_thresholds(

@@ -195,9 +195,9 @@ def price_table_status(prices: DataFrame) -> DataFrame:
 
 
 def price_matrix_wide(prices: DataFrame) -> DataFrame:
-    """Date x symbol matrix of closes, one column per symbol (for export only)."""
-    return prices.groupBy("date").pivot("symbol").agg(F.first("close")).orderBy("date")
+    """Date x symbol matrix of closes (for export only): one row per date, with a map from symbol to close.
 
-
-def with_return(df: DataFrame) -> DataFrame:
-    return df.withColumn("ret", simple_return("entry_close", "exit_close"))
+    A map needs no list of symbols in advance and has no limit on their number.
+    """
+    cells = F.array_sort(F.collect_list(F.struct("symbol", "close")))
+    return prices.groupBy("date").agg(F.map_from_entries(cells).alias("closes")).orderBy("date")

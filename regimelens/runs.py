@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.operators.merge import upsert
+from regimelens.operators.merge import replace_history, upsert
 from regimelens.plans import backtest as bt
 from regimelens.plans import fundamentals as fu
 from regimelens.plans import macro
@@ -181,15 +181,19 @@ def run_backtest(
 
     Price history is loaded only for universe symbols without any stored price
     (all of them with ``force_prices``), so an interrupted load resumes; the
-    updated history is stored before the backtest reads it.
+    updated history is stored before the backtest reads it, and stays as it is
+    when nothing was loaded.
     """
     stocks = stored(spark, raw, store, "stocks")
     metrics = stored(spark, raw, store, "stock_metrics")
     members = un.index_members(stocks, index).select("symbol")
     history = stored(spark, raw, store, "historical_prices")
     batches, bars = load_table(spark, raw, "price_batches"), load_table(spark, raw, "price_bars")
-    refreshed = px.refresh_prices(history, members, batches, bars, force_prices)
-    history = _commit(spark, store, "historical_prices", refreshed)
+    pending = materialize(px.pending_prices(members, history, force_prices))
+    fresh = materialize(px.stored_prices(batches, bars, symbols=pending))
+    if not fresh.isEmpty():
+        refreshed = replace_history(history.select("symbol", "date", "close"), fresh, pending)
+        history = _commit(spark, store, "historical_prices", refreshed)
     regimes = stored(spark, raw, store, "fed_macro")
     if regimes.isEmpty():
         regimes = macro.macro_regimes(load_table(spark, raw, "macro_series"))

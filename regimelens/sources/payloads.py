@@ -15,18 +15,21 @@ from pyspark.sql import types as T
 from regimelens.functions.numbers import strip_space, to_number
 
 _FIELDS = ("revenueGrowth", "earningsGrowth", "forwardPE", "debtToEbitda", "marketCap", "totalDebt", "ebitda")
-_CORRUPT = "_corrupt"
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in _FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
+PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in _FIELDS])
 
 
 def parsed_payload(payload: Column) -> Column:
-    return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    """The payload's fields, or NULL unless the whole text is one JSON object.
+
+    Inside brackets, text after the object or a second object makes the list
+    invalid or longer than one.
+    """
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
 def is_json_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def debt_to_ebitda(reported: Column, debt: Column, ebitda: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimelens.session import new_work_dir
-from regimelens.sources.tables import load_table
+from regimelens.sources.tables import load_table, table_path
 from regimelens.streaming.loads import (
     FundamentalsStream,
     ListingReplay,
@@ -24,7 +24,11 @@ from regimelens.streaming.loads import (
 
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    schema = load_table(spark, root, table).schema
+    """Stream a table stored as one file, or as a folder of part files."""
+    schema, path = load_table(spark, root, table).schema, spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return file_stream(spark, table_path(root, table), "*.parquet", schema)
     return file_stream(spark, root, f"{table}.parquet", schema)
 
 

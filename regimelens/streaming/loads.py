@@ -6,8 +6,8 @@ arrival order, so late and out-of-order rows and restarts all converge on the
 result of the batch job over the same rows.
 
 Storage is append-only (:mod:`regimelens.sources.store`).  Tables that grow
-with the data (price history, fundamentals) are kept as a log of micro-batches
-plus periodic compacted snapshots, and merged when read: a micro-batch writes
+with the data (price history, fundamentals) are kept as a log of micro-batches,
+for fundamentals with periodic compacted snapshots, and merged when read: a micro-batch writes
 only its own rows, never the whole table.  Tables that grow with calendar time
 or the number of securities only (regimes, the security dimension) are
 rewritten as a new version per micro-batch.
@@ -163,56 +163,36 @@ class PriceStore:
 
     Each symbol's history belongs to the last non-empty batch (by request time,
     then id) that requested it.  A micro-batch logs the requests of the batches
-    it makes non-empty and its clean bars; every ``compact_every`` epochs the
-    current winners and their bars are written as a snapshot.  Reading folds
-    the newest snapshot with the later logs: winners by ``max_by``, then the
-    winners' bars, one row per (symbol, date) with the largest close.
-
-    A batch that was not the winner when a snapshot was taken can never win
-    later (winners only move to newer batches, and a newer batch that is already
-    non-empty would have won), so a snapshot keeps only the winners' bars.
+    it makes non-empty and its clean bars.  Reading picks each symbol's winner by
+    ``max_by``, then the winners' bars, one row per (symbol, date) with the
+    largest close.
+
+    Bars are committed before the requests that make them count.  A load that
+    stops in between leaves bars that nothing refers to, and its retry replaces
+    them.
     """
 
     REQUEST_SCHEMA = "symbol string, batch_id long, requested_at timestamp_ntz"
     BAR_SCHEMA = "symbol string, date date, close double, batch_id long"
 
-    def __init__(self, spark: SparkSession, store: str, batches: DataFrame, compact_every: int = COMPACT_EVERY):
+    def __init__(self, spark: SparkSession, store: str, batches: DataFrame):
         self.spark = spark
         self.batches = batches
         self.requests = AppendLog(spark, f"{store}/requests", self.REQUEST_SCHEMA)
         self.bars = AppendLog(spark, f"{store}/bars", self.BAR_SCHEMA)
-        self.winner_snapshots = VersionedTable(spark, f"{store}/winners")
-        self.bar_snapshots = VersionedTable(spark, f"{store}/history")
-        self.compact_every = compact_every
 
     def __call__(self, bars: DataFrame, epoch: int) -> None:
+        clean = px.clean_bars(bars).select("symbol", F.col("bar_date").alias("date"), "close", "batch_id")
+        self.bars.append(clean, epoch)
         touched = bars.select("batch_id").distinct()
         req = px.requests(self.batches.join(touched, "batch_id", "left_semi"))
         self.requests.append(req.select("symbol", "batch_id", "requested_at"), epoch)
-        clean = px.clean_bars(bars).select("symbol", F.col("bar_date").alias("date"), "close", "batch_id")
-        self.bars.append(clean, epoch)
-        if (epoch + 1) % self.compact_every == 0:
-            winners, history = self._fold(upto=epoch)
-            self.winner_snapshots.write(winners, epoch)
-            self.bar_snapshots.write(history, epoch)
-
-    def _fold(self, upto: int | None = None) -> tuple[DataFrame, DataFrame]:
-        after = self.winner_snapshots.latest_version(before=None if upto is None else upto + 1)
-        reqs = self.requests.read(upto=upto, after=after)
-        bars = self.bars.read(upto=upto, after=after)
-        if after is not None:
-            reqs = self.winner_snapshots.read(upto=after).unionByName(reqs)
-            bars = self.bar_snapshots.read(upto=after).unionByName(bars)
-        order = F.struct("requested_at", "batch_id")
-        winners = reqs.groupBy("symbol").agg(F.max_by(F.struct("batch_id", "requested_at"), order).alias("_w")).select(
-            "symbol", "_w.batch_id", "_w.requested_at"
-        )
-        kept = bars.join(winners.select("symbol", "batch_id"), ["symbol", "batch_id"], "left_semi")
-        history = kept.groupBy("symbol", "date").agg(F.max("close").alias("close"), F.max("batch_id").alias("batch_id"))
-        return winners, history
 
     def result(self) -> DataFrame:
-        return self._fold()[1].select("symbol", "date", "close")
+        order = F.struct("requested_at", "batch_id")
+        winners = self.requests.read().groupBy("symbol").agg(F.max_by("batch_id", order).alias("batch_id"))
+        kept = self.bars.read().join(winners, ["symbol", "batch_id"], "left_semi")
+        return kept.groupBy("symbol", "date").agg(F.max("close").alias("close"))
 
 
 class ListingReplay:

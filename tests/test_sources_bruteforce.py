@@ -307,3 +307,19 @@ def test_unknown_index_code_fails_the_refresh(spark, tables_dir):
         jobs.constituents_refresh(spark, tables_dir).collect()
     with pytest.raises(ValueError):
         jobs.index_universe(spark, tables_dir, "dax40")
+
+
+@pytest.mark.parametrize(
+    ("payload", "usable"),
+    # Payloads made up for the test.
+    [
+        ("{}", True), ('{"forwardPE": NaN}', True), ('{"forwardPE": 3}', True), ('{"forwardPE": 3} trailing', False),
+        ('{"forwardPE": 3}{"forwardPE": 4}', False), ('{"forwardPE": 3},{"forwardPE": 4}', False), ("{'forwardPE': 3}", False),
+        ("[1]", False), ("3", False), ("", False), ("<html>", False), ('{"forwardPE": 3', False), ("null", False), (None, False),
+    ],
+)
+def test_only_one_whole_json_object_is_usable(spark, payload, usable):
+    from regimelens.sources.payloads import with_parsed
+
+    rows = spark.createDataFrame([(200, payload)], "http_status int, payload string")
+    assert with_parsed(rows).first().usable is usable

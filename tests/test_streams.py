@@ -3,7 +3,6 @@ over several micro-batches, after a restart, and when a micro-batch is retried."
 
 from __future__ import annotations
 
-import json
 import os
 import random
 import shutil
@@ -57,7 +56,7 @@ def _setup(spark, data_dir, tmp_path, table, parts=5, seed=7, folder="odd"):
 def test_price_store(spark, data_dir, tmp_path):
     root, schema, landing, _ = _setup(spark, data_dir, tmp_path, "price_bars")
     store = str(tmp_path / "store")
-    handler = PriceStore(spark, store, spark.read.parquet(os.path.join(root, "price_batches.parquet")), compact_every=2)
+    handler = PriceStore(spark, store, spark.read.parquet(os.path.join(root, "price_batches.parquet")))
     stream_files(spark, handler, landing, schema, f"{store}/_checkpoint")
     expected = rows_of(jobs.prices_refresh(spark, root))
     assert_same_rows(rows_of(handler.result()), expected)
@@ -79,10 +78,10 @@ def test_price_store_restart(spark, data_dir, tmp_path):
         shutil.copy2(p, landing)
     store = str(tmp_path / "store")
     batches = spark.read.parquet(os.path.join(root, "price_batches.parquet"))
-    stream_files(spark, PriceStore(spark, store, batches, compact_every=2), landing, schema, f"{store}/_checkpoint")
+    stream_files(spark, PriceStore(spark, store, batches), landing, schema, f"{store}/_checkpoint")
     for p in staged[3:]:
         shutil.copy2(p, landing)
-    handler = PriceStore(spark, store, batches, compact_every=2)
+    handler = PriceStore(spark, store, batches)
     stream_files(spark, handler, landing, schema, f"{store}/_checkpoint")
     assert len(handler.bars.log.committed()) == 6
     assert_same_rows(rows_of(handler.result()), rows_of(jobs.prices_refresh(spark, root)))
@@ -144,16 +143,45 @@ def test_listing_replay(spark, data_dir, tmp_path):
     assert_same_rows(rows_of(handler.result()), list(dim.values()))
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["macro_regimes_replay", "fundamentals_stream", "price_store_stream", "constituents_replay_stream"],
-)
-def test_stream_jobs_rerun_with_same_store(spark, data_dir, tmp_path, name):
+STREAM_AND_BATCH = {
+    "macro_regimes_replay": None,
+    "fundamentals_stream": None,
+    "price_store_stream": jobs.prices_refresh,
+    "constituents_replay_stream": None,
+}
+
+
+@pytest.mark.parametrize("name", STREAM_AND_BATCH)
+def test_stream_jobs_read_files_and_folders(spark, data_dir, tmp_path, name):
+    """A table in three part files gives the rows of the same table in one file; a rerun changes nothing."""
     from regimelens.streaming import jobs as sj
 
-    root = os.path.join(data_dir, "sf0.001")
+    root, parted = os.path.join(data_dir, "sf0.001"), tmp_path / "parted"
+    for table in ("macro_series", "fundamentals_payloads", "price_bars", "index_pages"):
+        split_table(os.path.join(root, f"{table}.parquet"), str(parted / f"{table}.parquet"), 3, 5)
+    for table in ("stock_metrics", "price_batches", "stocks"):
+        os.symlink(os.path.join(root, f"{table}.parquet"), parted / f"{table}.parquet")
     store = str(tmp_path / name)
     first = rows_of(getattr(sj, name)(spark, root, store))
-    second = rows_of(getattr(sj, name)(spark, root, store))
-    assert_same_rows(second, first)
-    assert json.dumps(sorted(map(str, first))) == json.dumps(sorted(map(str, second)))
+    assert first
+    assert_same_rows(rows_of(getattr(sj, name)(spark, root, store)), first)
+    assert_same_rows(rows_of(getattr(sj, name)(spark, str(parted))), first)
+    if STREAM_AND_BATCH[name]:
+        assert_same_rows(first, rows_of(STREAM_AND_BATCH[name](spark, root)))
+
+
+def test_price_store_survives_a_stop_between_writes(spark, data_dir, tmp_path, monkeypatch):
+    """A load that fails after its first write and is retried gives the batch result."""
+    root = os.path.join(data_dir, "sf0.001")
+    handler = PriceStore(spark, str(tmp_path / "store"), spark.read.parquet(os.path.join(root, "price_batches.parquet")))
+    bars = spark.read.parquet(os.path.join(root, "price_bars.parquet"))
+    early, late = bars.where("batch_id % 2 = 0"), bars.where("batch_id % 2 = 1")
+    handler(early, 0)
+    before = rows_of(handler.result())
+    with monkeypatch.context() as patch:
+        patch.setattr(handler.requests, "append", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            handler(late, 1)
+    assert_same_rows(rows_of(handler.result()), before)
+    handler(late, 1)
+    assert_same_rows(rows_of(handler.result()), rows_of(jobs.prices_refresh(spark, root)))
