@@ -97,6 +97,8 @@ def fit_toxicity(labelled: DataFrame, limit: int = TRAINING_TEXTS, exceptions: S
     About ``limit`` texts are used at most, chosen by a hash of the text; copies count once.  A
     term is a word or the beginning of one.  It enters the lexicon if toxic texts
     hold it far more often than others, by the log odds over their standard error.
+    Of terms that begin alike, the one with the highest lower bound of its log
+    odds stays.
     Rows with a null are ignored.  Without labels of both kinds the lexicon is
     empty and every text scores low.
     """
@@ -122,7 +124,7 @@ def fit_toxicity(labelled: DataFrame, limit: int = TRAINING_TEXTS, exceptions: S
         weight = math.log((n + 0.5) / (toxic - n + 0.5)) - math.log((other + 0.5) / (clean - other + 0.5))
         error = math.sqrt(1 / (n + 0.5) + 1 / (other + 0.5))
         if weight > 3 and weight > 2.5 * error:
-            weighed.append((-round(weight / error, 6), -len(term), term, weight))
+            weighed.append((2 * error - weight, -len(term), term, weight))
     weights: dict[str, float] = {}
     taken: set[str] = set()
     for _, _, term, weight in sorted(weighed):
