@@ -25,7 +25,7 @@ from regimelens.sources.html_tables import constituent_members as _members
 from regimelens.sources.series import parse_series
 from regimelens.sources.sinks import write_screen_csv, read_screen_csv
 from regimelens.sources.tables import conform_stocks, load_table
-from regimelens.session import new_work_dir
+from regimelens.session import materialize, new_work_dir
 
 INDEX = "sp500"
 MONTHS = bt.MONTHS
@@ -408,19 +408,21 @@ def _index_backtest(spark, root, index=INDEX, months=MONTHS, start_year=START_YE
 
 def asof_entry_dates(spark: SparkSession, root: str, index: str = INDEX, start_year: int = START_YEAR) -> DataFrame:
     """Entry date of each macro observation on the universe calendar."""
-    return _index_backtest(spark, root, index, MONTHS, start_year)["entries"].select("date", "regime", "entry_date")
+    prices, _ = _index_prices(spark, root, index)
+    return bt.timeline(macro_regimes(spark, root), prices, MONTHS, start_year)["entries"].select("date", "regime", "entry_date")
 
 
 def holding_horizons(spark: SparkSession, root: str, index: str = INDEX, months: int = MONTHS, start_year: int = START_YEAR) -> DataFrame:
     """Complete holding horizons of the macro observations."""
-    return _index_backtest(spark, root, index, months, start_year)["horizons"]
+    prices, _ = _index_prices(spark, root, index)
+    return bt.timeline(macro_regimes(spark, root), prices, months, start_year)["horizons"]
 
 
 def forward_returns(spark: SparkSession, root: str, index: str = INDEX, months: int = MONTHS, start_year: int = START_YEAR) -> DataFrame:
     """Each universe symbol's return over every distinct horizon."""
-    return _index_backtest(spark, root, index, months, start_year)["returns"].select(
-        "entry_date", "exit_date", "symbol", "entry_close", "exit_close", "ret"
-    )
+    prices = materialize(_index_prices(spark, root, index)[0])
+    horizons = bt.timeline(macro_regimes(spark, root), prices, months, start_year)["horizons"]
+    return bt.forward_returns(prices, horizons).select("entry_date", "exit_date", "symbol", "entry_close", "exit_close", "ret")
 
 
 def cohort_returns(spark: SparkSession, root: str, index: str = INDEX, months: int = MONTHS, start_year: int = START_YEAR) -> DataFrame:
@@ -474,3 +476,20 @@ def watchlist_backtest(spark: SparkSession, root: str, list_id: int | None = Non
     screen = sc.screen_universe(_t(spark, root, "stock_metrics"), universe)
     res = bt.backtest(macro_regimes(spark, root), _universe_prices(spark, root, universe), universe, screen, months, start_year)
     return res["summary"]
+
+
+def point_in_time_backtest(spark: SparkSession, root: str, months: int = MONTHS, start_year: int = START_YEAR) -> DataFrame:
+    """The regime x cohort summary of every index without hindsight.
+
+    Securities are classified anew on each entry date, from the fundamentals
+    known by then and against that date's medians.
+    """
+    stocks, metrics = _stocks_metrics(spark, root)
+    by, dated = ["market_index"], ["market_index", "entry_date"]
+    members = conform_stocks(stocks).select("market_index", "symbol").distinct()
+    prices = materialize(_universe_prices(spark, root, members.select("symbol")).join(members, "symbol"))
+    horizons = materialize(bt.timeline(macro_regimes(spark, root), prices, months, start_year, by)["horizons"])
+    screen = sc.classify(sc.known_snapshots(metrics, members, horizons), dated)
+    cohorts = materialize(screen.where("code is not null").select(*dated, "symbol", "code"))
+    returns = bt.cohort_returns(bt.forward_returns(prices, horizons, by), cohorts, dated)
+    return bt.regime_performance(bt.observation_returns(horizons, returns, cohorts, dated), by)

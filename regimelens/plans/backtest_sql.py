@@ -154,3 +154,38 @@ WATCHLIST_BACKTEST_SQL = f"""WITH {_grouped_backtest(
     LIST_SCREEN_CTES,
 )}
 SELECT regime, observations, q1_aggressive, q2_moderate, q3_value, q4_defensive FROM summary"""
+
+# Every index backtested with the profiles known on each entry date.
+POINT_IN_TIME_BACKTEST_SQL = f"""WITH {_grouped_backtest(
+    "SELECT DISTINCT coalesce(market_index, 'sp500') AS g, symbol FROM stocks",
+    "SELECT market_index AS g, symbol, code FROM labelled WHERE false",
+    "SELECT 12 AS m",
+    SCREEN_CTES,
+)},
+asked AS (SELECT d.g, d.entry_date, u.symbol FROM (SELECT DISTINCT g, entry_date FROM horizons) d JOIN u ON u.g = d.g),
+known AS (
+  SELECT a.g, a.entry_date, a.symbol, CASE WHEN isnan(s.forward_pe) THEN NULL ELSE s.forward_pe END AS pe,
+         CASE WHEN isnan(s.debt_to_ebitda) THEN NULL ELSE s.debt_to_ebitda END AS debt
+  FROM asked a ASOF JOIN stock_metrics s ON s.symbol = a.symbol AND a.entry_date >= s.date
+),
+split AS (
+  SELECT g, entry_date, coalesce(median(pe) FILTER (WHERE pe > 0), 15.0) AS pe_median, coalesce(median(debt), 2.0) AS debt_median
+  FROM known GROUP BY g, entry_date
+),
+members AS (
+  SELECT k.g, k.entry_date, k.symbol, CASE WHEN pe > pe_median THEN CASE WHEN debt > debt_median THEN 2 ELSE 1 END
+                                           WHEN debt > debt_median THEN 3 ELSE 4 END AS q
+  FROM known k JOIN split s ON s.g = k.g AND s.entry_date = k.entry_date WHERE pe IS NOT NULL AND debt IS NOT NULL
+),
+means AS (
+  SELECT m.g, m.entry_date, m.q, avg(r.ret) AS mean_ret
+  FROM members m LEFT JOIN rets r ON r.g = m.g AND r.entry_date = m.entry_date AND r.symbol = m.symbol GROUP BY ALL
+),
+dated AS (
+  SELECT g, entry_date, max(mean_ret) FILTER (WHERE q = 1) AS r1, max(mean_ret) FILTER (WHERE q = 2) AS r2,
+         max(mean_ret) FILTER (WHERE q = 3) AS r3, max(mean_ret) FILTER (WHERE q = 4) AS r4
+  FROM means GROUP BY g, entry_date HAVING count(*) = count(mean_ret)
+)
+SELECT h.g AS market_index, h.regime, count(*) AS observations, avg(r1) * 100 AS q1_aggressive, avg(r2) * 100 AS q2_moderate,
+       avg(r3) * 100 AS q3_value, avg(r4) * 100 AS q4_defensive
+FROM horizons h JOIN dated d ON d.g = h.g AND d.entry_date = h.entry_date GROUP BY h.g, h.regime"""

@@ -42,6 +42,23 @@ def newest_snapshot(metrics: DataFrame) -> DataFrame:
     return clean_metrics(metrics.where(F.col("date") == newest))
 
 
+def known_snapshots(metrics: DataFrame, members: DataFrame, days: DataFrame) -> DataFrame:
+    """Fundamentals known on given days: each symbol's newest row at or before the day.
+
+    ``members`` has (market_index, symbol) and ``days`` (market_index,
+    entry_date).  Returns one row per index, day and symbol with such a row.  A
+    metrics row holds until the symbol's next one, so each row is copied to the
+    days of that span; the days of an index are one short list, which grows with
+    time only.
+    """
+    after = F.lead("date").over(Window.partitionBy("symbol").orderBy("date"))
+    rows = clean_metrics(metrics).withColumn("_next", after).join(members.select("market_index", "symbol").distinct(), "symbol")
+    days = days.groupBy("market_index").agg(F.collect_set("entry_date").alias("_days"))
+    held = F.filter("_days", lambda day: (day >= F.col("date")) & (F.col("_next").isNull() | (day < F.col("_next"))))
+    # One row per index.
+    return rows.join(F.broadcast(days), "market_index").select("market_index", F.explode(held).alias("entry_date"), "symbol", *METRIC_COLUMNS)
+
+
 def latest_snapshot(stocks: DataFrame, metrics: DataFrame) -> DataFrame:
     """Newest snapshot joined to security metadata (inner join on the exact symbol)."""
     snap = newest_snapshot(metrics)

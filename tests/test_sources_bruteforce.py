@@ -294,6 +294,25 @@ def test_entities_tags_and_spaces(spark, tables_dir):
     assert html.unescape("&amp;") == "&"
 
 
+def test_nested_hidden_and_unclosed_markup(spark, tables_dir):
+    # Made-up pages: a nested table counts in document order, a commented-out one does not, and cells may lack their end tag.
+    smi = (
+        "<!-- <table><tr><th>Ticker</th></tr><tr><td>NO</td></tr></table> -->"
+        "<table><tr><td>outer <table><tr><td>inner</td></tr></table></td></tr></table>"
+        "<TABLE class='x'><tr><th>Ticker<th>Name<th>Industry<tr><td>AB.C<td>A &lt;b&gt; C<td>Tools</TABLE>"
+        "<table><tr><th>Ticker</th></tr><tr><td>LATE</td></tr></table>"
+    )
+    sp500 = (
+        "<table><tr><th>Symbol</th><th>Security</th><th>GICS Sector</th><th>GICS Sub-Industry</th></tr>"
+        "<tr><td>X.Y</td><td>X<table><tr><td>note</td></tr></table></td><td>S</td><td>I</td></tr>"
+        "<tr><td>Z</td><td>Zed</td><td>S</td><td>I</td></tr></table>"
+    )
+    at = dt.datetime(2026, 1, 5, 10)
+    write_tables(spark, tables_dir, index_pages=[(1, "smi", at, 1, "u", 200, smi), (2, "sp500", at, 1, "u", 200, sp500)])
+    got = rows_of(jobs.constituent_members(spark, tables_dir).select("page_id", "row_no", "symbol", "name", "sector"))
+    assert sorted(got) == [(1, 1, "AB.C", "A <b> C", "Tools"), (2, 1, "X-Y", "Xnote", "S"), (2, 2, "Z", "Zed", "S")]
+
+
 def test_unknown_index_code_fails_the_refresh(spark, tables_dir):
     # Made-up page of an index code the loader does not know.
     page = "<table><tr><th>Ticker</th><th>Name</th></tr><tr><td>AAA</td><td>A</td></tr></table>"
