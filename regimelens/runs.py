@@ -168,6 +168,17 @@ def run_screener(spark: SparkSession, raw: str, store: str, index: str) -> dict[
     return out
 
 
+def _with_missing_prices(spark: SparkSession, raw: str, store: str, members: DataFrame, force: bool = False) -> DataFrame:
+    """The stored price history after loading members without any price; stored anew only if something was loaded."""
+    history = stored(spark, raw, store, "historical_prices")
+    batches, bars = load_table(spark, raw, "price_batches"), load_table(spark, raw, "price_bars")
+    pending = materialize(px.pending_prices(members, history, force))
+    fresh = materialize(px.stored_prices(batches, bars, symbols=pending))
+    if fresh.isEmpty():
+        return history
+    return _commit(spark, store, "historical_prices", replace_history(history.select("symbol", "date", "close"), fresh, pending))
+
+
 def run_backtest(
     spark: SparkSession,
     raw: str,
@@ -187,13 +198,7 @@ def run_backtest(
     stocks = stored(spark, raw, store, "stocks")
     metrics = stored(spark, raw, store, "stock_metrics")
     members = un.index_members(stocks, index).select("symbol")
-    history = stored(spark, raw, store, "historical_prices")
-    batches, bars = load_table(spark, raw, "price_batches"), load_table(spark, raw, "price_bars")
-    pending = materialize(px.pending_prices(members, history, force_prices))
-    fresh = materialize(px.stored_prices(batches, bars, symbols=pending))
-    if not fresh.isEmpty():
-        refreshed = replace_history(history.select("symbol", "date", "close"), fresh, pending)
-        history = _commit(spark, store, "historical_prices", refreshed)
+    history = _with_missing_prices(spark, raw, store, members, force_prices)
     regimes = stored(spark, raw, store, "fed_macro")
     if regimes.isEmpty():
         regimes = macro.macro_regimes(load_table(spark, raw, "macro_series"))
@@ -201,3 +206,51 @@ def run_backtest(
     prices = px.universe_prices(history, members)
     summary = bt.backtest(regimes, prices, members, screen, months, start_year)["summary"]
     return _commit(spark, store, f"backtests/{index}/m{months}_y{start_year}", summary)
+
+
+def run_watchlists(
+    spark: SparkSession,
+    raw: str,
+    store: str,
+    day: dt.date | str | None = None,
+    months: int = bt.MONTHS,
+    start_year: int = bt.START_YEAR,
+) -> DataFrame:
+    """Take every typed watchlist from registration to its backtest, all lists in one job per step.
+
+    New tickers join the security dimension.  Fundamentals of ``day`` (default:
+    the newest day with vendor responses) and prices are loaded for tickers that
+    lack them.  Each list is screened as its own universe: the screens go to a new
+    folder under ``<store>/watchlist_screens`` as CSV, one subfolder per list, and
+    the report tables to ``<store>/reports/watchlists``.  Returns the stored
+    summaries, by list and regime.
+    """
+    by = ["list_id"]
+    stocks = load_custom_universe(spark, raw, store)
+    universes = materialize(un.watchlist_universes(load_table(spark, raw, "watchlists")))
+    tickers = universes.select("symbol").distinct()
+    payloads = load_table(spark, raw, "fundamentals_payloads")
+    if day is None:
+        day = payloads.agg(F.max("requested_on")).scalar()
+    metrics = fu.refresh_fundamentals(stored(spark, raw, store, "stock_metrics"), tickers, payloads, day)
+    metrics = _commit(spark, store, "stock_metrics", metrics)
+
+    screen = materialize(sc.screen_universe(metrics, universes, by))
+    named = screen.join(stocks.select("symbol", "name", "sector", "industry"), "symbol", "left")
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    named.select(*by, *sc.SCREEN_COLUMNS).write.partitionBy(*by).csv(f"{store}/watchlist_screens/{started}", header=True)
+    regimes = stored(spark, raw, store, "fed_macro")
+    if regimes.isEmpty():
+        regimes = macro.macro_regimes(load_table(spark, raw, "macro_series"))
+    report = {
+        "current_regime": macro.current_regime(regimes),
+        "thresholds": sc.screen_thresholds(screen, by),
+        "sector_matrix": sc.sector_profile_matrix(named, by),
+        "top_candidates": sc.top_candidates(named, by=by),
+    }
+    for name, table in report.items():
+        _commit(spark, store, f"reports/watchlists/{name}", table)
+
+    prices = px.universe_prices(_with_missing_prices(spark, raw, store, tickers), tickers)
+    summary = bt.backtest(regimes, prices, universes, screen, months, start_year, by)["summary"]
+    return _commit(spark, store, f"backtests/watchlists/m{months}_y{start_year}", summary)

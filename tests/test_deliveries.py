@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from regimelens import deliveries, jobs, runs
+from regimelens.plans import backtest as bt
+from regimelens.plans import screening as sc
+from regimelens.plans import universe as un
+from regimelens.sources.tables import load_table
 from tests.conftest import assert_same_rows, rows_of
 
 NAMES = (
@@ -30,3 +35,20 @@ def test_second_backtest_writes_no_prices(spark, sf0001, tmp_path):
     written = sorted(os.listdir(f"{store}/historical_prices"))
     assert_same_rows(rows_of(runs.run_backtest(spark, sf0001, store, "sp500")), first)
     assert sorted(os.listdir(f"{store}/historical_prices")) == written
+
+
+def test_watchlists_from_load_to_backtest(spark, sf0001, tmp_path):
+    store = str(tmp_path)
+    got = runs.run_watchlists(spark, sf0001, store)
+    assert got.columns[:3] == ["list_id", "regime", "observations"]
+    # A list's rows are those of the same list backtested alone on the stored tables.
+    metrics, first = runs.stored(spark, sf0001, store, "stock_metrics"), got.agg(F.min("list_id")).first()[0]
+    assert first is not None
+    lists = load_table(spark, sf0001, "watchlists").where(F.col("list_id") == first)
+    universe = un.watchlist_universes(lists).select("symbol")
+    prices = runs.stored(spark, sf0001, store, "historical_prices")
+    alone = bt.backtest(jobs.macro_regimes(spark, sf0001), prices, universe, sc.screen_universe(metrics, universe))["summary"]
+    assert_same_rows(rows_of(got.where(F.col("list_id") == first).drop("list_id")), rows_of(alone))
+    (run,) = os.listdir(f"{store}/watchlist_screens")
+    screens = spark.read.csv(f"{store}/watchlist_screens/{run}", header=True)
+    assert set(screens.columns) == {"list_id", *sc.SCREEN_COLUMNS} and screens.count() > 0
