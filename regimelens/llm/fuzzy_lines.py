@@ -33,17 +33,15 @@ def shingles(lines: DataFrame, width: int = SHINGLE, sampled: int = 1) -> DataFr
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int = SHINGLE) -> DataFrame:
-    """Jaccard similarity of the character runs of each pair ``a``, ``b``, as ``similarity``; ``texts`` has ``id`` and ``units``."""
-
-    def runs(units: str):
-        last = F.greatest(F.length(units) / 2 - width, F.lit(0)).cast("int")
-        return F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda at: F.hash(F.substring(units, 2 * at + 1, F.lit(2 * width)))))
-
-    left, right = (texts.select(F.col("id").alias(k), F.col("units").alias(f"units_{k}")) for k in ("a", "b"))
-    held = pairs.join(left, "a").join(right, "b").select("a", "b", runs("units_a").alias("runs_a"), runs("units_b").alias("runs_b"))
-    either = F.size("runs_a") + F.size("runs_b")
-    shared = held.select("a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("common"), either.alias("either"))
-    return shared.select("a", "b", (F.col("common") / (F.col("either") - F.col("common"))).alias("similarity"))
+    """Jaccard similarity of the character runs of each pair ``a``, ``b``, as ``similarity``; ``texts`` has ``id`` and ``line``."""
+    # One pass of a regular expression that looks ahead finds all runs; a line shorter than ``width`` is one run.
+    pattern = F.lit(rf"(?s)(?=(.{{{width}}}|^.{{0,{width - 1}}}\z))")
+    left, right = (texts.select(F.col("id").alias(k), F.col("line").alias(f"line_{k}")) for k in ("a", "b"))
+    held = pairs.join(left, "a").join(right, "b").select(
+        "a", "b", *(F.regexp_extract_all(f"line_{k}", pattern, F.lit(1)).alias(f"runs_{k}") for k in ("a", "b"))
+    )
+    common, either = F.size(F.array_intersect("runs_a", "runs_b")), F.size(F.array_union("runs_a", "runs_b"))
+    return held.select("a", "b", (common / either).alias("similarity"))
 
 
 def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -67,12 +65,13 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     wanted = met.select("id").distinct().checkpoint()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line"))
-    texts = texts.select("id", F.encode("line", "UTF-16BE").alias("units")).checkpoint()
+    texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")).checkpoint()
     alike = met.groupBy("key", "length").agg(F.min("id").alias("head"))
     ties = met.select("id", "head").union(met.drop("head").join(alike, ["key", "length"]).select("id", "head")).where("id <> head")
     ties = ties.distinct().select(F.col("id").alias("a"), F.col("head").alias("b"))
-    return connected_components(_compared(ties, texts).where(F.col("similarity") >= threshold).select("a", "b"))
+    # A filter right on the comparison would be planned below it and work out the sets once for each mention.
+    compared = _compared(ties, texts).checkpoint()
+    return connected_components(compared.where(F.col("similarity") >= threshold).select("a", "b"))
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -89,8 +88,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int
     are left as they are.  Rows that repeat a doc_id must repeat its text, and
     get equal results.
     """
-    parts = F.split("text", "\n")
-    every = docs.where("doc_id is not null").select("doc_id", F.posexplode(parts).alias("at", "line"))
+    every = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     every = every.withColumn("id", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
     lines = every.where("id is not null")
     groups = similar_lines(lines.select("id", "line"), threshold, bands, rows).withColumnRenamed("node", "id")
@@ -101,16 +99,19 @@ def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int
     places = places.join(groups.join(kept, "component").select("id", "kept"), "id", "left").withColumn("kept", F.coalesce("kept", "first"))
     repeated = places.where("first <> kept or last <> kept").select("id", "kept")
 
-    gone = F.coalesce(place != F.col("kept"), F.lit(False))
-    flags = every.select("doc_id", "at", "id").join(repeated, "id", "left").select("doc_id", F.struct("at", gone.alias("gone")).alias("flag"))
-    flags = flags.groupBy("doc_id").agg(F.collect_set("flag").alias("flags")).where(F.exists("flags", lambda f: f["gone"]))
-    flags = flags.select(F.col("doc_id").alias("flags_of"), F.transform(F.array_sort("flags"), lambda f: f["gone"]).alias("flags"))
-
-    stays = F.when(F.col("flags").isNull(), parts).otherwise(F.filter(parts, lambda _, at: ~F.get("flags", at)))
-    cut = docs.drop("n_lines", "n_removed").join(flags, F.col("doc_id") == F.col("flags_of"), "left").withColumn("stays", stays)
-    total = F.coalesce(F.size(parts), F.lit(0))
+    gone = every.select("doc_id", "at", "id").join(repeated, "id").where(place != F.col("kept"))
+    gone = gone.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("at").alias("gone"))
+
+    # The columns of ``docs`` travel as one, so that none clashes with the names used here.
+    cut = docs.select(F.struct(*docs.columns).alias("doc")).join(gone, F.col("doc.doc_id") == F.col("gone_from"), "left")
+    parts = F.split("doc.text", "\n")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
+    # The array of one binds the lines to a name: they are split once, not for each line that stays.
+    stays = F.flatten(F.transform(F.array(parts), lambda line: F.transform(staying, lambda at: F.get(line, at))))
+    columns = {c: F.col("doc").getField(c) for c in docs.columns if c not in ("n_lines", "n_removed")}
+    columns["text"] = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(stays, "\n"))
     return cut.select(
-        *(F.array_join("stays", "\n").alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
-        F.greatest(total, F.lit(0)).alias("n_lines"),
-        F.coalesce(total - F.size("stays"), F.lit(0)).alias("n_removed"),
+        *(column.alias(name) for name, column in columns.items()),
+        F.when(F.col("doc.text").isNull(), 0).otherwise(F.size(parts)).alias("n_lines"),
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
     )

@@ -97,6 +97,8 @@ def test_lines(spark, docs, no_docs):
     found = deduplicate_lines(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
     assert [r.text for r in found] == [f"{line}\nshort", f"\n{other}", "Short", None, ""]
     assert [(r.n_lines, r.n_removed) for r in found] == [(3, 1), (3, 1), (3, 2), (0, 0), (1, 0)]
+    clashing = spark.createDataFrame([(1, "one\ntwo\none", 7, 8, 9)], "doc_id int, text string, gone int, doc int, n_lines int")
+    assert [tuple(r) for r in deduplicate_lines(clashing).collect()] == [(1, "one\ntwo", 7, 8, 3, 1)]
     whole = deduplicate_lines(docs)
     assert whole.columns == [*docs.columns, "n_lines", "n_removed"]
     lines = [x for r in whole.collect() for x in (r.text or "").split("\n") if x.strip()]
