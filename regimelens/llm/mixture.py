@@ -76,7 +76,7 @@ def mix_sources(
     prefer = F.coalesce(preference.cast("double"), F.lit(1.0)) if preference is not None else F.lit(1.0)
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), prefer.alias("prefer")).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = targets.withColumn("whole", whole).withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
 
     # The common inclusion odds of a source do not change the order of its documents, so they are left out of the

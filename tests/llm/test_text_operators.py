@@ -155,6 +155,13 @@ def test_mixture(docs, texts, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_source_without_words(spark):
+    rows = [(1, "a", None), (2, "a", ""), (3, "b", "one two three"), (4, "b", "four")]
+    found = {r.doc_id: r for r in mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert [(found[i].source_size, found[i].target, found[i].copies) for i in (1, 2)] == [(0, 0.0, 0)] * 2
+    assert sum(r.taken for r in found.values()) > 0
+
+
 def test_preference_raises_the_chance(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("a b").alias("text"), (F.col("id") % 2 * 4 + 1).alias("p"))
     mixed = mix_sources(docs, weights=(1.0,), share=0.5, preference=F.col("p")).groupBy(F.col("doc_id") % 2).agg(F.sum("copies")).collect()
