@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regimelens.llm.components import connected_components
@@ -11,25 +13,20 @@ SHINGLE = 9
 THRESHOLD = 0.8
 BANDS = 7
 ROWS = 3
-SAMPLED = 4
 #: Ids that are sent to every task at most, about 64 MB; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
 
 
-def shingles(lines: DataFrame, width: int = SHINGLE, sampled: int = 1) -> DataFrame:
-    """Hashes of the runs of ``width`` characters in each line: ``id``, ``last`` (start of the last run) and ``h``, one row for each run.
+def shingles(lines: DataFrame, width: int = SHINGLE, hashed: Callable[[Column], Column] = F.hash) -> DataFrame:
+    """Hashes of the runs of ``width`` characters in each line: the other columns, ``last`` (start of the last run) and ``h``, one row for each run.
 
-    With ``sampled`` above 1, only runs stay whose first two characters hash to
-    one of so many values, and the first run of the line.  Similar lines keep the
-    same ones.  A line shorter than ``width`` is one run.
+    A line shorter than ``width`` is one run.
     """
     # In this encoding a character takes two bytes, so that any run is found without walking through the line.
-    units = lines.select("id", F.encode("line", "UTF-16BE").alias("units"))
-    last = F.greatest(F.length("units") / 2 - width, F.lit(0)).cast("int")
-    runs = units.select("id", "units", last.alias("last")).select("*", F.explode(F.sequence(F.lit(0), "last")).alias("at"))
-    if sampled > 1:
-        runs = runs.where(f"at = 0 or pmod(hash(substring(units, 2 * at + 1, 4)), {sampled}) = 0")
-    return runs.select("id", "last", F.hash(F.expr(f"substring(units, 2 * at + 1, {2 * width})")).alias("h"))
+    units = lines.withColumn("line", F.encode("line", "UTF-16BE"))
+    last = F.greatest(F.length("line") / 2 - width, F.lit(0)).cast("int")
+    runs = units.withColumn("last", last).withColumn("at", F.explode(F.sequence(F.lit(0), "last")))
+    return runs.withColumn("h", hashed(F.expr(f"substring(line, 2 * at + 1, {2 * width})"))).drop("line", "at")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int = SHINGLE) -> DataFrame:
@@ -53,9 +50,11 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     smallest one there of about its length, once for each band.  The work grows
     with the number of lines, also where very many share a passage.
     """
-    # The value nearest to a constant, bit by bit, is as good a minimum as any, and costs one operation.
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit((0x9E3779B9 * (i + 1)) % 2**31))).alias(f"m{i}") for i in range(bands * rows)]
-    signed = shingles(lines, sampled=SAMPLED).groupBy("id", "last").agg(*minima)
+    # The value nearest to a constant, bit by bit, is as good a minimum as any, and costs one operation.  The constants
+    # take both signs, as else negative values would always win.
+    constants = [(0x9E3779B9 * (i + 1) + 2**31) % 2**32 - 2**31 for i in range(bands * rows)]
+    minima = [F.min(F.col("h").bitwiseXOR(F.lit(c).cast("int"))).alias(f"m{i}") for i, c in enumerate(constants)]
+    signed = shingles(lines).groupBy("id", "last").agg(*minima)
     keys = [F.xxhash64(F.lit(band), *(f"m{band * rows + i}" for i in range(rows))) for band in range(bands)]
     # Similar lines seldom differ much in length: a class spans a fifth.
     members = signed.select("id", F.floor(F.log(1.25, F.col("last") + 1)).alias("length"), F.explode(F.array(*keys)).alias("key"))

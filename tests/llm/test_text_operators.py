@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regimelens.llm.components import connected_components
-from regimelens.llm.fuzzy_lines import deduplicate_lines
+from regimelens.llm.fuzzy_lines import deduplicate_lines, similar_lines
 from regimelens.llm.language_id import fit_languages, identify_languages
 from regimelens.llm.mixture import mix_sources
 from regimelens.llm.near_documents import near_documents
@@ -106,6 +107,20 @@ def test_lines(spark, docs, no_docs):
     assert deduplicate_lines(no_docs).count() == 0
 
 
+def joined(spark, pairs):
+    """For each pair of lines, whether both end in one group."""
+    lines = spark.createDataFrame([(x,) for pair in pairs for x in pair], "line string").select(F.xxhash64("line").alias("id"), "line")
+    found = {r.line: r.component for r in similar_lines(lines).withColumnRenamed("node", "id").join(lines, "id").collect()}
+    return [a in found and found[a] == found.get(b) for a, b in pairs]
+
+
+def test_similar_lines_of_each_length(spark):
+    rng = random.Random(6)
+    pairs = [(line, f"#{line[1:]}") for n in (20, 40, 80, 300) for line in ("".join(rng.choices("abcdefghij ", k=n)) for _ in range(150))]
+    found = joined(spark, pairs)
+    assert all(sum(found[i : i + 150]) >= 147 for i in range(0, 600, 150))
+
+
 def test_packing(docs, no_docs, texts):
     sizes = {i: len((t or "").split()) for i, t in texts}
     sized = docs.select("doc_id", F.create_map(*[F.lit(x) for kv in sizes.items() for x in kv])[F.col("doc_id")].alias("n_words"))
