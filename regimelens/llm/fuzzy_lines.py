@@ -15,6 +15,8 @@ BANDS = 7
 ROWS = 3
 #: Ids that are sent to every task at most, about 64 MB; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
+#: Runs whose frequency is sent to every task at most.
+BROADCAST_RUNS = 1_000_000
 
 
 def shingles(lines: DataFrame, width: int = SHINGLE, hashed: Callable[[Column], Column] = F.hash) -> DataFrame:
@@ -41,14 +43,49 @@ def _compared(pairs: DataFrame, texts: DataFrame, width: int = SHINGLE) -> DataF
     return held.select("a", "b", (common / either).alias("similarity"))
 
 
+def _sharing_rare_runs(lines: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines from different parts, among them all whose similarity reaches ``threshold``.
+
+    ``lines`` has ``id``, ``part`` and ``line``.  If the runs of all lines are put
+    in one order, two similar lines share a run near the start of both.  With the
+    rarest runs first, a passage that very many lines share comes too late to
+    make pairs, unless it makes the lines similar.
+    """
+    # Any order gives all pairs, so a sample of the lines is enough to tell which runs are common.
+    sample = lines.where("pmod(id, 8) = 0")
+    least = (sample.agg(F.sum(F.length("line"))).first()[0] or 0) // BROADCAST_RUNS + 1
+    common = shingles(sample, hashed=F.xxhash64).groupBy("h").agg(F.count("*").alias("n")).where(F.col("n") > least)
+    runs = shingles(lines.repartition("id"), hashed=F.xxhash64).join(F.broadcast(common), "h", "left")
+    ordered = runs.groupBy("id", "part").agg(F.sort_array(F.collect_set(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h"))).alias("runs"))
+
+    # ``rest`` runs from here on have to hold all that the two lines share.
+    size, rest, slack = F.col("size"), F.col("rest"), 1e-6
+    starts = ordered.withColumn("size", F.size("runs")).withColumn("runs", F.slice("runs", 1, F.floor(size * (1 - threshold) + slack).cast("int") + 1))
+    starts = starts.select("id", "part", "size", F.posexplode("runs").alias("at", "run"))
+    starts = starts.select("id", "part", "size", (size - F.col("at")).alias("rest"), F.col("run.h").alias("h")).checkpoint()
+
+    # Lines of the part that holds a run most often meet only those of other parts, so that a large part is not joined with itself.
+    parts = starts.groupBy("h", "part").agg(F.count("*").alias("n")).groupBy("h").agg(F.max_by("part", "n").alias("main"), F.count("*").alias("parts"))
+    placed = starts.join(parts.where("parts > 1"), "h").withColumn("free", F.col("part") != F.col("main"))
+    share = threshold / (1 + threshold)
+    shorter = placed.where(rest >= 2 * share * size - slack).select("h", "free", *(F.col(c).alias(f"{c}_a") for c in ("id", "part", "size", "rest")))
+    longer = placed.withColumn("free", F.explode(F.when(F.col("free"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    longer = longer.select("h", "free", *(F.col(c).alias(f"{c}_b") for c in ("id", "part", "size", "rest")))
+    met = shorter.join(longer, ["h", "free"]).where("part_a <> part_b and (size_a < size_b or size_a = size_b and id_a < id_b)")
+    met = met.where(F.least("rest_a", "rest_b") >= share * (F.col("size_a") + F.col("size_b")) - slack)
+    return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Groups of different lines that are similar, as ``node`` and ``component``.
 
     ``lines`` has ``id``, a 64-bit hash of the line, and ``line``; repeats are
     expected.  Lines meet if all ``rows`` values of one of ``bands`` are equal.
     Each line is then compared with the smallest line of its bucket, and with the
-    smallest one there of about its length, once for each band.  The work grows
-    with the number of lines, also where very many share a passage.
+    smallest one there of about its length, once for each band.  Where this
+    leaves the others of a bucket in several groups, the similar pairs among them
+    are found over their rarest runs.  So every similar pair that meets ends in
+    one group, also where very many lines share a passage.
     """
     # The value nearest to a constant, bit by bit, is as good a minimum as any, and costs one operation.  The constants
     # take both signs, as else negative values would always win.
@@ -58,7 +95,7 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     keys = [F.xxhash64(F.lit(band), *(f"m{band * rows + i}" for i in range(rows))) for band in range(bands)]
     # Similar lines seldom differ much in length: a class spans a fifth.
     members = signed.select("id", F.floor(F.log(1.25, F.col("last") + 1)).alias("length"), F.explode(F.array(*keys)).alias("key"))
-    heads = members.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
+    heads = members.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("held")).where("held > 1")
     met = members.join(heads, "key").checkpoint()
 
     wanted = met.select("id").distinct().checkpoint()
@@ -66,11 +103,18 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
         wanted = F.broadcast(wanted)
     texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")).checkpoint()
     alike = met.groupBy("key", "length").agg(F.min("id").alias("head"))
-    ties = met.select("id", "head").union(met.drop("head").join(alike, ["key", "length"]).select("id", "head")).where("id <> head")
+    ties = met.select("id", "head").union(met.select("id", "key", "length").join(alike, ["key", "length"]).select("id", "head")).where("id <> head")
     ties = ties.distinct().select(F.col("id").alias("a"), F.col("head").alias("b"))
     # A filter right on the comparison would be planned below it and work out the sets once for each mention.
     compared = _compared(ties, texts).checkpoint()
-    return connected_components(compared.where(F.col("similarity") >= threshold).select("a", "b"))
+    near = compared.where(F.col("similarity") >= threshold).select("a", "b")
+
+    groups = connected_components(near).withColumnRenamed("node", "id")
+    others = met.where("held > 2 and id <> head").select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
+    mixed = others.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    split = others.join(mixed, "key").select("id", "part").distinct().checkpoint()
+    rest = _compared(_sharing_rare_runs(texts.join(split, "id"), threshold), texts).checkpoint()
+    return connected_components(near.union(rest.where(F.col("similarity") >= threshold).select("a", "b")))
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:

@@ -114,6 +114,13 @@ def joined(spark, pairs):
     return [a in found and found[a] == found.get(b) for a, b in pairs]
 
 
+def test_similar_lines_that_share_a_passage_with_many_others(spark):
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage, tails = letters(150), [letters(60) for _ in range(150)]
+    assert all(joined(spark, [(passage + t, f"{passage}{t[:30]}#{t[31:]}") for t in tails]))
+
+
 def test_similar_lines_of_each_length(spark):
     rng = random.Random(6)
     pairs = [(line, f"#{line[1:]}") for n in (20, 40, 80, 300) for line in ("".join(rng.choices("abcdefghij ", k=n)) for _ in range(150))]
