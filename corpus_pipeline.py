@@ -41,9 +41,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    """Documents as often as the mix of sources takes them; those without a doc_id take part, and equal rows share their copies."""
+    # The hash skips nulls, so it also takes which columns are null.
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+    copies = mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "source", "text")).groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("copies"))
+    taken = keyed.dropDuplicates(["row_key"]).join(copies.where("copies > 0"), "row_key")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix
 from regimelens.llm.components import connected_components
 from regimelens.llm.fuzzy_lines import deduplicate_lines, similar_lines
 from regimelens.llm.language_id import fit_languages, identify_languages
@@ -184,6 +185,13 @@ def test_source_without_words(spark):
     assert sum(r.taken for r in found.values()) > 0
 
 
+def test_mixed_rows_without_id_and_repeated_rows(spark):
+    rows = Counter({(5, "s", "one two"): 6, (None, "s", "three four"): 2, (None, "s", "five"): 1, (7, "s", None): 1, (8, "s", "six"): 1})
+    docs = spark.createDataFrame(list(rows.elements()), "doc_id long, source string, text string")
+    found = Counter(map(tuple, mix(spark, docs, "").collect()))
+    assert found.keys() == rows.keys() and all(n <= found[row] <= 2 * n for row, n in rows.items())
+
+
 def test_preference_raises_the_chance(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("a b").alias("text"), (F.col("id") % 2 * 4 + 1).alias("p"))
     mixed = mix_sources(docs, weights=(1.0,), share=0.5, preference=F.col("p")).groupBy(F.col("doc_id") % 2).agg(F.sum("copies")).collect()
