@@ -11,6 +11,8 @@ from regimelens.llm.mixture import mix_sources, word_count
 from regimelens.llm.near_documents import near_documents
 from regimelens.llm.near_vectors import near_vectors
 from regimelens.llm.packing import pack_documents
+from regimelens.llm.periodic_runs import find_periodic_runs
+from regimelens.llm.piece_encoding import decode_pieces, encode_pieces
 from regimelens.llm.repeated_passages import remove_repeated_passages
 from regimelens.llm.token_attribution import section_tokens
 from regimelens.llm.toxicity import fit_toxicity, score_toxicity
@@ -80,3 +82,32 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Copies of each document in a mix of 150% of the corpus with sources weighted 3, 1, 2 in turn."""
     mixed = mix_sources(load_table(spark, root, "documents", ["doc_id", "source", "text"]))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every text into pieces and decode it again: number of ids, and digests of the ids and of the decoded text."""
+    encoded = encode_pieces(load_table(spark, root, "documents", ["doc_id", "text"]))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_pieces(encoded).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: their number, the longest one, and digests of all runs and of the text without repeats."""
+    found = find_periodic_runs(docs)
+    line = lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+    best = F.array_max(F.transform("runs", lambda run: F.struct(run.length, (-run.start).alias("back"), (-run.period).alias("short"))))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.back")).alias("start"),
+        F.col("best.length"),
+        (-F.col("best.short")).alias("period"),
+        F.expr("1000 * best.length div -best.short").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
