@@ -14,9 +14,11 @@ from regimelens.llm.packing import pack_documents
 from regimelens.llm.periodic_runs import find_periodic_runs
 from regimelens.llm.piece_encoding import decode_pieces, encode_pieces
 from regimelens.llm.repeated_passages import remove_repeated_passages
+from regimelens.llm.token_alignment import align_tokens, link_counts, score_links
 from regimelens.llm.token_attribution import section_tokens
 from regimelens.llm.toxicity import fit_toxicity, score_toxicity
 from regimelens.llm.vector_search import nearest_vectors
+from regimelens.session import new_work_dir
 from regimelens.sources.tables import load_table
 
 
@@ -111,3 +113,27 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of two tokenizers in every document, and weigh their links by how often the corpus holds them.
+
+    The groups are written to the work folder, as both the counts and the result need them.
+    """
+    path = f"{new_work_dir(spark, 'alignment')}/groups"
+    align_tokens(load_table(spark, root, "documents", ["doc_id", "text"])).write.parquet(path)
+    aligned = spark.read.parquet(path)
+    total = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
+    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
+    spelled = F.array_join(F.transform("groups", lambda group: F.concat(ids(group.a), F.lit("|"), ids(group.b))), ";")
+    n_groups = F.size("groups").cast("long")
+    return score_links(aligned, link_counts(aligned)).select(
+        "doc_id",
+        total("a").alias("n_a"),
+        total("b").alias("n_b"),
+        n_groups.alias("n_groups"),
+        n_groups.alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.when(n_groups > 0, F.sha2(spelled, 256)).otherwise("").alias("groups_sha256"),
+    )
