@@ -247,13 +247,15 @@ def send_model(docs: DataFrame, model: str | None) -> str:
     return os.path.basename(path)
 
 
-def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str | None = None, decoded: bool = False) -> DataFrame:
     """Ids of the pieces of each text: ``doc_id`` and ``ids``, without begin or end ids, one row for each row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  ``model``
     is the path of a SentencePiece BPE model; by default the one in the folder
     that the environment variable TOKENIZER_DIR names.  The ids equal those of
-    the model's own library.  Null and empty texts have no ids.
+    the model's own library.  Null and empty texts have no ids.  With
+    ``decoded``, a column of that name holds the text that the ids stand for, as
+    from :func:`decode_pieces`, without sending them to another worker.
     """
     name = send_model(docs, model)
 
@@ -263,9 +265,12 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
             for first, texts in text_slices(batch.column(1)):
                 ids, firsts = pieces.encode(texts)
                 lists = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), lists], ["doc_id", "ids"])
+                columns = [batch.column(0).slice(first, len(texts)), lists]
+                if decoded:
+                    columns.append(pieces.decode(ids, firsts).cast(pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from regimelens.llm.near_documents import near_documents
 from regimelens.llm.near_vectors import near_vectors
 from regimelens.llm.packing import pack_documents
 from regimelens.llm.periodic_runs import find_periodic_runs
-from regimelens.llm.piece_encoding import decode_pieces, encode_pieces
+from regimelens.llm.piece_encoding import encode_pieces
 from regimelens.llm.repeated_passages import remove_repeated_passages
 from regimelens.llm.token_alignment import align_tokens, link_counts, score_links
 from regimelens.llm.token_attribution import section_tokens
@@ -88,13 +88,13 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every text into pieces and decode it again: number of ids, and digests of the ids and of the decoded text."""
-    encoded = encode_pieces(load_table(spark, root, "documents", ["doc_id", "text"]))
+    encoded = encode_pieces(load_table(spark, root, "documents", ["doc_id", "text"]), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decode_pieces(encoded).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -118,22 +118,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Align the tokens of two tokenizers in every document, and weigh their links by how often the corpus holds them.
 
-    The groups are written to the work folder, as both the counts and the result need them.
+    The ends of the groups are written to the work folder, as both the counts and the result need them.
     """
-    path = f"{new_work_dir(spark, 'alignment')}/groups"
-    align_tokens(load_table(spark, root, "documents", ["doc_id", "text"])).write.parquet(path)
-    aligned = spark.read.parquet(path)
-    total = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    spelled = F.array_join(F.transform("groups", lambda group: F.concat(ids(group.a), F.lit("|"), ids(group.b))), ";")
-    n_groups = F.size("groups").cast("long")
-    return score_links(aligned, link_counts(aligned)).select(
-        "doc_id",
-        total("a").alias("n_a"),
-        total("b").alias("n_b"),
-        n_groups.alias("n_groups"),
-        n_groups.alias("n_links"),
-        "n_best",
-        "count_sum",
-        F.when(n_groups > 0, F.sha2(spelled, 256)).otherwise("").alias("groups_sha256"),
+    aligned = align_tokens(load_table(spark, root, "documents", ["doc_id", "text"]))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    path = f"{new_work_dir(spark, 'alignment')}/links"
+    aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").write.parquet(path)
+    links = spark.read.parquet(path)
+    n_groups = F.size("ends_a").cast("long")
+    return score_links(links, link_counts(links)).select(
+        "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"), "n_best", "count_sum", "groups_sha256"
     )

@@ -24,7 +24,9 @@ from regimelens.llm.piece_encoding import load_pieces, ragged, send_model
 from regimelens.llm.words import text_bytes, text_slices
 
 BYTE_MODEL = "byte_bpe_50k.json"
-GROUPS = "array<struct<a: array<int>, b: array<int>>>"
+#: Text handled at once; a token takes about 200 bytes for a moment.
+SLICE_BYTES = 1 << 19
+ALIGNED = "doc_id long, n_a long, n_b long, groups string, ends_a array<int>, ends_b array<int>"
 
 
 @cache
@@ -48,20 +50,20 @@ def overlap_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
 
     Returns the group of each token of the first and of the second way.
     """
-    starts_a, starts_b = (np.concatenate(([0], ends[:-1])) for ends in (ends_a, ends_b))
     n = len(ends_a)
-    # The last token of the other way that starts before this one ends.  Of two that end together, the second way's one is last.
-    far_a = n + np.searchsorted(starts_b, ends_a) - 1
-    far_b = np.searchsorted(starts_a, ends_b) - 1
+    # The token of the other way that holds the last byte.  Of two that end together, the second way's one is last.
+    holds_a, holds_b = (np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) for ends in (ends_a, ends_b))
+    far_a, far_b = n + holds_b[ends_a - 1], holds_a[ends_b - 1]
     far_b = np.where(ends_a[far_b] > ends_b, far_b, n + np.arange(len(ends_b)))
     to = np.concatenate((far_a, far_b))
+    last = to == np.arange(len(to))
     while True:
         further = to[to]
         if np.array_equal(further, to):
             break
         to = further
-    last = np.unique(to)
-    return np.searchsorted(last, to[:n]), np.searchsorted(last, to[n:])
+    group = (np.cumsum(last) - 1)[to]
+    return group[:n], group[n:]
 
 
 def _same_bytes(raw: np.ndarray, offsets: np.ndarray, other: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -73,16 +75,20 @@ def _same_bytes(raw: np.ndarray, offsets: np.ndarray, other: np.ndarray, others:
 
 
 def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: str | None = None) -> DataFrame:
-    """Groups of tokens of two tokenizers that cover the same bytes: ``doc_id`` and ``groups``, one row for each row of ``docs``.
+    """Groups of tokens of two tokenizers that cover the same bytes, one row for each row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A space is
-    put before each text.  ``a`` of a group holds ids of the byte-level
-    tokenizer in the file ``byte_model``, ``b`` those of the SentencePiece BPE
-    model ``piece_model``; by default these are files in the folder that the
+    put before each text.  Tokens ``a`` are those of the byte-level tokenizer in
+    the file ``byte_model``, tokens ``b`` those of the SentencePiece BPE model
+    ``piece_model``; by default these are files in the folder that the
     environment variable TOKENIZER_DIR names.  Strings of special tokens are
     plain text.  A group ends at each byte offset where tokens of both end.
 
-    A text has no groups if it is null or empty, or if the tokens of one
+    Returns ``doc_id``, the numbers of tokens ``n_a`` and ``n_b``, ``groups`` with
+    the ids of all groups, as in ``a1,a2|b1;a3|b2,b3``, and the ids of the last
+    tokens of each group, ``ends_a`` and ``ends_b``.
+
+    A text has no tokens if it is null or empty, or if the tokens of one
     tokenizer do not spell it, as with U+2581, which pieces read as a space.
     """
     path = byte_model or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_MODEL)
@@ -93,7 +99,7 @@ def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: st
         tokenizer, shown, shown_starts, shown_sizes = _byte_tokenizer(name_a)
         pieces = load_pieces(name_b)
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), SLICE_BYTES):
                 empty = pc.binary_length(texts).to_numpy() == 0
                 spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
                 raw, offsets = text_bytes(spaced)
@@ -118,16 +124,19 @@ def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: st
                 (a, ends_a), (b, ends_b) = cut
                 group_a, group_b = overlap_groups(ends_a, ends_b)
                 n_groups = int(group_a[-1]) + 1 if len(group_a) else 0
-                sides = [
-                    pa.ListArray.from_arrays(pa.array(np.searchsorted(group, np.arange(n_groups + 1)), pa.int32()), pa.array(ids))
-                    for group, ids in ((group_a, a), (group_b, b))
-                ]
+                ends, sides = [], []
+                for group, ids in ((group_a, a), (group_b, b)):
+                    firsts = np.searchsorted(group, np.arange(n_groups + 1))
+                    ends.append(pa.array(ids[firsts[1:] - 1]))
+                    names = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids).cast(pa.string()))
+                    sides.append(pc.binary_join(names, ","))
                 # The first token of each text starts a group.
                 before = np.append(group_a, n_groups)[np.concatenate(([0], np.cumsum(np.diff(firsts_a) * kept)))]
-                groups = pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.StructArray.from_arrays(sides, ["a", "b"]))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), groups], ["doc_id", "groups"])
+                spelled, *ends = (pa.ListArray.from_arrays(pa.array(before, pa.int32()), x) for x in (pc.binary_join_element_wise(*sides, "|"), *ends))
+                columns = [pa.array(np.diff(firsts_a) * kept), pa.array(np.diff(firsts_b) * kept), pc.binary_join(spelled, ";"), *ends]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *columns], names=["doc_id", "n_a", "n_b", "groups", "ends_a", "ends_b"])
 
-    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id long, groups {GROUPS}")
+    return docs.select("doc_id", "text").mapInArrow(align, ALIGNED)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -136,8 +145,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     Of two tokens that end together, one is the end of the other.  So there are no
     more rows than bytes in both vocabularies, whatever the number of documents.
     """
-    ends = aligned.select(F.explode("groups").alias("group")).select(F.element_at("group.a", -1).alias("a"), F.element_at("group.b", -1).alias("b"))
-    return ends.groupBy("a", "b").agg(F.count("*").alias("links"))
+    return aligned.select(F.inline(F.arrays_zip("ends_a", "ends_b")).alias("a", "b")).groupBy("a", "b").agg(F.count("*").alias("links"))
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -161,18 +169,11 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = sent.value
         for batch in batches:
-            lists = batch.column(others.index("groups"))
-            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-            groups = lists.flatten()
-            a, b = map(_last, groups.flatten())
+            a, b = (batch.column(others.index(name)) for name in ("ends_a", "ends_b"))
+            firsts = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(a), 0).to_numpy(zero_copy_only=False), dtype=np.int64)))
+            a, b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
             at = np.searchsorted(pairs, b << 32 | a)
-            firsts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
             sums = [np.diff(np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[firsts]) for x in (best, links)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums)], [*others, "n_best", "count_sum"])
 
     return aligned.select(others).mapInArrow(score, schema)
-
-
-def _last(lists: pa.ListArray) -> np.ndarray:
-    """The last item of each list."""
-    return lists.values.to_numpy()[lists.offsets.to_numpy()[1:] - 1].astype(np.int64)

@@ -67,13 +67,17 @@ def expected_groups(found):
     return groups
 
 
+def spell(groups):
+    return ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+
+
 def test_alignment_of_documents(spark, docs, texts, no_docs, tokenizers):
     odd = ["<|endoftext|></s>", "▁a b", "a▁", "漢字 😀😀 é\0", " " * 300, "\n\n  x\t", "don't 12345", "日本語テキスト ﬁ"]
     rows = texts + [(9000 + i, t) for i, t in enumerate(odd)] + [(None, "no id"), (9000, "<|endoftext|></s>")]
     aligned = align_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).cache()
     expected = [(i, expected_groups(spans(tokenizers, t))) for i, t in rows]
-    found = [(r.doc_id, [(g.a, g.b) for g in r.groups]) for r in aligned.collect()]
-    assert sorted(found, key=str) == sorted(expected, key=str)
+    found = [(r.doc_id, r.groups, r.ends_a, r.ends_b) for r in aligned.collect()]
+    assert sorted(found, key=str) == sorted(((i, spell(g), [a[-1] for a, _ in g], [b[-1] for _, b in g]) for i, g in expected), key=str)
 
     counts = Counter((a[-1], b[-1]) for _, groups in expected for a, b in groups)
     most = Counter()
@@ -92,6 +96,5 @@ def test_digests_of_groups(spark, data_dir, tokenizers):
     for r in aligned_tokens(spark, root).collect():
         found = spans(tokenizers, docs[r.doc_id])
         groups = expected_groups(found)
-        line = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
-        digest = hashlib.sha256(line.encode()).hexdigest() if groups else ""
+        digest = hashlib.sha256(spell(groups).encode()).hexdigest() if groups else ""
         assert (r.n_a, r.n_b, r.n_groups, r.n_links, r.groups_sha256) == (*map(len, found), len(groups), len(groups), digest)
