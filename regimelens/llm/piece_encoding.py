@@ -177,9 +177,15 @@ class Pieces:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces of a large-string array in order, and the index of each text's first one (one more entry than texts)."""
         filled = pc.binary_length(texts).to_numpy() > 0
-        spaced = pc.replace_substring(texts.filter(pa.array(filled)), SPACE, " ")
-        spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), spaced, pa.scalar(" ", pa.large_string()))
-        raw, offsets = text_bytes(spaced)
+        spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts.filter(pa.array(filled)), pa.scalar("", pa.large_string()))
+        ids, firsts = self.encode_spaced(spaced)
+        counts = np.zeros(len(texts), np.int64)
+        counts[filled] = np.diff(firsts)
+        return ids, np.concatenate(([0], np.cumsum(counts)))
+
+    def encode_spaced(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`encode`, for texts that already start with the space that is put before a text."""
+        raw, offsets = text_bytes(pc.replace_substring(texts, SPACE, " "))
         if not len(raw):
             return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         space = raw == 32
@@ -211,9 +217,7 @@ class Pieces:
 
         codes = words.indices.to_numpy()
         before = np.concatenate(([0], np.cumsum(held[codes])))
-        counts = np.zeros(len(texts), np.int64)
-        counts[filled] = np.diff(before[np.searchsorted(starts, offsets)])
-        return ids[ragged((np.cumsum(held) - held)[codes], held[codes])], np.concatenate(([0], np.cumsum(counts)))
+        return ids[ragged((np.cumsum(held) - held)[codes], held[codes])], before[np.searchsorted(starts, offsets)]
 
     def decode(self, ids: np.ndarray, firsts: np.ndarray) -> pa.Array:
         """Texts of lists of ids, given as by :meth:`encode`.  The space put before a text goes; bytes that are no text become U+FFFD."""

@@ -3,7 +3,8 @@
 Tokens are spans of bytes.  Every token points to the token of the other
 tokenizer that overlaps it and reaches farthest to the right.  Following the
 pointers, with steps that double, ends at the last token of each group of spans
-that overlap, which names the group.
+that overlap, which names the group.  Both tokenizers start a new token at a
+space after a word, so texts are cut there and equal words are aligned once.
 """
 
 from __future__ import annotations
@@ -20,29 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regimelens.llm.piece_encoding import load_pieces, ragged, send_model
+from regimelens.llm.piece_encoding import SPACE, load_pieces, ragged, send_model
 from regimelens.llm.words import text_bytes, text_slices
 
 BYTE_MODEL = "byte_bpe_50k.json"
-#: Text handled at once; a token takes about 200 bytes for a moment.
-SLICE_BYTES = 1 << 19
+#: Text handled at once; a token of a word not seen before takes about 200 bytes for a moment.
+SLICE_BYTES = 1 << 20
+#: Documents whose links are looked up at once.
+ROWS = 256
+# Bytes that end a character that some tokenizer takes for white space.
+_BLANK = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
 ALIGNED = "doc_id long, n_a long, n_b long, groups string, ends_a array<int>, ends_b array<int>"
 
 
 @cache
-def _byte_tokenizer(name: str) -> tuple[Tokenizer, np.ndarray, np.ndarray, np.ndarray]:
-    """A byte-level tokenizer that was sent to the executors; the bytes of its tokens, one after another, with their starts and sizes."""
+def _byte_tokenizer(name: str) -> tuple[Tokenizer, np.ndarray]:
+    """A byte-level tokenizer that was sent to the executors, and the number of bytes of each token."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.encode_special_tokens = True
-    # Printable bytes stand for themselves, the others for the characters from U+0100 on.
-    plain = [b for b in range(256) if chr(b).isprintable() and b != 32]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    tokens = [b""] * tokenizer.get_vocab_size()
+    # In such a vocabulary each character stands for one byte, so that the tokens spell any text.
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
     for token, i in tokenizer.get_vocab().items():
-        tokens[i] = bytes(byte[c] for c in token)
-    sizes = np.array([len(t) for t in tokens], np.int64)
-    return tokenizer, np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
+        sizes[i] = len(token)
+    return tokenizer, sizes
 
 
 def overlap_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,12 +68,39 @@ def overlap_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
     return group[:n], group[n:]
 
 
-def _same_bytes(raw: np.ndarray, offsets: np.ndarray, other: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether each stretch of ``raw`` equals the one of ``other``."""
-    if np.array_equal(offsets, others) and np.array_equal(raw, other):
-        return np.ones(len(offsets) - 1, bool)
-    pairs = zip(offsets, offsets[1:], others, others[1:])
-    return np.array([np.array_equal(raw[a:b], other[c:d]) for a, b, c, d in pairs], bool)
+def _byte_tokens(words: pa.Array, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte-level tokens of words that start with a space: ids, numbers of bytes, and the index of each word's first token."""
+    encoder, sizes = _byte_tokenizer(name)
+    raw, offsets = text_bytes(words)
+    # Words stand side by side as in a text; only one that ends in white space would run into the next one.
+    cuts = np.unique(np.concatenate(([0], offsets[1:][_BLANK[raw[offsets[1:] - 1]]], offsets[-1:])))
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
+    found = encoder.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)
+    ids = np.concatenate([np.empty(0, np.int32), *(np.array(e.ids, np.int32) for e in found)])
+    return ids, sizes[ids], np.searchsorted(np.cumsum(sizes[ids]), offsets, "right")
+
+
+def _align(words: pa.Array, tokenizer: str, model: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Align the tokens of different words that start with a space.
+
+    Returns for each word its numbers of tokens and of groups (three columns), the
+    ids of the last tokens of all groups (two columns), and each word's groups as
+    text.
+    """
+    pieces = load_pieces(model)
+    ids_b, firsts_b = pieces.encode_spaced(words)
+    ids_a, sizes_a, firsts_a = _byte_tokens(words, tokenizer)
+    groups = overlap_groups(np.cumsum(sizes_a), np.cumsum(pieces.shown_sizes[ids_b]))
+    n_groups = int(groups[0][-1]) + 1 if len(ids_a) else 0
+    last, sides = [], []
+    for group, ids in zip(groups, (ids_a, ids_b)):
+        firsts = np.searchsorted(group, np.arange(n_groups + 1))
+        last.append(ids[firsts[1:] - 1])
+        sides.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids).cast(pa.string())), ","))
+    # The first token of each word starts a group.
+    before = np.append(groups[0], n_groups)[firsts_a]
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(before, pa.int32()), pc.binary_join_element_wise(*sides, "|")), ";")
+    return np.column_stack([np.diff(x) for x in (firsts_a, firsts_b, before)]), np.column_stack(last), texts
 
 
 def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: str | None = None) -> DataFrame:
@@ -96,45 +125,36 @@ def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: st
     name_a, name_b = os.path.basename(path), send_model(docs, piece_model)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shown, shown_starts, shown_sizes = _byte_tokenizer(name_a)
-        pieces = load_pieces(name_b)
         for batch in batches:
             for first, texts in text_slices(batch.column(1), SLICE_BYTES):
-                empty = pc.binary_length(texts).to_numpy() == 0
-                spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
+                # Pieces read U+2581 as a space, and so do not spell a text that holds it.
+                spelled = pc.and_not(pc.not_equal(texts, ""), pc.match_substring(texts, SPACE))
+                spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts.filter(spelled), pa.scalar("", pa.large_string()))
                 raw, offsets = text_bytes(spaced)
-                lists = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(spaced.to_pylist(), add_special_tokens=False)]
-                a, firsts_a = np.concatenate(lists), np.cumsum([0, *map(len, lists)])
-                b, firsts_b = pieces.encode(texts)
-
-                kept = ~empty
-                spelled = []
-                for ids, firsts, data, starts, sizes in (
-                    (a, firsts_a, shown, shown_starts, shown_sizes),
-                    (b, firsts_b, pieces.shown, pieces.shown_starts, pieces.shown_sizes),
-                ):
-                    held = sizes[ids]
-                    ends = np.concatenate(([0], np.cumsum(held)))
-                    kept &= _same_bytes(raw, offsets, data[ragged(starts[ids], held)], ends[firsts])
-                    spelled.append((ids, held, np.diff(firsts)))
-                cut = []
-                for ids, held, counts in spelled:
-                    stays = np.repeat(kept, counts)
-                    cut.append((ids[stays], np.cumsum(held[stays])))
-                (a, ends_a), (b, ends_b) = cut
-                group_a, group_b = overlap_groups(ends_a, ends_b)
-                n_groups = int(group_a[-1]) + 1 if len(group_a) else 0
-                ends, sides = [], []
-                for group, ids in ((group_a, a), (group_b, b)):
-                    firsts = np.searchsorted(group, np.arange(n_groups + 1))
-                    ends.append(pa.array(ids[firsts[1:] - 1]))
-                    names = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids).cast(pa.string()))
-                    sides.append(pc.binary_join(names, ","))
-                # The first token of each text starts a group.
-                before = np.append(group_a, n_groups)[np.concatenate(([0], np.cumsum(np.diff(firsts_a) * kept)))]
-                spelled, *ends = (pa.ListArray.from_arrays(pa.array(before, pa.int32()), x) for x in (pc.binary_join_element_wise(*sides, "|"), *ends))
-                columns = [pa.array(np.diff(firsts_a) * kept), pa.array(np.diff(firsts_b) * kept), pc.binary_join(spelled, ";"), *ends]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *columns], names=["doc_id", "n_a", "n_b", "groups", "ends_a", "ends_b"])
+                begins = raw == 32
+                begins[1:] &= ~_BLANK[raw[:-1]]
+                begins[offsets[:-1]] = True
+                starts = np.flatnonzero(begins)
+                words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(raw))), pa.py_buffer(raw)).dictionary_encode()
+                counts, last, groups = _align(words.dictionary, name_a, name_b)
+
+                n_words = np.zeros(len(texts), np.int64)
+                n_words[spelled.to_numpy(zero_copy_only=False)] = np.diff(np.searchsorted(starts, offsets))
+                firsts, codes = np.concatenate(([0], np.cumsum(n_words))), words.indices.to_numpy()
+                sums = np.vstack(([0, 0, 0], np.cumsum(counts[codes], axis=0)))[firsts]
+                n_groups = counts[:, 2]
+                ends = last[ragged((np.cumsum(n_groups) - n_groups)[codes], n_groups[codes])]
+                names = pc.binary_join(pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), groups.take(pa.array(codes))), ";")
+                border = pa.array(sums[:, 2], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(first, len(texts)),
+                        *(pa.array(np.diff(sums[:, i])) for i in (0, 1)),
+                        names,
+                        *(pa.ListArray.from_arrays(border, pa.array(np.ascontiguousarray(ends[:, i]))) for i in (0, 1)),
+                    ],
+                    ["doc_id", "n_a", "n_b", "groups", "ends_a", "ends_b"],
+                )
 
     return docs.select("doc_id", "text").mapInArrow(align, ALIGNED)
 
@@ -168,12 +188,14 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = sent.value
-        for batch in batches:
-            a, b = (batch.column(others.index(name)) for name in ("ends_a", "ends_b"))
-            firsts = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(a), 0).to_numpy(zero_copy_only=False), dtype=np.int64)))
-            a, b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
-            at = np.searchsorted(pairs, b << 32 | a)
-            sums = [np.diff(np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[firsts]) for x in (best, links)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums)], [*others, "n_best", "count_sum"])
+        for whole in batches:
+            for batch in (whole.slice(i, ROWS) for i in range(0, len(whole), ROWS)):
+                a, b = (batch.column(others.index(name)) for name in ("ends_a", "ends_b"))
+                sizes = pc.fill_null(pc.list_value_length(a), 0).to_numpy(zero_copy_only=False)
+                firsts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+                a, b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
+                at = np.searchsorted(pairs, b << 32 | a)
+                sums = [np.diff(np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[firsts]) for x in (best, links)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums)], [*others, "n_best", "count_sum"])
 
     return aligned.select(others).mapInArrow(score, schema)
