@@ -125,7 +125,7 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'alignment')}/links"
     aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").write.parquet(path)
     links = spark.read.parquet(path)
-    n_groups = F.size("ends_a").cast("long")
+    # Each group ends in one link.
     return score_links(links, link_counts(links)).select(
-        "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"), "n_best", "count_sum", "groups_sha256"
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
     )

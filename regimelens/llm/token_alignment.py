@@ -26,7 +26,7 @@ from regimelens.llm.words import text_bytes, text_slices
 
 BYTE_MODEL = "byte_bpe_50k.json"
 #: Text handled at once; a token of a word not seen before takes about 200 bytes for a moment.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Documents whose links are looked up at once.
 ROWS = 256
 # Bytes that end a character that some tokenizer takes for white space.
@@ -171,9 +171,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Weigh the links of each row of ``aligned`` by their ``counts`` in a corpus, as from :func:`link_counts`.
 
-    Returns all columns of ``aligned``, then ``n_best``, the links that no other
-    one with the same ``b`` is more frequent than, and ``count_sum``, the sum of
-    the counts of all links.  They replace columns of those names.
+    Returns the columns of ``aligned`` without ``ends_a`` and ``ends_b``, then
+    ``n_links``, their number, ``n_best``, the links that no other one with the same
+    ``b`` is more frequent than, and ``count_sum``, the sum of the counts of all
+    links.  They replace columns of those names.
     """
     table = counts.toArrow().combine_chunks()
     a, b, links = (table.column(c).to_numpy().astype(np.int64) for c in ("a", "b", "links"))
@@ -183,19 +184,22 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     begins = np.flatnonzero(np.diff(b, prepend=-1))
     best = links == np.repeat(np.maximum.reduceat(links, begins), np.diff(begins, append=len(b))) if len(b) else links == 0
     sent = aligned.sparkSession.sparkContext.broadcast((pairs, links, best))
-    others = [c for c in aligned.columns if c not in ("n_best", "count_sum")]
-    schema = aligned.select(others).schema.add("n_best", "long").add("count_sum", "long")
+    ends, sums = ["ends_a", "ends_b"], ["n_links", "n_best", "count_sum"]
+    others = [c for c in aligned.columns if c not in ends + sums]
+    schema = aligned.select(others).schema
+    for name in sums:
+        schema = schema.add(name, "long")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = sent.value
         for whole in batches:
             for batch in (whole.slice(i, ROWS) for i in range(0, len(whole), ROWS)):
-                a, b = (batch.column(others.index(name)) for name in ("ends_a", "ends_b"))
+                *kept, a, b = batch.columns
                 sizes = pc.fill_null(pc.list_value_length(a), 0).to_numpy(zero_copy_only=False)
                 firsts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
                 a, b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
                 at = np.searchsorted(pairs, b << 32 | a)
-                sums = [np.diff(np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[firsts]) for x in (best, links)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums)], [*others, "n_best", "count_sum"])
+                found = [np.diff(firsts), *(np.diff(np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[firsts]) for x in (best, links))]
+                yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, found)], others + sums)
 
-    return aligned.select(others).mapInArrow(score, schema)
+    return aligned.select(*others, *ends).mapInArrow(score, schema)
