@@ -35,10 +35,44 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each wanted value in the sorted ``keys``, and whether it is there."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+class PairTable:
+    """Values of pairs of numbers, looked up for whole arrays at once in an open hash table."""
+
+    def __init__(self, pairs: dict[tuple[int, int], int]):
+        keys = np.array([self._key(a, b) for a, b in pairs], np.int64)
+        values = np.array(list(pairs.values()), np.int32)
+        self.mask = (1 << (4 * len(keys)).bit_length()) - 1
+        self.keys, self.values = np.full(self.mask + 1, -1, np.int64), np.full(self.mask + 1, -1, np.int32)
+        place, left = self._place(keys), np.arange(len(keys))
+        while len(left):
+            # The first one at each free place stays, the others move on by one.
+            first = np.unique(place[left], return_index=True)[1]
+            first = left[first][self.keys[place[left[first]]] < 0]
+            self.keys[place[first]], self.values[place[first]] = keys[first], values[first]
+            left = np.setdiff1d(left, first)
+            place[left] = place[left] + 1 & self.mask
+
+    @staticmethod
+    def _key(a, b):
+        return a << 32 | b
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * 0x5851F42D4C957F2D >> 40 ^ keys) & self.mask
+
+    def find(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The value of each pair, or -1."""
+        keys = self._key(a.astype(np.int64), b)
+        place = self._place(keys)
+        held, found = self.keys[place], self.values[place]
+        other = np.flatnonzero((held != keys) & (held >= 0))
+        found[held != keys] = -1
+        while len(other):
+            place[other] = place[other] + 1 & self.mask
+            held = self.keys[place[other]]
+            same = held == keys[other]
+            found[other[same]] = self.values[place[other[same]]]
+            other = other[~same & (held >= 0)]
+        return found
 
 
 class Pieces:
@@ -70,7 +104,8 @@ class Pieces:
         self.blanks = len(longest) if cut else None
 
         scores = np.array([-model.get_score(i) for i in range(n)])
-        self.rank = np.unique(scores, return_inverse=True)[1].astype(np.int32)
+        # The last one is for -1, no piece.
+        self.rank = np.append(np.unique(scores, return_inverse=True)[1], NONE).astype(np.int32)
         self.char = np.arange(_CHARS) + n
         for name, i in pieces.items():
             if len(name) == 1:
@@ -79,16 +114,14 @@ class Pieces:
         def symbol(part: str) -> int | None:
             return self.char[ord(part)] if len(part) == 1 else pieces.get(part)
 
-        merges, inner = {}, set()
+        merges, inner = {}, {}
         for name, i in pieces.items():
-            inner.update(map(self._pair, map(ord, name), map(ord, name[1:])))
+            inner.update(dict.fromkeys(zip(map(ord, name), map(ord, name[1:])), 1))
             for cut in range(1, len(name)):
                 left, right = symbol(name[:cut]), symbol(name[cut:])
                 if left is not None and right is not None:
-                    merges[self._pair(int(left), int(right))] = i
-        self.pairs = np.array(sorted(merges), np.int64)
-        self.merged = np.array([merges[p] for p in self.pairs.tolist()], np.int64)
-        self.inner = np.array(sorted(inner), np.int64)
+                    merges[int(left), int(right)] = i
+        self.merges, self.inner = PairTable(merges), PairTable(inner)
 
         shown = [b"" if model.is_control(i) else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         shown[model.unk_id()] = " ⁇ ".encode()
@@ -98,15 +131,10 @@ class Pieces:
         self.shown_sizes = np.array([len(s) for s in shown], np.int64)
         self.shown_starts = np.cumsum(self.shown_sizes) - self.shown_sizes
 
-    @staticmethod
-    def _pair(left, right):
-        return left * (2 * _CHARS) + right
-
     def _results(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece that two neighbours make, and its rank; the rank is ``NONE`` if they make none."""
-        at, known = _found(self.pairs, self._pair(left, right))
-        made = self.merged[at]
-        return made, np.where(known, self.rank[made], NONE)
+        made = self.merges.find(left, right)
+        return made, self.rank[made]
 
     def merge(self, chars: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of words given as code points; ``firsts`` marks the first character of each word.
@@ -116,7 +144,7 @@ class Pieces:
         places, symbols = np.arange(len(chars)), self.char[chars]
         # Parts are cut wherever no piece holds the two neighbours.
         begins = firsts.copy()
-        begins[1:] |= ~_found(self.inner, self._pair(chars[:-1].astype(np.int64), chars[1:]))[1]
+        begins[1:] |= self.inner.find(chars[:-1], chars[1:]) < 0
         done = []
         made, ranks = self._results(symbols, np.append(symbols[1:], 0))
         ranks[np.append(begins[1:], True)] = NONE
