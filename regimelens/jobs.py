@@ -491,5 +491,5 @@ def point_in_time_backtest(spark: SparkSession, root: str, months: int = MONTHS,
     horizons = materialize(bt.timeline(macro_regimes(spark, root), prices, months, start_year, by)["horizons"])
     screen = sc.classify(sc.known_snapshots(metrics, members, horizons), dated)
     cohorts = materialize(screen.where("code is not null").select(*dated, "symbol", "code"))
-    returns = bt.cohort_returns(bt.forward_returns(prices, horizons, by), cohorts, dated)
+    returns = bt.cohort_returns(bt.forward_returns(prices, horizons, by).join(cohorts, [*dated, "symbol"]), dated)
     return bt.regime_performance(bt.observation_returns(horizons, returns, cohorts, dated), by)
