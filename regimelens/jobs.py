@@ -18,6 +18,7 @@ from regimelens.plans import backtest as bt
 from regimelens.plans import fundamentals as fu
 from regimelens.plans import macro
 from regimelens.plans import prices as px
+from regimelens.plans import rotation
 from regimelens.plans import screening as sc
 from regimelens.plans import universe as un
 from regimelens.sources import payloads as pl
@@ -493,3 +494,13 @@ def point_in_time_backtest(spark: SparkSession, root: str, months: int = MONTHS,
     cohorts = materialize(screen.where("code is not null").select(*dated, "symbol", "code"))
     returns = bt.cohort_returns(bt.forward_returns(prices, horizons, by).join(cohorts, [*dated, "symbol"]), dated)
     return bt.regime_performance(bt.observation_returns(horizons, returns, cohorts, dated), by)
+
+
+def regime_rotation(spark: SparkSession, root: str, start_year: int = START_YEAR) -> DataFrame:
+    """What following the recommendation earns in every index, trade after trade, against holding the whole index."""
+    stocks, metrics = _stocks_metrics(spark, root)
+    by = ["market_index", "symbol"]
+    codes = sc.screen_all_indexes(stocks, metrics).select(*by, "code")
+    members = conform_stocks(stocks).select(*by).distinct().join(codes, by, "left")
+    prices = materialize(_universe_prices(spark, root, members).join(members, "symbol"))
+    return rotation.regime_rotation(macro_regimes(spark, root), prices, start_year, ["market_index"])
