@@ -102,9 +102,9 @@ def mix_sources(
     change = F.when(F.col("drawn"), -F.col("size")).otherwise(F.col("size"))
     left = F.abs(F.col("gap") - change)
     turned = (
-        _with(drawn.select("source", "row", "size", "drawn"), gaps, "source")
+        _with(drawn.select("source", "doc_id", "row", "size", "drawn"), gaps, "source")
         .where(left < F.abs("gap"))
-        .groupBy("source").agg(F.min_by("row", F.struct(left, "row")).alias("row"))
+        .groupBy("source").agg(F.min_by("row", F.struct(left, "doc_id", "row")).alias("row"))
         .select("row", F.lit(True).alias("turned"))
     )
     copies = F.col("whole") + (F.col("drawn") != F.coalesce("turned", F.lit(False))).cast("long")

@@ -246,3 +246,11 @@ def test_languages(spark, docs, no_docs):
     assert all(0 <= s <= 1 for _, s in found.values())
     assert identify_languages(docs, fit_languages(labelled.where("false"))).where("lang_pred <> 'und'").count() == 0
     assert identify_languages(no_docs, model).count() == 0
+
+
+def test_mixture_does_not_depend_on_partitions(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.choice("abc"), "w " * rng.randint(1, 4)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    copies = [{r.doc_id: r.copies for r in mix_sources(docs.repartition(n)).collect()} for n in (3, 7)]
+    assert copies[0] == copies[1]
