@@ -99,7 +99,8 @@ def macro_table_status(spark: SparkSession, root: str) -> DataFrame:
 
 def regime_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Dates whose regime label changed between consecutive downloads."""
-    return macro.regime_revisions(macro.regimes_per_vintage(_t(spark, root, "macro_series")))
+    raw = _t(spark, root, "macro_series")
+    return macro.regime_revisions(macro.regimes_per_vintage(raw), raw)
 
 
 def macro_regimes_replay_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -284,6 +285,11 @@ def ingest_summary(spark: SparkSession, root: str, index: str = INDEX, day: dt.d
     )
 
 
+def forced_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of a forced daily load: every symbol is fetched again."""
+    return ingest_summary(spark, root, force=True)
+
+
 def fundamentals_refresh(spark: SparkSession, root: str, index: str = INDEX, day: dt.date | str | None = None, force: bool = False) -> DataFrame:
     """Stored fundamentals after a resumable daily load."""
     stocks, metrics = _stocks_metrics(spark, root)

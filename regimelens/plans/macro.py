@@ -144,9 +144,9 @@ def newest_per_date(per_vintage: DataFrame) -> DataFrame:
     return best.select("date", "_r.walcl", "_r.fedfunds", "_r.regime")
 
 
-def regime_revisions(per_vintage: DataFrame) -> DataFrame:
-    """Dates whose regime differs between consecutive downloads present in the table."""
-    vintages = per_vintage.select("vintage_id").distinct()
+def regime_revisions(per_vintage: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Dates whose regime differs between consecutive ``downloads``; one that gives no regimes has no revisions, nor has the next one."""
+    vintages = downloads.select("vintage_id").distinct()
     # The list of downloads is tiny (one row per download); one window orders it.
     prev = vintages.withColumn("prev_vintage", F.lag("vintage_id").over(_order_all("vintage_id")))
     new = per_vintage.join(F.broadcast(prev.where(F.col("prev_vintage").isNotNull())), "vintage_id")

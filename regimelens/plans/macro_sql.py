@@ -144,7 +144,7 @@ vregimes AS (
 
 # Dates whose regime changed between consecutive downloads present in the table.
 REGIME_REVISIONS_SQL = f"""WITH {_PER_VINTAGE_CTES},
-vs AS (SELECT DISTINCT vintage_id FROM vregimes),
+vs AS (SELECT DISTINCT vintage_id FROM macro_series),
 pairs AS (SELECT vintage_id, lag(vintage_id) OVER (ORDER BY vintage_id) AS prev FROM vs)
 SELECT n.vintage_id, n.date, o.regime AS old_regime, n.regime AS new_regime,
        o.walcl AS old_walcl, n.walcl AS new_walcl, o.fedfunds AS old_fedfunds, n.fedfunds AS new_fedfunds

@@ -30,6 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regimelens.functions.numbers import to_number
 from regimelens.operators.merge import replace_history, upsert
 from regimelens.plans import backtest as bt
 from regimelens.plans import fundamentals as fu
@@ -39,6 +40,7 @@ from regimelens.plans import screening as sc
 from regimelens.plans import universe as un
 from regimelens.session import materialize
 from regimelens.sources import payloads as pl
+from regimelens.sources.downloads import download_status, read_downloads
 from regimelens.sources.sinks import write_screen_csv
 from regimelens.sources.store import VersionedTable
 from regimelens.sources.tables import (
@@ -145,6 +147,25 @@ def load_prices(spark: SparkSession, raw: str, store: str) -> dict[str, DataFram
     }
 
 
+def load_downloads(spark: SparkSession, raw: str, store: str, folder: str) -> DataFrame:
+    """Load a folder of raw download files into the stored regimes and price history.
+
+    Economic series lie in ``<folder>/series/vintage_id=<n>``, prices in
+    ``<folder>/prices/batch_id=<n>``; the requests for the latter are those of the
+    raw table ``price_batches``.  Returns what each column of each file held:
+    (source, file_id, name, stored, first_date, last_date, last_value).
+    """
+    series, prices = (materialize(read_downloads(spark, f"{folder}/{kind}")) for kind in ("series", "prices"))
+    fresh = macro.macro_regimes(series.select("vintage_id", F.col("name").alias("series_code"), F.col("date").alias("obs_date"), "value"))
+    _commit(spark, store, "fed_macro", upsert(stored(spark, raw, store, "fed_macro"), fresh, ["date"]))
+    bars = prices.select("batch_id", F.col("name").alias("symbol"), F.col("date").alias("bar_date"), to_number("value").alias("close"))
+    _commit(spark, store, "historical_prices", px.stored_prices(load_table(spark, raw, "price_batches"), bars))
+
+    held = [("series", "vintage_id", download_status(series, ["vintage_id"])), ("prices", "batch_id", download_status(prices, ["batch_id"], px.PRICE_START))]
+    parts = [status.select(F.lit(kind).alias("source"), F.col(key).cast("long").alias("file_id"), *status.columns[1:]) for kind, key, status in held]
+    return parts[0].unionByName(parts[1])
+
+
 def run_screener(spark: SparkSession, raw: str, store: str, index: str) -> dict[str, DataFrame]:
     """Screen one index universe on the newest stored fundamentals and write the results.
 

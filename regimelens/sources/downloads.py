@@ -1,30 +1,64 @@
-"""Price downloads as delivered by a market-data vendor: wide files to long rows.
+"""Download files as delivered by data vendors: a date column, then one column of values for each name in the header.
 
-A multi-symbol download is one ``Date`` column plus one adjusted-close column
-per symbol (symbols such as ``BRK-B`` or ``NESN.SW`` as column names); a
-single-symbol download is ``Date`` plus one close column, and gets its symbol
-attached.  Either becomes long ``(symbol, date, close)`` rows from a start date,
-without missing closes, ready for :func:`regimelens.operators.merge.replace_history`.
+A price download has one adjusted-close column per symbol (symbols such as
+``BRK-B`` or ``NESN.SW`` as column names), an economic series has a single one.
+Every file has a header of its own.  Values become long rows, ready for
+:func:`regimelens.operators.merge.replace_history`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.functions.numbers import nan_to_null
+from regimelens.functions.numbers import nan_to_null, to_number
 from regimelens.plans.prices import PRICE_START
 
+# What download files call their date column.
+DATE_HEADERS = ("Date", "DATE", "observation_date")
 
-def read_price_download(spark: SparkSession, paths: list[str] | str, date_col: str = "Date") -> DataFrame:
-    """Read wide CSV downloads (a date column plus one close column per symbol)."""
-    raw = spark.read.csv(paths, header=True, inferSchema=False)
-    closes = [c for c in raw.columns if c != date_col]
-    return raw.select(
-        F.to_date(F.col(f"`{date_col}`")).alias(date_col),
-        *[F.col(f"`{c}`").try_cast("double").alias(c) for c in closes],
+
+def csv_cells(line: Column) -> Column:
+    """The cells of one CSV line; quotes around a cell go, and doubled ones in it become single."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    return F.transform(cells, lambda c: F.when(c.startswith('"'), F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
+
+
+def read_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """Values of all CSV files under ``path``: (the folders' partition columns..., file, name, date, value), with ``value`` as text.
+
+    Each file's columns are named by its own header, the line that starts with
+    one of :data:`DATE_HEADERS`; files may differ in their columns and their
+    order.  A cell that is empty, or missing at the end of a line, is NULL.  Cells
+    hold no line breaks.
+    """
+    lines = spark.read.text(path)
+    folders = [c for c in lines.columns if c != "value"]
+    cells = lines.select(*folders, F.col("_metadata.file_path").alias("file"), csv_cells(F.col("value")).alias("cells"))
+    headed = F.get("cells", F.lit(0)).isin(*DATE_HEADERS)
+    headers = cells.where(headed).select("file", F.col("cells").alias("names"))
+    rows = cells.where(~headed).join(headers, "file")
+    pairs = F.slice(F.arrays_zip("names", "cells"), 2, F.size("names"))
+    long = rows.select(*folders, "file", F.get("cells", F.lit(0)).try_cast("date").alias("date"), F.inline(pairs).alias("name", "value"))
+    return long.where("name is not null").select(*folders, "file", "name", "date", F.nullif("value", F.lit("")).alias("value"))
+
+
+def download_status(values: DataFrame, by: list[str], start: dt.date | None = None) -> DataFrame:
+    """What each column of each download holds: dates with a number, the first and last of them, and the last number.
+
+    ``values`` is as from :func:`read_downloads`; ``by`` names the columns that tell
+    downloads apart.  Dates before ``start`` do not count.  A repeated date keeps
+    its largest number.
+    """
+    number = to_number("value")
+    if start is not None:
+        number = F.when(F.col("date") >= F.lit(start), number)
+    dated = values.groupBy(*by, "name", "date").agg(F.max(number).alias("number"))
+    date = F.when(F.col("number").isNotNull(), F.col("date"))
+    return dated.groupBy(*by, "name").agg(
+        F.count(date).alias("stored"), F.min(date).alias("first_date"), F.max(date).alias("last_date"), F.max_by("number", date).alias("last_value")
     )
 
 

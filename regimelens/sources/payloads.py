@@ -21,11 +21,14 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in _FIELDS
 def parsed_payload(payload: Column) -> Column:
     """The payload's fields, or NULL unless the whole text is one JSON object.
 
-    Inside brackets, text after the object or a second object makes the list
-    invalid or longer than one.
+    Inside brackets, a second object makes the list longer than one.  A bracket of
+    its own would end the list early, with any text after it; as the value of a
+    field, such a payload is invalid.
     """
-    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    options = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), options)
+    field = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), T.StructType([T.StructField("v", PAYLOAD_SCHEMA)]), options)
+    return F.when((F.size(listed) == 1) & field["v"].isNotNull(), F.get(listed, F.lit(0)))
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -1,14 +1,13 @@
 """Raw economic-series downloads -> typed observations.
 
 Each download (a *vintage*) repeats the whole history of a series up to its
-download time.  Files name their date column ``DATE`` or ``observation_date``;
-columns bind by position so both layouts read alike.  Missing markers (``.``,
-empty text, ``NaN``) and junk become NULL.
+download time; :func:`regimelens.sources.downloads.read_downloads` reads its files.
+Missing markers (``.``, empty text, ``NaN``) and junk become NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regimelens.functions.numbers import to_number
@@ -27,22 +26,6 @@ def parse_series(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_series_csv(spark: SparkSession, paths: list[str] | str, series_code: str, vintage_id: int = 1) -> DataFrame:
-    """Read two-column series CSV downloads (date, value) whatever the date header.
-
-    The header line is skipped and columns bind by position, so ``DATE`` and
-    ``observation_date`` files read the same.  Values stay text until
-    :func:`parse_series` so that missing markers do not fail the read.
-    """
-    raw = spark.read.csv(paths, schema="obs_date date, value string", header=True)
-    return raw.select(
-        F.lit(vintage_id).cast("bigint").alias("vintage_id"),
-        F.lit(series_code).alias("series_code"),
-        "obs_date",
-        "value",
-    )
-
-
 def newest_vintage(raw: DataFrame) -> DataFrame:
     """Rows of each known series' highest vintage (other series codes are ignored).
 

@@ -7,33 +7,41 @@ import os
 
 from regimelens import jobs
 from regimelens.operators.merge import replace_history
-from regimelens.sources.downloads import prices_to_long, read_price_download, single_series
+from regimelens.sources.downloads import download_status, prices_to_long, read_downloads, single_series
 from tests.conftest import rows_of
 
 
-def test_wide_download_to_long(spark, tmp_path):
-    # Made-up vendor download: a date column and one close column per symbol, with gaps and junk.
-    path = tmp_path / "download.csv"
-    path.write_text(
-        "Date,BRK-B,NESN.SW,AAPL\n"
-        "2014-12-29,1.0,2.0,3.0\n"
-        "2015-01-05,10.5,,NaN\n"
-        "2015-01-12,11.0,20.0,abc\n"
-    )
-    wide = read_price_download(spark, str(path))
-    long = sorted(rows_of(prices_to_long(wide)))
-    assert long == [
-        ("BRK-B", dt.date(2015, 1, 5), 10.5),
-        ("BRK-B", dt.date(2015, 1, 12), 11.0),
-        ("NESN.SW", dt.date(2015, 1, 12), 20.0),
-    ]
-    stored = spark.createDataFrame(
-        [("AAPL", dt.date(2014, 1, 6), 1.0), ("MSFT", dt.date(2015, 1, 5), 2.0)], "symbol string, date date, close double"
-    )
-    requested = spark.createDataFrame([("BRK-B",), ("NESN.SW",), ("AAPL",)], "symbol string")
-    merged = sorted(rows_of(replace_history(stored, prices_to_long(wide), requested)))
-    # AAPL was requested and returned nothing usable: its history is replaced by nothing.
-    assert [r[0] for r in merged] == ["BRK-B", "BRK-B", "MSFT", "NESN.SW"]
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up vendor downloads: other symbols in another order, gaps, junk, quotes and short lines.
+    files = {
+        "prices/batch_id=1/a.csv": "Date,BRK-B,NESN.SW,AAPL\n2014-12-29,1.0,2.0,3.0\n2015-01-05,10.5,,NaN\n2015-01-12,11.0,20.0,abc\n",
+        "prices/batch_id=2/b.csv": 'Date,AAPL,"X,""Y",BRK-B\r\n2015-01-05,7,8,9\r\n2015-01-12,70\r\n',
+        "series/vintage_id=4/r.csv": "observation_date,policy_rate\n2015-01-01,.\n2015-02-01, 0.25 \n2015-02-01,0.5\n",
+        "series/vintage_id=3/r.csv": "DATE,policy_rate\n2014-01-01,1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text, newline="")
+    prices = read_downloads(spark, str(tmp_path / "prices"))
+    found = {(r.batch_id, r.name, r.date.isoformat()): r.value for r in prices.collect()}
+    assert found[1, "BRK-B", "2015-01-05"] == "10.5" and found[1, "NESN.SW", "2015-01-05"] is None
+    assert found[2, "AAPL", "2015-01-05"] == "7" and found[2, 'X,"Y', "2015-01-05"] == "8" and found[2, "BRK-B", "2015-01-05"] == "9"
+    assert found[2, "BRK-B", "2015-01-12"] is None and len(found) == 15
+    held = {tuple(r)[:3] + (str(r.first_date), str(r.last_date), r.last_value) for r in download_status(prices, ["batch_id"], dt.date(2015, 1, 1)).collect()}
+    assert (1, "BRK-B", 2, "2015-01-05", "2015-01-12", 11.0) in held and (1, "AAPL", 0, "None", "None", None) in held
+    series = download_status(read_downloads(spark, str(tmp_path / "series")), ["vintage_id"])
+    assert sorted((r.vintage_id, r.name, r.stored, r.last_value) for r in series.collect()) == [(3, "policy_rate", 1, 1.0), (4, "policy_rate", 1, 0.5)]
+
+
+def test_wide_table_to_long(spark):
+    wide = spark.createDataFrame([(dt.date(2014, 12, 29), 1.0, 2.0), (dt.date(2015, 1, 5), 10.5, None)], "Date date, `BRK-B` double, `NESN.SW` double")
+    long = prices_to_long(wide)
+    assert rows_of(long) == [("BRK-B", dt.date(2015, 1, 5), 10.5)]
+    rows = [("NESN.SW", dt.date(2014, 1, 6), 1.0), ("MSFT", dt.date(2015, 1, 5), 2.0)]
+    stored = spark.createDataFrame(rows, "symbol string, date date, close double")
+    requested = spark.createDataFrame([("BRK-B",), ("NESN.SW",)], "symbol string")
+    # NESN.SW was requested and returned nothing usable: its history is replaced by nothing.
+    assert sorted(r[0] for r in rows_of(replace_history(stored, long, requested))) == ["BRK-B", "MSFT"]
 
 
 def test_single_series_download(spark):
