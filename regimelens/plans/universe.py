@@ -115,6 +115,21 @@ def replay_constituents(stocks: DataFrame, members: DataFrame) -> DataFrame:
     return base.join(updates.select("symbol"), "symbol", "left_anti").unionByName(updates)
 
 
+def index_listings(stocks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Members of every index with the names its own newest listing gives them: (index_code, symbol, name, sector, industry).
+
+    A symbol on two indexes has a row for each; one listed twice keeps its last
+    row.  An index without a listed member has its stored ones.
+    """
+    columns = ["name", "sector", "industry"]
+    listed = newest_listings(pages).where("symbol is not null").groupBy("index_code", "symbol").agg(
+        F.max_by(F.struct(*columns), member_order("fetched_at", "page_id", "row_no")).alias("row")
+    )
+    listed = listed.select("index_code", "symbol", "row.*")
+    stored = conform_stocks(stocks).withColumnRenamed("market_index", "index_code").where(F.col("index_code").isin(*MEMBER_TABLE))
+    return listed.unionByName(stored.join(listed.select("index_code").distinct(), "index_code", "left_anti").select(*listed.columns))
+
+
 def index_universe(stocks: DataFrame, pages: DataFrame, index: str) -> DataFrame:
     """Symbols of one index: its newest listing when it has one, else its stored members."""
     check_index(index)

@@ -4,7 +4,8 @@ The stored tables live under one *store* folder, each a versioned table
 (:class:`regimelens.sources.store.VersionedTable`):
 
 * ``stocks``: the security dimension, keyed by symbol;
-* ``stock_metrics``: daily fundamentals snapshots, keyed by (symbol, date);
+* ``stock_metrics``: daily fundamentals snapshots, keyed by (symbol, date), one
+  folder for each day, of which a load writes its own only;
 * ``fed_macro``: the monetary-regime table, keyed by date;
 * ``historical_prices``: the weekly price history, keyed by (symbol, date);
 
@@ -42,7 +43,7 @@ from regimelens.session import materialize
 from regimelens.sources import payloads as pl
 from regimelens.sources.downloads import download_status, read_downloads
 from regimelens.sources.sinks import write_screen_csv
-from regimelens.sources.store import VersionedTable
+from regimelens.sources.store import AppendLog, VersionedTable
 from regimelens.sources.tables import (
     MACRO_SCHEMA,
     METRICS_SCHEMA,
@@ -61,20 +62,44 @@ _EMPTY = {
 
 
 def stored(spark: SparkSession, raw: str, store: str, name: str) -> DataFrame:
-    """Newest stored version of a table; else the raw table of that name; else empty."""
-    current = VersionedTable(spark, f"{store}/{name}").read()
+    """Newest stored version of a table; else the raw table of that name; else empty.
+
+    Of ``stock_metrics``, the days that were loaded are stored; the others are raw.
+    """
+    current = None if name == "stock_metrics" else VersionedTable(spark, f"{store}/{name}").read()
     if current is not None:
         return current
     try:
-        return load_table(spark, raw, name)
+        table = load_table(spark, raw, name)
     except AnalysisException:
-        return spark.createDataFrame([], _EMPTY[name])
+        table = spark.createDataFrame([], _EMPTY[name])
+    if name != "stock_metrics":
+        return table
+    days = _loaded_days(spark, store).read().select(*table.columns)
+    return table.join(days.select("date").distinct(), "date", "left_anti").select(*table.columns).unionByName(days)
+
+
+def _loaded_days(spark: SparkSession, store: str) -> AppendLog:
+    """The stored days of ``stock_metrics``: one folder each, numbered like 20261201."""
+    return AppendLog(spark, f"{store}/stock_metrics", METRICS_SCHEMA)
+
+
+def _store_day(spark: SparkSession, raw: str, store: str, metrics: DataFrame, day: dt.date | str | None) -> DataFrame:
+    """Store the rows of ``day`` in place of those stored for it, leave all other days alone, and return the stored table."""
+    if day is None:
+        return metrics
+    rows = metrics.where(F.col("date") == fu.run_day_col(day))
+    _loaded_days(spark, store).append(rows.repartitionByRange("symbol"), int(str(day).replace("-", "")))
+    return stored(spark, raw, store, "stock_metrics")
+
+
+def _newest_payload_day(payloads: DataFrame) -> dt.date | None:
+    return payloads.agg(F.max("requested_on")).first()[0]
 
 
 # Stored tables are clustered on their keys so that symbol and date filters skip files.
 _CLUSTER = {
     "historical_prices": ["symbol", "date"],
-    "stock_metrics": ["date", "symbol"],
     "stocks": ["symbol"],
 }
 
@@ -131,7 +156,7 @@ def load_fundamentals(
     summary = materialize(fu.ingest_summary(members, metrics, payloads, day, force))
     refreshed = fu.refresh_fundamentals(metrics, members, payloads, day, force)
     out = {
-        "stock_metrics": _commit(spark, store, "stock_metrics", refreshed),
+        "stock_metrics": _store_day(spark, raw, store, refreshed, day),
         "ingest_summary": _commit(spark, store, f"loads/{index}/ingest_summary", summary.withColumn("day", fu.run_day_col(day))),
         "rejects": _commit(spark, store, "quarantine/fundamentals", pl.payload_rejects(todays)),
     }
@@ -229,6 +254,51 @@ def run_backtest(
     return _commit(spark, store, f"backtests/{index}/m{months}_y{start_year}", summary)
 
 
+def _write_screens(spark: SparkSession, raw: str, store: str, kind: str, screen: DataFrame, by: list[str]) -> DataFrame:
+    """Write the screens of many universes as CSV to a new folder, one subfolder each, and their report tables; returns the regimes."""
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    screen.select(*by, *sc.SCREEN_COLUMNS).write.partitionBy(*by).csv(f"{store}/{kind}_screens/{started}", header=True)
+    regimes = stored(spark, raw, store, "fed_macro")
+    if regimes.isEmpty():
+        regimes = macro.macro_regimes(load_table(spark, raw, "macro_series"))
+    report = {
+        "current_regime": macro.current_regime(regimes),
+        "thresholds": sc.screen_thresholds(screen, by),
+        "sector_matrix": sc.sector_profile_matrix(screen, by),
+        "top_candidates": sc.top_candidates(screen, by=by),
+    }
+    for name, table in report.items():
+        _commit(spark, store, f"reports/{kind}/{name}", table)
+    return regimes
+
+
+def run_daily_screens(spark: SparkSession, raw: str, store: str, day: dt.date | str | None = None) -> DataFrame:
+    """The nightly run over all indexes: listings, fundamentals, screens and report tables, one job per step.
+
+    The newest listings update the security dimension.  Fundamentals of ``day``
+    (default: the newest day with vendor responses) are loaded once for all listed
+    symbols that lack them, so a stopped run resumes; the counts of the load go to
+    ``<store>/loads/daily``.  Each index is screened with the names of its own
+    listing: the screens go to ``<store>/index_screens`` as CSV, the report tables to
+    ``<store>/reports/index``.  Returns the screens, by index and symbol.
+    """
+    stocks, pages = stored(spark, raw, store, "stocks"), load_table(spark, raw, "index_pages")
+    listed = materialize(un.index_listings(stocks, pages))
+    _commit(spark, store, "stocks", un.refresh_constituents(conform_stocks(stocks), pages))
+
+    metrics, payloads = stored(spark, raw, store, "stock_metrics"), load_table(spark, raw, "fundamentals_payloads")
+    if day is None:
+        day = _newest_payload_day(payloads)
+    symbols = listed.select("symbol").distinct()
+    _commit(spark, store, "loads/daily", fu.ingest_summary(symbols, metrics, payloads, day).withColumn("day", fu.run_day_col(day)))
+    metrics = _store_day(spark, raw, store, fu.refresh_fundamentals(metrics, symbols, payloads, day), day)
+
+    by = ["index_code"]
+    screen = materialize(sc.classify(sc.newest_snapshot(metrics).join(listed, "symbol"), by))
+    _write_screens(spark, raw, store, "index", screen, by)
+    return screen.select(*by, *sc.SCREEN_COLUMNS)
+
+
 def run_watchlists(
     spark: SparkSession,
     raw: str,
@@ -243,7 +313,7 @@ def run_watchlists(
     the newest day with vendor responses) and prices are loaded for tickers that
     lack them.  Each list is screened as its own universe: the screens go to a new
     folder under ``<store>/watchlist_screens`` as CSV, one subfolder per list, and
-    the report tables to ``<store>/reports/watchlists``.  Returns the stored
+    the report tables to ``<store>/reports/watchlist``.  Returns the stored
     summaries, by list and regime.
     """
     by = ["list_id"]
@@ -252,25 +322,13 @@ def run_watchlists(
     tickers = universes.select("symbol").distinct()
     payloads = load_table(spark, raw, "fundamentals_payloads")
     if day is None:
-        day = payloads.agg(F.max("requested_on")).scalar()
+        day = _newest_payload_day(payloads)
     metrics = fu.refresh_fundamentals(stored(spark, raw, store, "stock_metrics"), tickers, payloads, day)
-    metrics = _commit(spark, store, "stock_metrics", metrics)
+    metrics = _store_day(spark, raw, store, metrics, day)
 
     screen = materialize(sc.screen_universe(metrics, universes, by))
     named = screen.join(stocks.select("symbol", "name", "sector", "industry"), "symbol", "left")
-    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    named.select(*by, *sc.SCREEN_COLUMNS).write.partitionBy(*by).csv(f"{store}/watchlist_screens/{started}", header=True)
-    regimes = stored(spark, raw, store, "fed_macro")
-    if regimes.isEmpty():
-        regimes = macro.macro_regimes(load_table(spark, raw, "macro_series"))
-    report = {
-        "current_regime": macro.current_regime(regimes),
-        "thresholds": sc.screen_thresholds(screen, by),
-        "sector_matrix": sc.sector_profile_matrix(named, by),
-        "top_candidates": sc.top_candidates(named, by=by),
-    }
-    for name, table in report.items():
-        _commit(spark, store, f"reports/watchlists/{name}", table)
+    regimes = _write_screens(spark, raw, store, "watchlist", named, by)
 
     prices = px.universe_prices(_with_missing_prices(spark, raw, store, tickers), tickers)
     summary = bt.backtest(regimes, prices, universes, screen, months, start_year, by)["summary"]

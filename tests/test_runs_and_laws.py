@@ -31,7 +31,7 @@ def test_fundamentals_load_resumes(spark, root, tmp_path):
     s2 = second["ingest_summary"].first()
     assert s2.to_fetch == s1.failed and s2.fetched == 0
     assert_same_rows(rows_of(second["stock_metrics"]), rows_of(first["stock_metrics"]))
-    assert VersionedTable(spark, f"{store}/stock_metrics").latest_version() == 1
+    assert [r[0] for r in runs._loaded_days(spark, store).read().select("date").distinct().collect()] == [day]
 
 
 def test_backtest_run_loads_missing_prices_once(spark, root, tmp_path):
