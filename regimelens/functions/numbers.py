@@ -57,11 +57,3 @@ def simple_return(start: Column | str, end: Column | str) -> Column:
 def to_trillions(c: Column | str) -> Column:
     """Millions to trillions (balance-sheet totals are reported in millions)."""
     return _col(c) / F.lit(1_000_000.0)
-
-
-def to_billions(c: Column | str) -> Column:
-    return _col(c) / F.lit(1e9)
-
-
-def to_percent(c: Column | str) -> Column:
-    return _col(c) * F.lit(100.0)

@@ -103,11 +103,6 @@ def regime_revisions(spark: SparkSession, root: str) -> DataFrame:
     return macro.regime_revisions(macro.regimes_per_vintage(raw), raw)
 
 
-def macro_regimes_replay_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every download applied in order, replacing rows by date (batch form of the replay)."""
-    return macro.newest_per_date(macro.regimes_per_vintage(_t(spark, root, "macro_series")))
-
-
 # ---------------------------------------------------------------- screening
 
 
@@ -240,11 +235,6 @@ def custom_universe_load(spark: SparkSession, root: str) -> DataFrame:
     return un.load_custom_universe(_t(spark, root, "stocks"), _t(spark, root, "watchlists"))
 
 
-def constituents_replay_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every listing applied oldest first (batch form of the listing stream)."""
-    return un.replay_constituents(_t(spark, root, "stocks"), _members(_t(spark, root, "index_pages")))
-
-
 # ---------------------------------------------------------------- fundamentals
 
 
@@ -314,19 +304,6 @@ def metrics_orphans(spark: SparkSession, root: str) -> DataFrame:
     return fu.metrics_orphans(_t(spark, root, "stock_metrics"), _t(spark, root, "stocks"))
 
 
-def fundamentals_replay_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Stored fundamentals with every payload's newest usable response upserted (batch form of the stream)."""
-    winners = pl.newest_usable(_t(spark, root, "fundamentals_payloads"))
-    rows = winners.select("symbol", F.col("requested_on").alias("date"), *pl.metrics_from_parsed(F.col("_p")))
-    return fu_upsert(fu.stored_metrics(_t(spark, root, "stock_metrics")), rows)
-
-
-def fu_upsert(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    from regimelens.operators.merge import upsert
-
-    return upsert(stored, rows, ["symbol", "date"])
-
-
 # ---------------------------------------------------------------- prices
 
 

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from regimelens.functions.labels import REGIME_LABELS, label_of, recommendation, regime_code
 from regimelens.functions.numbers import to_number, to_trillions
-from regimelens.operators.stats import attach
 from regimelens.operators.timeseries import drop_incomplete, forward_fill, run_ids, since_year, with_lag
 from regimelens.sources.series import BALANCE, RATE, newest_vintage, parse_series
 
@@ -100,12 +99,6 @@ def regime_of(rate: Column, threshold: Column, trend: Column) -> Column:
     return label_of(code, REGIME_LABELS)
 
 
-def label_regimes(trended: DataFrame, threshold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Adds ``regime`` from a separately computed threshold table (one row per ``by`` group)."""
-    t = attach(trended, threshold.select(*by, "threshold"), by)
-    return t.withColumn("regime", regime_of(F.col("rate"), F.col("threshold"), F.col("trend")))
-
-
 def regimes_from_parsed(parsed: DataFrame, by: Sequence[str] = (), lag_rows: int = LAG_ROWS) -> DataFrame:
     """Parsed series -> (``by``..., date, walcl, fedfunds, regime).
 

@@ -21,8 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regimelens.functions.numbers import is_missing, nan_to_null, simple_return
-from regimelens.operators.merge import replace_history
+from regimelens.functions.numbers import is_missing, nan_to_null
 from regimelens.operators.stats import attach
 
 # Downloads are requested from this date on, whatever the backtest's start year.
@@ -169,21 +168,6 @@ def pending_prices(universe: DataFrame, prices: DataFrame, force: bool = False)
     return members.join(prices.select("symbol"), "symbol", "left_anti")
 
 
-def refresh_prices(
-    stored: DataFrame, universe: DataFrame, batches: DataFrame, bars: DataFrame, force: bool = False
-) -> DataFrame:
-    """Stored history after loading the universe symbols that have none yet (all when forced).
-
-    The pending symbols take their history from the last non-empty download batch
-    that requested them; their stored rows (if forced) are replaced whole, and a
-    pending symbol that no batch returned stays without rows.  Symbols already
-    cached are not read again, so an interrupted load resumes where it stopped.
-    """
-    pending = pending_prices(universe, stored, force)
-    fresh = stored_prices(batches, bars, symbols=pending)
-    return replace_history(stored.select("symbol", "date", "close"), fresh, pending)
-
-
 def price_table_status(prices: DataFrame) -> DataFrame:
     return prices.agg(
         F.count("*").alias("rows"),

@@ -25,19 +25,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/regimelens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app: str = "regimelens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for development and tests (UI off, UTC, AQE on)."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
-
-
 def materialize(df):
     """Write a reused intermediate result to the checkpoint folder and read it from there.
 
