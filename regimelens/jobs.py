@@ -369,6 +369,11 @@ def price_table_status(spark: SparkSession, root: str) -> DataFrame:
     return px.price_table_status(prices_refresh(spark, root))
 
 
+def valued_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored weekly close with the fundamentals known on its date, for valuation histories without hindsight."""
+    return px.valued_closes(materialize(prices_refresh(spark, root)), _t(spark, root, "stock_metrics"))
+
+
 def price_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
     """Stored prices as a date x symbol matrix."""
     return px.price_matrix_wide(prices_refresh(spark, root))

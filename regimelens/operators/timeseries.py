@@ -51,6 +51,13 @@ def run_ids(df: DataFrame, label: str, order_by: Sequence[str | Column], by: Seq
     return df.withColumn("_start", starts).withColumn(name, F.sum("_start").over(running)).drop("_start")
 
 
+def _range_borders(times: DataFrame, ranges: int) -> list:
+    """At most ``ranges`` - 1 values that cut the column ``_t`` into ranges of about as many rows."""
+    steps = [i / ranges for i in range(1, ranges)]
+    found = times.agg(F.percentile_approx("_t", steps, 100 * ranges)).first()[0] if steps else None
+    return sorted(set(found or []))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -58,48 +65,49 @@ def asof_join(
     right_on: str,
     by: Sequence[str] = (),
     how: str = "inner",
+    ranges: int = 32,
 ) -> DataFrame:
     """Backward, inclusive as-of join without tolerance.
 
     Each left row gets the right row with the latest ``right_on`` at or before
     its ``left_on`` (within the same ``by`` group).  Equal times match.  With
     ``how="inner"`` left rows that precede every right row are dropped; with
-    ``"left"`` they keep NULL right columns.
+    ``"left"`` they keep NULL right columns.  A NULL time matches nothing.  Of
+    several right rows of one time, any one is taken.
 
     Spark has no public as-of join and a bare range join plans as a nested
     loop, so this tags both sides, unions them and carries the last right row
     forward over one sort: right rows sort before left rows of the same time,
     which makes the match inclusive.
+
+    Time is cut into ``ranges`` that hold about as many rows each, so that one
+    large group is scanned by many tasks.  Each range of a group opens with the
+    last right row before it.  Times are dates, timestamps or numbers.  Both
+    inputs are read three times: materialize them first if they are costly.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported as-of join type: {how}")
     by = list(by)
     lcols = [c for c in left.columns if c not in by]
     rcols = [c for c in right.columns if c not in by]
-    l_struct = F.struct(*[F.col(c) for c in lcols])
-    r_struct = F.struct(*[F.col(c) for c in rcols])
-    L = left.select(
-        *by,
-        F.col(left_on).alias("_t"),
-        F.lit(1).alias("_side"),
-        l_struct.alias("_l"),
-        F.lit(None).cast(r_struct_type(right, rcols)).alias("_r"),
-    )
-    R = right.select(
-        *by,
-        F.col(right_on).alias("_t"),
-        F.lit(0).alias("_side"),
-        F.lit(None).cast(r_struct_type(left, lcols)).alias("_l"),
-        r_struct.alias("_r"),
-    )
-    w = Window.partitionBy(*by).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = (
-        L.unionByName(R)
-        .withColumn("_m", F.last("_r", ignorenulls=True).over(w))
-        .where(F.col("_side") == 1)
+    no_left, no_right = (F.lit(None).cast(r_struct_type(df, cols)) for df, cols in ((left, lcols), (right, rcols)))
+    L = left.select(*by, F.col(left_on).alias("_t"), F.lit(1).alias("_side"), F.struct(*lcols).alias("_l"), no_right.alias("_r"))
+    R = right.select(*by, F.col(right_on).alias("_t"), F.lit(0).alias("_side"), no_left.alias("_l"), F.struct(*rcols).alias("_r"))
+    rows = L.unionByName(R.where(F.col("_t").isNotNull()))
+    number = sum(((F.col("_t") >= F.lit(border)).cast("int") for border in _range_borders(rows.select("_t"), ranges)), F.lit(0))
+    # Left rows without a time come before all ranges, where nothing can match them.
+    rows = rows.withColumn("_range", F.when(F.col("_t").isNull(), -1).otherwise(number))
+
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.max_by("_r", F.when(F.col("_side") == 0, F.col("_t"))).alias("_r")
+    opening = rows.groupBy(*by, "_range").agg(newest).withColumn("_r", F.last("_r", ignorenulls=True).over(earlier))
+    opening = opening.where(F.col("_r").isNotNull()).withColumns(
+        {"_t": F.lit(None).cast(rows.schema["_t"].dataType), "_side": F.lit(0), "_l": no_left}
     )
+    w = Window.partitionBy(*by, "_range").orderBy(F.col("_t").asc_nulls_first(), "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = rows.unionByName(opening).withColumn("_m", F.last("_r", ignorenulls=True).over(w)).where(F.col("_side") == 1)
     if how == "inner":
         matched = matched.where(F.col("_m").isNotNull())
-    elif how != "left":
-        raise ValueError(f"unsupported as-of join type: {how}")
     return matched.select(*by, *[F.col(f"_l.{c}").alias(c) for c in lcols], *[F.col(f"_m.{c}").alias(c) for c in rcols])
 
 

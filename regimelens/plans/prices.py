@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from regimelens.functions.numbers import is_missing, nan_to_null
 from regimelens.operators.stats import attach
+from regimelens.operators.timeseries import asof_join
 
 # Downloads are requested from this date on, whatever the backtest's start year.
 PRICE_START = dt.date(2015, 1, 1)
@@ -168,6 +169,18 @@ def pending_prices(universe: DataFrame, prices: DataFrame, force: bool = False)
     return members.join(prices.select("symbol"), "symbol", "left_anti")
 
 
+def valued_closes(prices: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Each close with the valuation known on its date: the symbol's latest snapshot by then and its age in days.
+
+    Closes before a symbol's first snapshot are left out.
+    """
+    known = metrics.select(
+        "symbol", F.col("date").alias("snapshot_date"), nan_to_null("forward_pe").alias("forward_pe"), nan_to_null("debt_to_ebitda").alias("debt_to_ebitda")
+    )
+    matched = asof_join(prices.select("symbol", "date", "close"), known, "date", "snapshot_date", by=["symbol"])
+    return matched.withColumn("days_old", F.date_diff("date", "snapshot_date"))
+
+
 def price_table_status(prices: DataFrame) -> DataFrame:
     return prices.agg(
         F.count("*").alias("rows"),

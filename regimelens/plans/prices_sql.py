@@ -77,3 +77,10 @@ SELECT p.symbol, p.bar_date AS date, max(p.close) AS close
 FROM price_bars p JOIN req r ON r.batch_id = p.batch_id AND r.symbol = p.symbol
 WHERE p.bar_date >= DATE '2015-01-01' AND p.close IS NOT NULL AND NOT isnan(p.close)
 GROUP BY p.symbol, p.bar_date"""
+
+# Each close with the symbol's latest fundamentals at or before its date.
+VALUED_CLOSES_SQL = f"""WITH {_STORED_CTES}
+SELECT s.symbol, s.date, s.close, m.date AS snapshot_date,
+       CASE WHEN NOT isnan(m.forward_pe) THEN m.forward_pe END AS forward_pe,
+       CASE WHEN NOT isnan(m.debt_to_ebitda) THEN m.debt_to_ebitda END AS debt_to_ebitda, s.date - m.date AS days_old
+FROM stored s ASOF JOIN stock_metrics m ON s.symbol = m.symbol AND s.date >= m.date"""

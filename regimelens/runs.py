@@ -7,7 +7,8 @@ The stored tables live under one *store* folder, each a versioned table
 * ``stock_metrics``: daily fundamentals snapshots, keyed by (symbol, date), one
   folder for each day, of which a load writes its own only;
 * ``fed_macro``: the monetary-regime table, keyed by date;
-* ``historical_prices``: the weekly price history, keyed by (symbol, date);
+* ``historical_prices``: the weekly price history, keyed by (symbol, date), in
+  buckets by symbol, of which a load of missing symbols writes theirs only;
 
 plus quarantines of rejected raw rows and the outputs of the screener and the
 backtest.  A table that has never been written starts from the same-named raw
@@ -43,7 +44,7 @@ from regimelens.session import materialize
 from regimelens.sources import payloads as pl
 from regimelens.sources.downloads import download_status, read_downloads
 from regimelens.sources.sinks import write_screen_csv
-from regimelens.sources.store import AppendLog, VersionedTable
+from regimelens.sources.store import AppendLog, BucketedTable, VersionedTable
 from regimelens.sources.tables import (
     MACRO_SCHEMA,
     METRICS_SCHEMA,
@@ -66,7 +67,10 @@ def stored(spark: SparkSession, raw: str, store: str, name: str) -> DataFrame:
 
     Of ``stock_metrics``, the days that were loaded are stored; the others are raw.
     """
-    current = None if name == "stock_metrics" else VersionedTable(spark, f"{store}/{name}").read()
+    if name == "historical_prices":
+        current = _price_history(spark, store).read()
+    else:
+        current = None if name == "stock_metrics" else VersionedTable(spark, f"{store}/{name}").read()
     if current is not None:
         return current
     try:
@@ -84,6 +88,10 @@ def _loaded_days(spark: SparkSession, store: str) -> AppendLog:
     return AppendLog(spark, f"{store}/stock_metrics", METRICS_SCHEMA)
 
 
+def _price_history(spark: SparkSession, store: str) -> BucketedTable:
+    return BucketedTable(spark, f"{store}/historical_prices", PRICES_SCHEMA, key="symbol", order="date")
+
+
 def _store_day(spark: SparkSession, raw: str, store: str, metrics: DataFrame, day: dt.date | str | None) -> DataFrame:
     """Store the rows of ``day`` in place of those stored for it, leave all other days alone, and return the stored table."""
     if day is None:
@@ -97,11 +105,8 @@ def _newest_payload_day(payloads: DataFrame) -> dt.date | None:
     return payloads.agg(F.max("requested_on")).first()[0]
 
 
-# Stored tables are clustered on their keys so that symbol and date filters skip files.
-_CLUSTER = {
-    "historical_prices": ["symbol", "date"],
-    "stocks": ["symbol"],
-}
+# Stored tables are clustered on their keys so that filters skip files.
+_CLUSTER = {"stocks": ["symbol"]}
 
 
 def _commit(spark: SparkSession, store: str, name: str, df: DataFrame) -> DataFrame:
@@ -166,8 +171,10 @@ def load_fundamentals(
 def load_prices(spark: SparkSession, raw: str, store: str) -> dict[str, DataFrame]:
     """Replay every price download batch into the stored history; quarantine rejected bars."""
     batches, bars = load_table(spark, raw, "price_batches"), load_table(spark, raw, "price_bars")
+    history = _price_history(spark, store)
+    history.write(px.stored_prices(batches, bars))
     return {
-        "historical_prices": _commit(spark, store, "historical_prices", px.stored_prices(batches, bars)),
+        "historical_prices": history.read(),
         "rejects": _commit(spark, store, "quarantine/price_bars", px.bar_rejects(batches, bars)),
     }
 
@@ -184,7 +191,7 @@ def load_downloads(spark: SparkSession, raw: str, store: str, folder: str) -> Da
     fresh = macro.macro_regimes(series.select("vintage_id", F.col("name").alias("series_code"), F.col("date").alias("obs_date"), "value"))
     _commit(spark, store, "fed_macro", upsert(stored(spark, raw, store, "fed_macro"), fresh, ["date"]))
     bars = prices.select("batch_id", F.col("name").alias("symbol"), F.col("date").alias("bar_date"), to_number("value").alias("close"))
-    _commit(spark, store, "historical_prices", px.stored_prices(load_table(spark, raw, "price_batches"), bars))
+    _price_history(spark, store).write(px.stored_prices(load_table(spark, raw, "price_batches"), bars))
 
     held = [("series", "vintage_id", download_status(series, ["vintage_id"])), ("prices", "batch_id", download_status(prices, ["batch_id"], px.PRICE_START))]
     parts = [status.select(F.lit(kind).alias("source"), F.col(key).cast("long").alias("file_id"), *status.columns[1:]) for kind, key, status in held]
@@ -215,14 +222,20 @@ def run_screener(spark: SparkSession, raw: str, store: str, index: str) -> dict[
 
 
 def _with_missing_prices(spark: SparkSession, raw: str, store: str, members: DataFrame, force: bool = False) -> DataFrame:
-    """The stored price history after loading members without any price; stored anew only if something was loaded."""
+    """The stored price history after loading members without any price; only the buckets of loaded symbols are written."""
     history = stored(spark, raw, store, "historical_prices")
     batches, bars = load_table(spark, raw, "price_batches"), load_table(spark, raw, "price_bars")
     pending = materialize(px.pending_prices(members, history, force))
     fresh = materialize(px.stored_prices(batches, bars, symbols=pending))
     if fresh.isEmpty():
         return history
-    return _commit(spark, store, "historical_prices", replace_history(history.select("symbol", "date", "close"), fresh, pending))
+    table = _price_history(spark, store)
+    touched = table.buckets_of(pending if force else fresh)
+    held = table.read(touched)
+    if held is None:
+        held, touched = history, None
+    table.write(replace_history(held.select("symbol", "date", "close"), fresh, pending), touched)
+    return table.read()
 
 
 def run_backtest(

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,11 @@ class CommitLog:
         row = log.orderBy(F.col("version").desc(), F.col("seq").desc()).select("version", "folder").first()
         return None if row is None else (int(row[0]), row[1])
 
-    def committed(self, upto: int | None = None, after: int | None = None) -> list[str]:
-        """Folders of every committed version in (``after``, ``upto``], the newest attempt of each."""
+    def committed(self, upto: int | None = None, after: int | None = None, only: Sequence[int] | None = None) -> list[str]:
+        """Folders of every committed version in (``after``, ``upto``] and ``only``, the newest attempt of each.
+
+        A version whose newest attempt has no folder is empty and left out.
+        """
         log = self.entries()
         if log is None:
             return []
@@ -66,14 +70,20 @@ class CommitLog:
             log = log.where(F.col("version") > after)
         if upto is not None:
             log = log.where(F.col("version") <= upto)
-        best = log.groupBy("version").agg(F.max_by("folder", "seq").alias("folder")).orderBy("version")
+        if only is not None:
+            log = log.where(F.col("version").isin(list(only)))
+        best = log.groupBy("version").agg(F.max_by("folder", "seq").alias("folder")).where("folder is not null").orderBy("version")
         return [f"{self.path}/{r[0]}" for r in best.select("folder").collect()]
 
     def append(self, version: int, folder: str) -> None:
+        self.append_all({version: folder})
+
+    def append_all(self, folders: dict[int, str | None]) -> None:
+        """Commit several versions at once: one file holds them all, so readers see all or none."""
         # Orders attempts of one version: a retry commits after the attempt it repeats.
         seq = time.time_ns()
-        row = self.spark.createDataFrame([(int(version), folder, int(seq))], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        rows = self.spark.createDataFrame([(int(version), folder, seq) for version, folder in folders.items()], COMMIT_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.log_path)
 
 
 class VersionedTable:
@@ -134,6 +144,49 @@ class AppendLog:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+class BucketedTable:
+    """A table in a fixed number of buckets by the hash of ``key``; a write replaces only the buckets it names.
+
+    All files of the other buckets stay as they are.  Rows are sorted by key and
+    ``order`` over several files, so that a key with very many rows does not end
+    in one file.  ``buckets`` must stay the same for a stored table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key, self.order, self.buckets = key, order, buckets
+        self.log = CommitLog(spark, self.path)
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """Buckets that hold the keys of ``keys``: at most ``buckets`` numbers."""
+        return [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+
+    def read(self, only: Sequence[int] | None = None) -> DataFrame | None:
+        """The stored rows, of the buckets ``only`` if given; None if the table was never written."""
+        if self.log.entries() is None:
+            return None
+        folders = self.log.committed(only=only)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def write(self, df: DataFrame, only: Sequence[int] | None = None) -> None:
+        """Store ``df`` in place of the buckets ``only`` (default: all), to which its rows must belong."""
+        folder = f"b-{uuid.uuid4().hex[:12]}"
+        keys = ["bucket", self.key, self.order]
+        rows = df.select("*", self._bucket()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+        rows.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.path}/{folder}")
+        filled = {r[0] for r in written.select("bucket").distinct().collect()}
+        replaced = range(self.buckets) if only is None else only
+        self.log.append_all({b: f"{folder}/bucket={b}" if b in filled else None for b in replaced})
+
+
 class CsvExports:
     """Per-universe CSV outputs with a header; a new export of a universe supersedes
     its earlier one and leaves every other universe's output in place.

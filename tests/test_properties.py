@@ -40,6 +40,25 @@ def test_asof_join_and_index_match_bisect(spark, cal, obs):
     assert via_index == expected
 
 
+def test_asof_join_splits_one_large_group(spark):
+    """One group is matched by several tasks, with the result of a single scan; gaps, ties and missing times included."""
+    left = spark.range(20_000).select(F.lit("a").alias("g"), F.when(F.col("id") % 97 != 0, F.col("id") * 7 % 5_000).alias("t"), "id")
+    right = spark.range(300).select(F.lit("a").alias("g"), F.when(F.col("id") > 0, F.col("id") ** 2 % 3_001 + 50).cast("long").alias("at"))
+    right = right.distinct()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        many = asof_join(left, right, "t", "at", by=["g"], how="left")
+        tasks = many.select(F.spark_partition_id()).distinct().count()
+        found = {r.id: r["at"] for r in many.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 4
+    assert found == {r.id: r["at"] for r in asof_join(left, right, "t", "at", by=["g"], how="left", ranges=1).collect()}
+    points = sorted(r["at"] for r in right.collect() if r["at"] is not None)
+    expected = {r.id: None if r.t is None else ([None] + points)[bisect.bisect_right(points, r.t)] for r in left.collect()}
+    assert found == expected
+
+
 @SETTINGS
 @given(values=st.lists(st.one_of(st.none(), st.integers(-5, 5)), min_size=1, max_size=20))
 def test_forward_fill_lag_and_runs(spark, values):

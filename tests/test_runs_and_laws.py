@@ -38,13 +38,13 @@ def test_backtest_run_loads_missing_prices_once(spark, root, tmp_path):
     store = str(tmp_path / "store")
     summary = runs.run_backtest(spark, root, store, "sp500")
     assert_same_rows(rows_of(summary), rows_of(jobs.backtest_run(spark, root)))
-    stored = rows_of(VersionedTable(spark, f"{store}/historical_prices").read())
+    stored = rows_of(runs.stored(spark, root, store, "historical_prices"))
     members = {r.symbol for r in jobs.stocks_conform(spark, root).collect() if r.market_index == "sp500"}
     expected = [r for r in rows_of(jobs.prices_refresh(spark, root)) if r[0] in members]
     assert_same_rows(stored, expected)
     # Every member is cached now (or has no history anywhere): nothing more to load.
     runs.run_backtest(spark, root, store, "sp500")
-    assert_same_rows(rows_of(VersionedTable(spark, f"{store}/historical_prices").read()), expected)
+    assert_same_rows(rows_of(runs.stored(spark, root, store, "historical_prices")), expected)
 
 
 def test_screener_run_writes_screen_and_report(spark, root, tmp_path):
