@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 RANKS = "byte_bpe_50k.tiktoken"
 # How the vocabulary's authors split text into pieces before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space this long would overflow the stack of the pattern's matcher.  These are the characters it takes for white space.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @cache
@@ -29,6 +32,21 @@ def _encoder(name: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text, also of one with very long white space.
+
+    The pattern makes one piece of white space, except that its last character
+    goes with the word that follows.  Such pieces are cut out here.
+    """
+    ids, at = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : space.start()])
+        ids += encoding._encode_single_piece(text[space.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def attribute(ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of each section, from the end offset of each token and the start offset of each section but the first."""
     starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
@@ -69,7 +87,7 @@ def section_tokens(docs: DataFrame, ranks: str | None = None, sections: str = "\
                     parts.append([])
                     continue
                 data = text.as_py()
-                ends = np.cumsum(sizes[np.array(encoding.encode_ordinary(data), np.int64)])
+                ends = np.cumsum(sizes[np.array(encode(encoding, data), np.int64)])
                 pieces = data.encode().split(mark)
                 borders = np.cumsum([len(p) + len(mark) for p in pieces[:-1]], dtype=np.int64)
                 totals.append(len(ends))
