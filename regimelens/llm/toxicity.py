@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 TRAINING_TEXTS = 20_000
 TERMS = 5_000
+CANDIDATES = 100_000
 PREFIXES = range(4, 9)
 # Harmless phrases that hold a word of abuse.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clown school", "scum line", "sore loser rule", "shih tzu")
@@ -69,7 +72,10 @@ def evidence(text: str, matcher: ahocorasick.Automaton) -> float:
             safe.append((start, end))
         else:
             hits.append((start, end, weight))
-    total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y in safe))
+    # How far the phrases reach that start at or before each one.
+    safe.sort()
+    starts, reach = [x for x, _ in safe], [-1, *accumulate((y for _, y in safe), max)]
+    total = sum(w for a, b, w in hits if reach[bisect_right(starts, a)] < b)
     return total / (1 + math.log1p(len(text) / 5000))
 
 
@@ -91,14 +97,17 @@ def _counter(wanted: set[str] | None):
     return count
 
 
-def fit_toxicity(labelled: DataFrame, limit: int = TRAINING_TEXTS, exceptions: Sequence[str] = EXCEPTIONS) -> Toxicity:
+def fit_toxicity(
+    labelled: DataFrame, limit: int = TRAINING_TEXTS, exceptions: Sequence[str] = EXCEPTIONS, terms: int = TERMS, candidates: int = CANDIDATES
+) -> Toxicity:
     """Learn term weights and the score's curve from ``text`` and ``toxic`` (0 or 1).
 
     About ``limit`` texts are used at most, chosen by a hash of the text; copies count once.  A
     term is a word or the beginning of one.  It enters the lexicon if toxic texts
     hold it far more often than others, by the log odds over their standard error.
     Of terms that begin alike, the one with the highest lower bound of its log
-    odds stays.
+    odds stays.  The lexicon holds the surest ``terms`` at most, out of the
+    ``candidates`` that most toxic texts hold.
     Rows with a null are ignored.  Without labels of both kinds the lexicon is
     empty and every text scores low.
     """
@@ -115,7 +124,7 @@ def fit_toxicity(labelled: DataFrame, limit: int = TRAINING_TEXTS, exceptions: S
         parts = labelled.where(kind).select("text").mapInArrow(_counter(wanted), "term string, n long")
         return parts.groupBy("term").agg(F.sum("n").alias("n"))
 
-    common = counts("toxic > 0", None).where(F.col("n") >= 3).orderBy(F.desc("n"), "term").limit(20 * TERMS).collect()
+    common = counts("toxic > 0", None).where(F.col("n") >= 3).orderBy(F.desc("n"), "term").limit(candidates).collect()
     bad = {r.term: r.n for r in common}
     good = {r.term: r.n for r in counts("toxic <= 0", set(bad)).collect()}
     weighed = []
@@ -128,7 +137,7 @@ def fit_toxicity(labelled: DataFrame, limit: int = TRAINING_TEXTS, exceptions: S
     weights: dict[str, float] = {}
     taken: set[str] = set()
     for _, _, term, weight in sorted(weighed):
-        if len(weights) < TERMS and term not in taken and not any(term[:n] in weights for n in range(3, len(term))):
+        if len(weights) < terms and term not in taken and not any(term[:n] in weights for n in range(3, len(term))):
             weights[term] = weight
             taken.update(term[:n] for n in range(3, len(term)))
     model = Toxicity(weights, exceptions)
