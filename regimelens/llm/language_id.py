@@ -10,13 +10,14 @@ on which one ridge regression for each language tells it from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regimelens.llm.words import text_bytes, text_slices
@@ -26,6 +27,8 @@ WIDTH = 1 << 14
 BLOCK_BYTES = 2048
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS = 400
+#: Tasks that set up the regression; each sends a matrix of landmarks by landmarks to the driver.
+FIT_TASKS = 16
 RIDGE = 1e-3
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -89,24 +92,29 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and ``lang``.
 
-    At most ``per_language`` texts of each language are used, chosen by a hash of
-    doc_id; rows with a null, and texts without words, are left out.  One block
-    of each text, also chosen by hash, enters the regression.
+    About ``per_language`` texts of each language are used at most, chosen by a
+    hash of doc_id; rows with a null, and texts without words, are left out.  All
+    blocks of these texts enter the regression, and each text counts once,
+    whatever its length.  The landmarks are blocks of ``landmarks`` of them.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = labelled.where("lang is not null and doc_id is not null")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    texts = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id").where("text is not null")
+    known = labelled.where("lang is not null and doc_id is not null and text is not null")
+    sizes = dict(map(tuple, known.groupBy("lang").count().collect()))
+    if not sizes:
+        return LanguageModel([], np.zeros((WIDTH, 0), np.float32))
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)))[F.col("lang")]
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**9)) < share * 10**9)
+    texts = drawn.select("doc_id", "text", "lang").checkpoint()
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, part in text_slices(batch.column(1), 512 << 10):
-                held, owner, lengths = presence(part)
+                held, owner, _ = presence(part)
                 if not len(owner):
                     continue
-                # The middle block stands for its text: the first may be a title or a banner.
+                # One block of each text may become a landmark, at a place that its doc_id decides.
                 firsts = np.flatnonzero(np.diff(owner, prepend=-1))
-                pick = (firsts + np.append(firsts[1:], len(owner)) - 1) // 2
+                ids = batch.column(0).to_numpy()[at + owner[firsts]].astype(np.uint64)
+                pick = firsts + (ids * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % np.diff(firsts, append=len(owner))
                 bits = np.packbits(held[pick].astype(bool), axis=1)
                 rows = pa.array(at + owner[pick])
                 yield pa.RecordBatch.from_arrays(
@@ -114,21 +122,35 @@ def fit_languages(
                     ["doc_id", "lang", "held"],
                 )
 
-    rows = texts.select("doc_id", "text", "lang").mapInArrow(sample, "doc_id long, lang string, held binary").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.lang))
-    languages = sorted({r.lang for r in rows})
-    if not languages:
+    rows = texts.mapInArrow(sample, "doc_id long, lang string, held binary").collect()
+    if not rows:
         return LanguageModel([], np.zeros((WIDTH, 0), np.float32))
-    held = _unit(np.unpackbits(np.frombuffer(b"".join(r.held for r in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(np.float32))
-    marks = held[np.random.default_rng(7).permutation(len(held))[:landmarks]]
+    rows.sort(key=lambda r: (r.doc_id, r.lang))
+    used = Counter(r.lang for r in rows)
+    languages = sorted(used)
+    chosen = [rows[i].held for i in np.random.default_rng(7).permutation(len(rows))[:landmarks]]
+    marks = _unit(np.unpackbits(np.frombuffer(b"".join(chosen), np.uint8).reshape(len(chosen), -1), axis=1).astype(np.float32))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values[-1]
     root = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = (held @ marks.T) @ root
-    wanted = np.array([[r.lang == language for language in languages] for r in rows], np.float64)
-    share = 1 / np.maximum(wanted.sum(axis=0), 1)
-    balance = (wanted @ share)[:, None]
-    solved = np.linalg.solve(mapped.T @ (mapped * balance) + ridge * np.eye(mapped.shape[1]), mapped.T @ (wanted * balance))
+
+    def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """This task's part of the regression's normal equations, in which all languages weigh the same."""
+        left, right = np.zeros((root.shape[1], root.shape[1])), np.zeros((root.shape[1], len(languages)))
+        for batch in batches:
+            spoken = np.array([languages.index(x) if x in used else 0 for x in batch.column(2).to_pylist()], np.int64)
+            for at, part in text_slices(batch.column(1), 512 << 10):
+                held, owner, lengths = presence(part)
+                language = spoken[at + owner]
+                weight = lengths / np.bincount(owner, lengths)[owner] / np.array([used[x] for x in languages])[language]
+                mapped = (_unit(held) @ marks.T) @ root
+                left += mapped.T @ (mapped * weight[:, None])
+                right += mapped.T @ (np.eye(len(languages))[language] * weight[:, None])
+        yield pa.RecordBatch.from_arrays([pa.array([left.tobytes()]), pa.array([right.tobytes()])], ["left", "right"])
+
+    parts = texts.coalesce(FIT_TASKS).mapInArrow(equations, "left binary, right binary").collect()
+    left, right = (sum(np.frombuffer(p[i]) for p in parts).reshape(root.shape[1], -1) for i in (0, 1))
+    solved = np.linalg.solve(left + ridge * np.eye(len(left)), right)
     return LanguageModel(languages, (marks.T @ (root @ solved)).astype(np.float32))
 
 
