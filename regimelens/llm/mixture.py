@@ -67,14 +67,16 @@ def mix_sources(
     more.  Documents are ranked by random odds divided by their inclusion odds,
     and the first ones that fill the words still wanted are taken (Pareto order
     sampling).  ``preference`` multiplies a document's inclusion odds, 1 if
-    absent or null.  One document nearest in size to what is then missing or too
+    null.  By default it is the logarithm of the document's words, as fragments of
+    a few words teach little.  One document nearest in size to what is then missing or too
     much is added or left out.  The random numbers come from ``seed`` and
     doc_id, so reruns agree.  Null and empty texts have size 0 and are taken for
     whole copies only; null sources are one source.  Rows that repeat a doc_id
     are ranked together.
     """
-    prefer = F.coalesce(preference.cast("double"), F.lit(1.0)) if preference is not None else F.lit(1.0)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), prefer.alias("prefer")).checkpoint()
+    given = F.lit(None) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), given.cast("double").alias("prefer"))
+    sized = sized.withColumn("prefer", F.coalesce("prefer", F.log2(F.greatest("size", F.lit(1)) + 1))).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = targets.withColumn("whole", whole).withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
