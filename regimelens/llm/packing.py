@@ -12,45 +12,60 @@ from pyspark.sql import functions as F
 
 CAPACITIES = (512, 1024, 2048, 4096)
 OVERHEAD = 16
+#: Sequence length at which attention costs as much as all else, about six times a model's width.
+ATTENTION = 24_576
 SHARD_PIECES = 50_000
 
 
-def best_fit(lengths: Sequence[int], capacities: Sequence[int], overhead: int) -> tuple[list[int], list[int], list[int]]:
+def bin_cost(capacity: int, overhead: int = OVERHEAD, attention: int = ATTENTION) -> float:
+    """Cost of training on one sequence, in words: its length, a fixed part, and attention, which grows with the square."""
+    return capacity + overhead + capacity**2 / attention
+
+
+def best_fit(
+    lengths: Sequence[int], capacities: Sequence[int], overhead: int = OVERHEAD, attention: int = ATTENTION
+) -> tuple[list[int], list[int], list[int]]:
     """Pack pieces, given longest first: the bin and offset of each piece, and the capacity of each bin.
 
     A piece goes into the open bin that it fills best.  If none has room, a bin
-    opens in the size that costs least for each word it can still expect: a bin
-    costs its capacity plus ``overhead``, and expects at most the words that are
-    left.  At the end each bin shrinks to the smallest capacity that holds its
-    contents.
+    opens in the size that costs least for each word it will hold.  For that, each
+    size is filled on trial with the longest remaining pieces that fit.  At the
+    end each bin shrinks to the smallest capacity that holds its contents.
     """
     capacities = sorted(capacities)
-    left = sum(lengths)
+    shrunk = lambda used: capacities[bisect_left(capacities, used)]
+    falling = [-n for n in lengths]
+
+    def filled(at: int, capacity: int) -> int:
+        room = capacity - lengths[at]
+        while room and (at := bisect_left(falling, -room, at + 1)) < len(lengths):
+            room -= lengths[at]
+        return capacity - room
+
     room: list[tuple[int, int]] = []
     opened: list[int] = []
     used: list[int] = []
     bins, offsets = [], []
-    for length in lengths:
+    for piece, length in enumerate(lengths):
         at = bisect_left(room, (length, -1))
         if at < len(room):
             _, bin_id = room.pop(at)
         else:
-            size = min((c for c in capacities if c >= length), key=lambda c: ((c + overhead) / min(c, left), c))
+            trials = [(filled(piece, c), c) for c in capacities if c >= length]
             bin_id = len(opened)
-            opened.append(size)
+            opened.append(min(trials, key=lambda t: (bin_cost(shrunk(t[0]), overhead, attention) / t[0], t[1]))[1])
             used.append(0)
         bins.append(bin_id)
         offsets.append(used[bin_id])
         used[bin_id] += length
-        left -= length
         if used[bin_id] < opened[bin_id]:
             insort(room, (opened[bin_id] - used[bin_id], bin_id))
-    return bins, offsets, [capacities[bisect_left(capacities, u)] for u in used]
+    return bins, offsets, [shrunk(u) for u in used]
 
 
 def pack_documents(
     docs: DataFrame, size: str = "n_words", capacities: Sequence[int] = CAPACITIES, overhead: int = OVERHEAD,
-    shard_pieces: int = SHARD_PIECES,
+    attention: int = ATTENTION, shard_pieces: int = SHARD_PIECES,
 ) -> DataFrame:
     """Assign documents to sequences whose lengths come from ``capacities``.
 
@@ -62,7 +77,8 @@ def pack_documents(
 
     A document longer than the largest capacity is cut into pieces of that
     length and a rest.  Pieces are dealt at random to shards of about
-    ``shard_pieces``, and each shard is packed by :func:`best_fit`.  A document
+    ``shard_pieces``, and each shard is packed by :func:`best_fit`, where
+    a sequence costs what :func:`bin_cost` says.  A document
     with null or zero length gets one row of length 0 without a sequence.
     Repeated rows are packed once each.
     """
@@ -77,7 +93,7 @@ def pack_documents(
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("row", "ascending"), ("start", "ascending")])
-        bins, offsets, sizes = best_fit(table["length"].to_pylist(), capacities, overhead)
+        bins, offsets, sizes = best_fit(table["length"].to_pylist(), capacities, overhead, attention)
         sequence = np.array(bins, np.int64) * shards + table["shard"][0].as_py()
         return pa.table(
             {

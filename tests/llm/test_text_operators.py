@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mix
@@ -17,9 +18,9 @@ from regimelens.llm.fuzzy_lines import deduplicate_lines, similar_lines
 from regimelens.llm.language_id import fit_languages, identify_languages
 from regimelens.llm.mixture import mix_sources
 from regimelens.llm.near_documents import near_documents
-from regimelens.llm.packing import best_fit, pack_documents
+from regimelens.llm.packing import best_fit, bin_cost, pack_documents
 from regimelens.llm.repeated_passages import remove_repeated_passages, repeated_factors
-from regimelens.llm.token_attribution import attribute, section_tokens
+from regimelens.llm.token_attribution import PATTERN, attribute, encode, section_tokens
 from regimelens.llm.toxicity import EXCEPTIONS, Toxicity, evidence, fit_toxicity, score_toxicity
 
 
@@ -254,3 +255,50 @@ def test_mixture_does_not_depend_on_partitions(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     copies = [{r.doc_id: r.copies for r in mix_sources(docs.repartition(n)).collect()} for n in (3, 7)]
     assert copies[0] == copies[1]
+
+
+def test_sequence_lengths_are_chosen_together():
+    """The plan costs less than with any one length, and short pieces do not open long sequences."""
+    rng = random.Random(9)
+    lengths = sorted((min(4096, int(rng.lognormvariate(6, 1)) + 1) for _ in range(3000)), reverse=True)
+    sizes = (512, 1024, 2048, 4096)
+    cost = lambda plan: sum(map(bin_cost, plan[2]))
+    plan = best_fit(lengths, sizes)
+    assert cost(plan) < cost(best_fit(lengths, (4096,))) and len(set(plan[2])) == 4
+    for size in sizes[:-1]:
+        short = [n for n in lengths if n <= size]
+        assert cost(best_fit(short, sizes)) <= 1.001 * cost(best_fit(short, (size,)))
+    assert best_fit([500] * 16, sizes)[2] == [512] * 16
+    assert best_fit([700, 324, 324], sizes)[2] == [1024, 512]
+
+
+def test_long_white_space(spark):
+    encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks={bytes([i]): i for i in range(256)} | {b"  ": 256, b" a": 257, b"    ": 258}, special_tokens={})
+    for space in (" " * 20_001, "\n" * 15_000 + " ", "\u2003 " * 8_000, " " * 12_000 + "\t"):
+        for text in (space, f"a{space}", f"{space}a", f"b {space}a.{space}12{space}"):
+            assert encode(encoding, text) == encoding.encode_ordinary(text)
+    long = spark.createDataFrame([(1, "one" + " " * 1_500_000 + "two")], "doc_id long, text string")
+    assert section_tokens(long).first().n_tokens > 2
+
+
+def test_exceptions_in_long_texts():
+    """Terms inside a harmless phrase do not count, however many there are."""
+    matcher = Toxicity({"trash": 1.0}, ("trash can", "trash", "my trash can lid")).matcher()
+    assert evidence("trash can " * 160_000, matcher) == 0
+    matcher = Toxicity({"trash": 1.0}, ("trash can",)).matcher()
+    assert evidence("trash can trash " * 100_000, matcher) == pytest.approx(100_000 / (1 + math.log1p(1_600_000 / 5000)))
+
+
+def test_languages_learn_from_whole_texts(spark):
+    """What tells two invented languages apart stands at the end of the training texts only."""
+    ends = {"aa": "taro mika sona relo ", "bb": "grscht plomf stirk brenk "}
+    rows = [(i, "0 1 2 3 4 5 6 7 8 9 " * 500 + ends[lang] * 60, lang) for i in range(20) for lang in (("aa", "bb")[i % 2],)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, ends["aa"]), (2, ends["bb"])], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(asked, model).collect()} == {1: "aa", 2: "bb"}
+
+
+def test_fragments_are_drawn_less_often(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.repeat(F.lit("a "), (F.col("id") % 2 * 62 + 1).cast("int")).alias("text"))
+    taken = dict(map(tuple, mix_sources(docs, weights=(1.0,), share=0.5).groupBy("size").agg(F.sum("copies")).collect()))
+    assert taken[63] > 1.5 * taken[1] > 0
