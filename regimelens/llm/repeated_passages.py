@@ -5,8 +5,8 @@ The reference is the corpus itself, cut into blocks by content: a window of
 4-grams in it.  Equal windows therefore always lie in one block, and consecutive
 windows mostly do.  Each block is indexed by window, with the first document and
 position that hold it.  Every document's stretches in the block are factored
-against that index: a factor runs on while the reference runs on beside it, and
-at its boundary the next window is looked up anew.
+against that index: a factor runs on for as long as the text it follows agrees,
+and at its boundary the next window is looked up anew.
 """
 
 from __future__ import annotations
@@ -44,21 +44,44 @@ def _first_places(codes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np
 def factors(codes: np.ndarray, docs: np.ndarray, starts: np.ndarray, window: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Factors of windows that a document with a smaller id also has, and which windows they cover.
 
-    Windows come in order of position within each stretch.
+    Windows come in order of position within each stretch.  A factor begins at
+    the first place that its window has, and follows that text for as long as
+    both agree.  Only then the next window is looked up anew.
     """
     if not len(codes):
         return [np.empty(0, np.int64)] * 5, np.zeros(0, bool)
     first = _first_places(codes, docs, starts)
-    ref_doc, ref_start = docs[first], starts[first]
-    copied = ref_doc < docs
-    goes_on = np.zeros(len(codes), bool)
-    goes_on[1:] = (
-        copied[1:] & copied[:-1] & (docs[1:] == docs[:-1]) & (starts[1:] == starts[:-1] + 1)
-        & (ref_doc[1:] == ref_doc[:-1]) & (ref_start[1:] == ref_start[:-1] + 1)
-    )
+    copied = docs[first] < docs
+    # Whether a window follows the one before it in the same text.
+    follows = np.concatenate(([False], (docs[1:] == docs[:-1]) & (starts[1:] == starts[:-1] + 1)))
+    goes_on = follows & copied & np.concatenate(([False], copied[:-1] & (first[1:] == first[:-1] + 1))) & follows[first]
     begins = np.flatnonzero(copied & ~goes_on)
-    ends = np.flatnonzero(copied & ~np.concatenate((goes_on[1:], [False])))
-    return [docs[begins], starts[begins], ends - begins + window, ref_doc[begins], ref_start[begins]], copied
+    ends = np.flatnonzero(copied & ~np.concatenate((goes_on[1:], [False]))) + 1
+
+    # Where the first places jump although the copied passage goes on, the text followed so far may go on as well.
+    jumps = np.flatnonzero(follows[begins] & copied[begins - 1])
+    if len(jumps):
+        found, reached = [], 0
+        jumping = np.zeros(len(begins) + 1, bool)
+        jumping[jumps] = True
+        for begin, end, jump in zip(begins.tolist(), ends.tolist(), jumping[1:].tolist()):
+            begin = max(begin, reached)
+            if begin < end:
+                reached = end + _agreeing(codes, follows, end, int(first[begin]) + end - begin) if jump else end
+                found.append((begin, reached))
+        begins, ends = np.array(found).T
+    return [docs[begins], starts[begins], ends - begins + window - 1, docs[first[begins]], starts[first[begins]]], copied
+
+
+def _agreeing(codes: np.ndarray, follows: np.ndarray, a: int, b: int) -> int:
+    """How many windows from ``a`` and from ``b`` on are equal and follow each other in their texts."""
+    total, step = 0, 32
+    while size := min(step, len(codes) - max(a, b)):
+        same = follows[a : a + size] & follows[b : b + size] & (codes[a : a + size] == codes[b : b + size])
+        if not same.all():
+            return total + int(same.argmin())
+        total, a, b, step = total + size, a + size, b + size, 2 * step
+    return total
 
 
 def _router(window: int, blocks: int):

@@ -68,6 +68,15 @@ def test_repeated_passages(docs, texts, no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_factors_follow_one_text(spark):
+    """A passage copied from one document is one factor, although an even earlier one holds its middle."""
+    words = [f"w{i}" for i in range(90)]
+    rows = [(1, " ".join(["v", *words[20:40]])), (2, " ".join(["x", *words])), (3, " ".join(["y", *words, "z"])), (4, " ".join(words[15:50]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted(map(tuple, repeated_factors(docs).select("doc_id", "start", "n_words", "ref_doc", "ref_start").collect()))
+    assert found == [(2, 21, 20, 1, 1), (3, 1, 90, 2, 1), (4, 0, 35, 2, 16)]
+
+
 def test_near_documents(docs, texts, no_docs):
     sets = {}
     for i, text in texts:
