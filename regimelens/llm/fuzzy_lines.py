@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimelens.llm.components import connected_components
@@ -17,6 +17,8 @@ ROWS = 3
 BROADCAST_IDS = 2_000_000
 #: Runs whose frequency is sent to every task at most.
 BROADCAST_RUNS = 1_000_000
+#: Bytes of places of removed lines that are sent to every task at most; more are joined by shuffling the documents.
+BROADCAST_PLACES = 128 << 20
 
 
 def shingles(lines: DataFrame, width: int = SHINGLE, hashed: Callable[[Column], Column] = F.hash) -> DataFrame:
@@ -62,11 +64,14 @@ def _sharing_rare_runs(lines: DataFrame, threshold: float) -> DataFrame:
     size, rest, slack = F.col("size"), F.col("rest"), 1e-6
     starts = ordered.withColumn("size", F.size("runs")).withColumn("runs", F.slice("runs", 1, F.floor(size * (1 - threshold) + slack).cast("int") + 1))
     starts = starts.select("id", "part", "size", F.posexplode("runs").alias("at", "run"))
-    starts = starts.select("id", "part", "size", (size - F.col("at")).alias("rest"), F.col("run.h").alias("h")).checkpoint()
+    starts = starts.select("id", "part", "size", (size - F.col("at")).alias("rest"), F.col("run.h").alias("h"))
+    # Most runs are held by one part only and make no pairs: they go before anything is stored.
+    holders = Window.partitionBy("h")
+    starts = starts.withColumns({"low": F.min("part").over(holders), "high": F.max("part").over(holders)}).where("low < high").drop("low", "high").checkpoint()
 
     # Lines of the part that holds a run most often meet only those of other parts, so that a large part is not joined with itself.
-    parts = starts.groupBy("h", "part").agg(F.count("*").alias("n")).groupBy("h").agg(F.max_by("part", "n").alias("main"), F.count("*").alias("parts"))
-    placed = starts.join(parts.where("parts > 1"), "h").withColumn("free", F.col("part") != F.col("main"))
+    parts = starts.groupBy("h", "part").agg(F.count("*").alias("n")).groupBy("h").agg(F.max_by("part", "n").alias("main"))
+    placed = starts.join(parts, "h").withColumn("free", F.col("part") != F.col("main"))
     share = threshold / (1 + threshold)
     shorter = placed.where(rest >= 2 * share * size - slack).select("h", "free", *(F.col(c).alias(f"{c}_a") for c in ("id", "part", "size", "rest")))
     longer = placed.withColumn("free", F.explode(F.when(F.col("free"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
@@ -95,16 +100,16 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     keys = [F.xxhash64(F.lit(band), *(f"m{band * rows + i}" for i in range(rows))) for band in range(bands)]
     # Similar lines seldom differ much in length: a class spans a fifth.
     members = signed.select("id", F.floor(F.log(1.25, F.col("last") + 1)).alias("length"), F.explode(F.array(*keys)).alias("key"))
-    heads = members.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("held")).where("held > 1")
-    met = members.join(heads, "key").checkpoint()
+    # Windows keep the rows where they are, so that all lines move to their buckets only once.
+    bucket, alike = Window.partitionBy("key"), Window.partitionBy("key", "length")
+    met = members.withColumns({"head": F.min("id").over(bucket), "held": F.count("*").over(bucket)}).where("held > 1")
+    met = met.withColumn("alike", F.min("id").over(alike)).drop("length").checkpoint()
 
     wanted = met.select("id").distinct().checkpoint()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")).checkpoint()
-    alike = met.groupBy("key", "length").agg(F.min("id").alias("head"))
-    ties = met.select("id", "head").union(met.select("id", "key", "length").join(alike, ["key", "length"]).select("id", "head")).where("id <> head")
-    ties = ties.distinct().select(F.col("id").alias("a"), F.col("head").alias("b"))
+    ties = met.select(F.col("id").alias("a"), F.explode(F.array("head", "alike")).alias("b")).where("a <> b").distinct()
     # A filter right on the comparison would be planned below it and work out the sets once for each mention.
     compared = _compared(ties, texts).checkpoint()
     near = compared.where(F.col("similarity") >= threshold).select("a", "b")
@@ -143,7 +148,9 @@ def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int
     repeated = places.where("first <> kept or last <> kept").select("id", "kept")
 
     gone = every.select("doc_id", "at", "id").join(repeated, "id").where(place != F.col("kept"))
-    gone = gone.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("at").alias("gone"))
+    gone = gone.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("at").alias("gone")).checkpoint()
+    if (gone.agg(F.sum(F.size("gone") * 4 + 64)).first()[0] or 0) <= BROADCAST_PLACES:
+        gone = F.broadcast(gone)
 
     # The columns of ``docs`` travel as one, so that none clashes with the names used here.
     cut = docs.select(F.struct(*docs.columns).alias("doc")).join(gone, F.col("doc.doc_id") == F.col("gone_from"), "left")

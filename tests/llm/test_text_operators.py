@@ -118,6 +118,15 @@ def test_lines(spark, docs, no_docs):
     assert deduplicate_lines(no_docs).count() == 0
 
 
+def test_texts_stay_in_place_if_few_lines_go(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"line {i % 3}\nanother line {i}") for i in range(9)], "doc_id long, text string")
+    found = deduplicate_lines(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    monkeypatch.setattr("regimelens.llm.fuzzy_lines.BROADCAST_PLACES", 0)
+    assert sorted(found.collect()) == sorted(deduplicate_lines(docs).collect())
+
+
 def joined(spark, pairs):
     """For each pair of lines, whether both end in one group."""
     lines = spark.createDataFrame([(x,) for pair in pairs for x in pair], "line string").select(F.xxhash64("line").alias("id"), "line")
