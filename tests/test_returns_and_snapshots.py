@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from regimelens.plans.backtest import forward_returns
 from regimelens.plans.screening import METRIC_COLUMNS, known_snapshots
 
 
@@ -13,6 +14,18 @@ def day(n: int) -> dt.date:
     return dt.date(2020, 1, 1) + dt.timedelta(n)
 
 
+def test_returns_over_gaps(spark):
+    closes = {"A": {0: 1.0, 3: 2.0, 9: 5.0}, "B": {3: 4.0, 5: 8.0, 7: 2.0}, "C": {1: 3.0}, "D": {0: 2.0, 5: None, 7: 3.0}}
+    trades = [(0, 3), (3, 7), (0, 7), (5, 9), (3, 9), (3, 5)]
+    prices = spark.createDataFrame([(s, day(n), c) for s, held in closes.items() for n, c in held.items()], "symbol string, date date, close double")
+    horizons = spark.createDataFrame([(day(a), day(b)) for a, b in trades * 2], "entry_date date, exit_date date")
+    found = forward_returns(prices, horizons)
+    expected = {(s, day(a), day(b), held[b] / held[a] - 1) for s, held in closes.items() for a, b in trades if held.get(a) and held.get(b)}
+    rows = [tuple(r) for r in found.select("symbol", "entry_date", "exit_date", "ret").collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+    assert "map_from_entries" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_snapshots_of_few_rows_use_many_tasks(spark):
     metrics = spark.range(40).select(
         F.concat(F.lit("S"), F.col("id") % 20).alias("symbol"), F.when(F.col("id") < 20, F.lit(day(0))).otherwise(F.lit(day(10))).alias("date"),
