@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimelens.llm.components import connected_components
+from regimelens.session import new_work_dir, stored
 
 SHINGLE = 9
 THRESHOLD = 0.8
-BANDS = 7
-ROWS = 3
+BANDS = 14
+ROWS = 4
+#: Values that the bands are made of; each is in several bands.
+VALUES = 24
 #: Ids that are sent to every task at most, about 64 MB; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
 #: Runs whose frequency is sent to every task at most.
@@ -35,17 +38,18 @@ def shingles(lines: DataFrame, width: int = SHINGLE, hashed: Callable[[Column],
 
 def _compared(pairs: DataFrame, texts: DataFrame, width: int = SHINGLE) -> DataFrame:
     """Jaccard similarity of the character runs of each pair ``a``, ``b``, as ``similarity``; ``texts`` has ``id`` and ``line``."""
-    # One pass of a regular expression that looks ahead finds all runs; a line shorter than ``width`` is one run.
-    pattern = F.lit(rf"(?s)(?=(.{{{width}}}|^.{{0,{width - 1}}}\z))")
-    left, right = (texts.select(F.col("id").alias(k), F.col("line").alias(f"line_{k}")) for k in ("a", "b"))
-    held = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", *(F.regexp_extract_all(f"line_{k}", pattern, F.lit(1)).alias(f"runs_{k}") for k in ("a", "b"))
-    )
+    left, right = (texts.select(F.col("id").alias(k), F.encode("line", "UTF-16BE").alias(f"line_{k}")) for k in ("a", "b"))
+
+    def runs(line: str) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.length(line) / 2 - width, F.lit(0)).cast("int"))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(line, 2 * at + 1, 2 * width)))
+
+    held = pairs.join(left, "a").join(right, "b").select("a", "b", *(runs(f"line_{k}").alias(f"runs_{k}") for k in ("a", "b")))
     common, either = F.size(F.array_intersect("runs_a", "runs_b")), F.size(F.array_union("runs_a", "runs_b"))
     return held.select("a", "b", (common / either).alias("similarity"))
 
 
-def _sharing_rare_runs(lines: DataFrame, threshold: float) -> DataFrame:
+def _sharing_rare_runs(lines: DataFrame, threshold: float, folder: str) -> DataFrame:
     """Pairs ``a``, ``b`` of lines from different parts, among them all whose similarity reaches ``threshold``.
 
     ``lines`` has ``id``, ``part`` and ``line``.  If the runs of all lines are put
@@ -54,9 +58,11 @@ def _sharing_rare_runs(lines: DataFrame, threshold: float) -> DataFrame:
     make pairs, unless it makes the lines similar.
     """
     # Any order gives all pairs, so a sample of the lines is enough to tell which runs are common.
-    sample = lines.where("pmod(id, 8) = 0")
-    least = (sample.agg(F.sum(F.length("line"))).first()[0] or 0) // BROADCAST_RUNS + 1
-    common = shingles(sample, hashed=F.xxhash64).groupBy("h").agg(F.count("*").alias("n")).where(F.col("n") > least)
+    counts = shingles(lines.where("pmod(id, 4) = 0"), hashed=F.xxhash64).groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
+    counts = stored(counts, f"{folder}/common")
+    above = Window.orderBy(F.desc("n"))
+    fit = counts.groupBy("n").agg(F.count("*").alias("runs")).withColumn("runs", F.sum("runs").over(above)).where(F.col("runs") <= BROADCAST_RUNS)
+    common = counts.where(F.col("n") >= F.lit(fit.agg(F.min("n")).first()[0]))
     runs = shingles(lines.repartition("id"), hashed=F.xxhash64).join(F.broadcast(common), "h", "left")
     ordered = runs.groupBy("id", "part").agg(F.sort_array(F.collect_set(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h"))).alias("runs"))
 
@@ -67,7 +73,8 @@ def _sharing_rare_runs(lines: DataFrame, threshold: float) -> DataFrame:
     starts = starts.select("id", "part", "size", (size - F.col("at")).alias("rest"), F.col("run.h").alias("h"))
     # Most runs are held by one part only and make no pairs: they go before anything is stored.
     holders = Window.partitionBy("h")
-    starts = starts.withColumns({"low": F.min("part").over(holders), "high": F.max("part").over(holders)}).where("low < high").drop("low", "high").checkpoint()
+    starts = starts.withColumns({"low": F.min("part").over(holders), "high": F.max("part").over(holders)}).where("low < high").drop("low", "high")
+    starts = stored(starts, f"{folder}/starts")
 
     # Lines of the part that holds a run most often meet only those of other parts, so that a large part is not joined with itself.
     parts = starts.groupBy("h", "part").agg(F.count("*").alias("n")).groupBy("h").agg(F.max_by("part", "n").alias("main"))
@@ -81,45 +88,55 @@ def _sharing_rare_runs(lines: DataFrame, threshold: float) -> DataFrame:
     return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, path: str) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose similarity reaches ``threshold``; each is compared once."""
+    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # A filter right on the comparison would be planned below it and work out the sets once for each mention.
+    return stored(_compared(pairs, texts), path).where(F.col("similarity") >= threshold).select("a", "b")
+
+
+def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lines of the buckets that hold several groups: ``key``, ``id`` and ``part``, the group."""
+    placed = met.where("held > 2").select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.select("key", "id", F.coalesce("component", "id").alias("part"))
+    mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    return placed.join(mixed, "key")
+
+
 def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Groups of different lines that are similar, as ``node`` and ``component``.
 
     ``lines`` has ``id``, a 64-bit hash of the line, and ``line``; repeats are
     expected.  Lines meet if all ``rows`` values of one of ``bands`` are equal.
-    Each line is then compared with the smallest line of its bucket, and with the
-    smallest one there of about its length, once for each band.  Where this
-    leaves the others of a bucket in several groups, the similar pairs among them
-    are found over their rarest runs.  So every similar pair that meets ends in
-    one group, also where very many lines share a passage.
+    Each line is then compared with the line of its bucket that meets most
+    others.  Where this leaves a bucket in several groups, the similar pairs
+    among its lines are found over their rarest runs.  So every similar pair that
+    meets ends in one group, also where very many lines share a passage.
     """
     # The value nearest to a constant, bit by bit, is as good a minimum as any, and costs one operation.  The constants
     # take both signs, as else negative values would always win.
-    constants = [(0x9E3779B9 * (i + 1) + 2**31) % 2**32 - 2**31 for i in range(bands * rows)]
+    n = max(VALUES, rows * rows)
+    constants = [(0x9E3779B9 * (i + 1) + 2**31) % 2**32 - 2**31 for i in range(n)]
     minima = [F.min(F.col("h").bitwiseXOR(F.lit(c).cast("int"))).alias(f"m{i}") for i, c in enumerate(constants)]
-    signed = shingles(lines).groupBy("id", "last").agg(*minima)
-    keys = [F.xxhash64(F.lit(band), *(f"m{band * rows + i}" for i in range(rows))) for band in range(bands)]
-    # Similar lines seldom differ much in length: a class spans a fifth.
-    members = signed.select("id", F.floor(F.log(1.25, F.col("last") + 1)).alias("length"), F.explode(F.array(*keys)).alias("key"))
-    # Windows keep the rows where they are, so that all lines move to their buckets only once.
-    bucket, alike = Window.partitionBy("key"), Window.partitionBy("key", "length")
-    met = members.withColumns({"head": F.min("id").over(bucket), "held": F.count("*").over(bucket)}).where("held > 1")
-    met = met.withColumn("alike", F.min("id").over(alike)).drop("length").checkpoint()
-
-    wanted = met.select("id").distinct().checkpoint()
+    signed = shingles(lines).groupBy("id").agg(*minima)
+    # Bands share values at distances that are squares, so that hardly two bands have more than one in common.
+    keys = [F.xxhash64(F.lit(band), *(f"m{(band * n // bands + i * i) % n}" for i in range(rows))) for band in range(bands)]
+    members = signed.select("id", F.explode(F.array(*keys)).alias("key"))
+    folder = new_work_dir(lines.sparkSession, "lines")
+    # A window keeps the rows where they are, so that all lines move to their buckets only once.
+    met = stored(members.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1"), f"{folder}/met")
+
+    # A line with few changes of its own meets most of those that were made from one text, and is similar to most of them.
+    central = stored(met.groupBy("id").agg(F.struct(F.sum("held").alias("met"), "id").alias("rank")), f"{folder}/central")
+    wanted = central.select("id")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    texts = lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")).checkpoint()
-    ties = met.select(F.col("id").alias("a"), F.explode(F.array("head", "alike")).alias("b")).where("a <> b").distinct()
-    # A filter right on the comparison would be planned below it and work out the sets once for each mention.
-    compared = _compared(ties, texts).checkpoint()
-    near = compared.where(F.col("similarity") >= threshold).select("a", "b")
-
-    groups = connected_components(near).withColumnRenamed("node", "id")
-    others = met.where("held > 2 and id <> head").select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
-    mixed = others.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    split = others.join(mixed, "key").select("id", "part").distinct().checkpoint()
-    rest = _compared(_sharing_rare_runs(texts.join(split, "id"), threshold), texts).checkpoint()
-    return connected_components(near.union(rest.where(F.col("similarity") >= threshold).select("a", "b")))
+    texts = stored(lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")), f"{folder}/texts")
+    heads = met.join(central, "id").groupBy("key").agg(F.max("rank").alias("head"))
+    near = _similar(met.join(heads, "key").select(F.col("id").alias("a"), F.col("head.id").alias("b")), texts, threshold, f"{folder}/near")
+    split = stored(_apart(met, connected_components(near)).select("id", "part").distinct(), f"{folder}/split")
+    rest = _sharing_rare_runs(texts.join(split, "id"), threshold, folder)
+    return connected_components(near.union(_similar(rest, texts, threshold, f"{folder}/rest")))
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -148,7 +165,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int
     repeated = places.where("first <> kept or last <> kept").select("id", "kept")
 
     gone = every.select("doc_id", "at", "id").join(repeated, "id").where(place != F.col("kept"))
-    gone = gone.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("at").alias("gone")).checkpoint()
+    gone = gone.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("at").alias("gone"))
+    gone = stored(gone, f"{new_work_dir(docs.sparkSession, 'lines')}/gone")
     if (gone.agg(F.sum(F.size("gone") * 4 + 64)).first()[0] or 0) <= BROADCAST_PLACES:
         gone = F.broadcast(gone)
 

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mix
+from regimelens.llm import fuzzy_lines
 from regimelens.llm.components import connected_components
 from regimelens.llm.fuzzy_lines import deduplicate_lines, similar_lines
 from regimelens.llm.language_id import fit_languages, identify_languages
@@ -148,6 +149,16 @@ def test_similar_lines_of_each_length(spark):
     assert all(sum(found[i : i + 150]) >= 147 for i in range(0, 600, 150))
 
 
+def test_unrelated_lines_are_seldom_compared(spark, monkeypatch):
+    """Few of the 8 million pairs of lines that share runs of characters by chance meet."""
+    rng, compared = random.Random(7), []
+    lines = spark.createDataFrame([("".join(rng.choices("ab", k=40)),) for _ in range(4000)], "line string")
+    compare = fuzzy_lines._compared
+    monkeypatch.setattr(fuzzy_lines, "_compared", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    similar_lines(lines.select(F.xxhash64("line").alias("id"), "line"))
+    assert sum(compared) < 100_000
+
+
 def test_packing(docs, no_docs, texts):
     sizes = {i: len((t or "").split()) for i, t in texts}
     sized = docs.select("doc_id", F.create_map(*[F.lit(x) for kv in sizes.items() for x in kv])[F.col("doc_id")].alias("n_words"))
