@@ -26,7 +26,7 @@ from regimelens.llm.words import text_bytes, text_slices
 
 BYTE_MODEL = "byte_bpe_50k.json"
 #: Text handled at once; a token of a word not seen before takes about 200 bytes for a moment.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 #: Documents whose links are looked up at once.
 ROWS = 256
 # Bytes that end a character that some tokenizer takes for white space.
@@ -155,6 +155,8 @@ def align_tokens(docs: DataFrame, byte_model: str | None = None, piece_model: st
                     ],
                     ["doc_id", "n_a", "n_b", "groups", "ends_a", "ends_b"],
                 )
+                # Memory of finished slices goes back to the machine, where the executor's other processes need it.
+                pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(align, ALIGNED)
 
