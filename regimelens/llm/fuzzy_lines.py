@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimelens.llm.components import connected_components
-from regimelens.session import new_work_dir, stored
+from regimelens.session import new_work_dir, written
 
 SHINGLE = 9
 THRESHOLD = 0.8
-BANDS = 14
+BANDS = 18
 ROWS = 4
 #: Values that the bands are made of; each is in several bands.
 VALUES = 24
@@ -59,7 +59,7 @@ def _sharing_rare_runs(lines: DataFrame, threshold: float, folder: str) -> DataF
     """
     # Any order gives all pairs, so a sample of the lines is enough to tell which runs are common.
     counts = shingles(lines.where("pmod(id, 4) = 0"), hashed=F.xxhash64).groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
-    counts = stored(counts, f"{folder}/common")
+    counts = written(counts, f"{folder}/common")
     above = Window.orderBy(F.desc("n"))
     fit = counts.groupBy("n").agg(F.count("*").alias("runs")).withColumn("runs", F.sum("runs").over(above)).where(F.col("runs") <= BROADCAST_RUNS)
     common = counts.where(F.col("n") >= F.lit(fit.agg(F.min("n")).first()[0]))
@@ -74,7 +74,7 @@ def _sharing_rare_runs(lines: DataFrame, threshold: float, folder: str) -> DataF
     # Most runs are held by one part only and make no pairs: they go before anything is stored.
     holders = Window.partitionBy("h")
     starts = starts.withColumns({"low": F.min("part").over(holders), "high": F.max("part").over(holders)}).where("low < high").drop("low", "high")
-    starts = stored(starts, f"{folder}/starts")
+    starts = written(starts, f"{folder}/starts")
 
     # Lines of the part that holds a run most often meet only those of other parts, so that a large part is not joined with itself.
     parts = starts.groupBy("h", "part").agg(F.count("*").alias("n")).groupBy("h").agg(F.max_by("part", "n").alias("main"))
@@ -92,7 +92,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, path: str) ->
     """Those of the pairs ``a``, ``b`` whose similarity reaches ``threshold``; each is compared once."""
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     # A filter right on the comparison would be planned below it and work out the sets once for each mention.
-    return stored(_compared(pairs, texts), path).where(F.col("similarity") >= threshold).select("a", "b")
+    return written(_compared(pairs, texts), path).where(F.col("similarity") >= threshold).select("a", "b")
 
 
 def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
@@ -124,17 +124,17 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     members = signed.select("id", F.explode(F.array(*keys)).alias("key"))
     folder = new_work_dir(lines.sparkSession, "lines")
     # A window keeps the rows where they are, so that all lines move to their buckets only once.
-    met = stored(members.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1"), f"{folder}/met")
+    met = written(members.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1"), f"{folder}/met")
 
     # A line with few changes of its own meets most of those that were made from one text, and is similar to most of them.
-    central = stored(met.groupBy("id").agg(F.struct(F.sum("held").alias("met"), "id").alias("rank")), f"{folder}/central")
+    central = written(met.groupBy("id").agg(F.struct(F.sum("held").alias("met"), "id").alias("rank")), f"{folder}/central")
     wanted = central.select("id")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    texts = stored(lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")), f"{folder}/texts")
+    texts = written(lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")), f"{folder}/texts")
     heads = met.join(central, "id").groupBy("key").agg(F.max("rank").alias("head"))
     near = _similar(met.join(heads, "key").select(F.col("id").alias("a"), F.col("head.id").alias("b")), texts, threshold, f"{folder}/near")
-    split = stored(_apart(met, connected_components(near)).select("id", "part").distinct(), f"{folder}/split")
+    split = written(_apart(met, connected_components(near)).select("id", "part").distinct(), f"{folder}/split")
     rest = _sharing_rare_runs(texts.join(split, "id"), threshold, folder)
     return connected_components(near.union(_similar(rest, texts, threshold, f"{folder}/rest")))
 
@@ -166,7 +166,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int
 
     gone = every.select("doc_id", "at", "id").join(repeated, "id").where(place != F.col("kept"))
     gone = gone.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("at").alias("gone"))
-    gone = stored(gone, f"{new_work_dir(docs.sparkSession, 'lines')}/gone")
+    gone = written(gone, f"{new_work_dir(docs.sparkSession, 'lines')}/gone")
     if (gone.agg(F.sum(F.size("gone") * 4 + 64)).first()[0] or 0) <= BROADCAST_PLACES:
         gone = F.broadcast(gone)
 
