@@ -40,7 +40,7 @@ from regimelens.plans import macro
 from regimelens.plans import prices as px
 from regimelens.plans import screening as sc
 from regimelens.plans import universe as un
-from regimelens.session import materialize
+from regimelens.session import materialize, new_work_dir, written
 from regimelens.sources import payloads as pl
 from regimelens.sources.downloads import download_status, read_downloads
 from regimelens.sources.sinks import write_screen_csv
@@ -187,7 +187,8 @@ def load_downloads(spark: SparkSession, raw: str, store: str, folder: str) -> Da
     raw table ``price_batches``.  Returns what each column of each file held:
     (source, file_id, name, stored, first_date, last_date, last_value).
     """
-    series, prices = (materialize(read_downloads(spark, f"{folder}/{kind}")) for kind in ("series", "prices"))
+    values = new_work_dir(spark, "values")
+    series, prices = (written(read_downloads(spark, f"{folder}/{kind}"), f"{values}/{kind}") for kind in ("series", "prices"))
     fresh = macro.macro_regimes(series.select("vintage_id", F.col("name").alias("series_code"), F.col("date").alias("obs_date"), "value"))
     _commit(spark, store, "fed_macro", upsert(stored(spark, raw, store, "fed_macro"), fresh, ["date"]))
     bars = prices.select("batch_id", F.col("name").alias("symbol"), F.col("date").alias("bar_date"), to_number("value").alias("close"))
