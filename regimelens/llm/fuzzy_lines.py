@@ -16,6 +16,8 @@ BANDS = 18
 ROWS = 4
 #: Values that the bands are made of; each is in several bands.
 VALUES = 24
+#: Runs of a line that are handled in one row.
+STRIDE = 16
 #: Ids that are sent to every task at most, about 64 MB; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
 #: Runs whose frequency is sent to every task at most.
@@ -36,17 +38,32 @@ def shingles(lines: DataFrame, width: int = SHINGLE, hashed: Callable[[Column],
     return runs.withColumn("h", hashed(F.expr(f"substring(line, 2 * at + 1, {2 * width})"))).drop("line", "at")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, width: int = SHINGLE) -> DataFrame:
-    """Jaccard similarity of the character runs of each pair ``a``, ``b``, as ``similarity``; ``texts`` has ``id`` and ``line``."""
-    left, right = (texts.select(F.col("id").alias(k), F.encode("line", "UTF-16BE").alias(f"line_{k}")) for k in ("a", "b"))
+def strides(lines: DataFrame, width: int = SHINGLE) -> tuple[DataFrame, list[Column]]:
+    """The runs of :func:`shingles`, ``STRIDE`` of them in a row: the rows, and the columns with the hashes.
 
-    def runs(line: str) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.length(line) / 2 - width, F.lit(0)).cast("int"))
-        return F.transform(starts, lambda at: F.xxhash64(F.substring(line, 2 * at + 1, 2 * width)))
+    The last run of a line fills up its last row, so only use what repeats do not change.
+    """
+    units = lines.withColumn("line", F.encode("line", "UTF-16BE"))
+    last = F.greatest(F.length("line") - 2 * width, F.lit(0)) + 1
+    rows = units.withColumn("last", last).withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * STRIDE))))
+    hashes = {f"h{i}": F.hash(F.expr(f"substring(line, least(at + {2 * i}, last), {2 * width})")) for i in range(STRIDE)}
+    return rows.withColumns(hashes).drop("line", "last", "at"), [F.col(name) for name in hashes]
+
+
+def _run_sets(texts: DataFrame, width: int = SHINGLE) -> DataFrame:
+    """The different hashes that :func:`shingles` has for each line, as ``id`` and ``runs``; ``texts`` has ``id`` and ``line``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("line") - 2 * width, F.lit(0)) + 1, F.lit(2))
+    # The array of one binds the encoded line to a name: it is encoded once, not for each run.
+    runs = F.transform(F.array("line"), lambda line: F.transform(starts, lambda at: F.hash(F.substring(line, at, 2 * width))))
+    return texts.withColumn("line", F.encode("line", "UTF-16BE")).select("id", F.array_distinct(F.flatten(runs)).alias("runs"))
 
-    held = pairs.join(left, "a").join(right, "b").select("a", "b", *(runs(f"line_{k}").alias(f"runs_{k}") for k in ("a", "b")))
-    common, either = F.size(F.array_intersect("runs_a", "runs_b")), F.size(F.array_union("runs_a", "runs_b"))
-    return held.select("a", "b", (common / either).alias("similarity"))
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Jaccard similarity of the runs of each pair ``a``, ``b``, as ``similarity``; ``sets`` is from :func:`_run_sets`."""
+    left, right = (sets.select(F.col("id").alias(k), F.col("runs").alias(f"runs_{k}")) for k in ("a", "b"))
+    common = F.size(F.array_intersect("runs_a", "runs_b"))
+    held = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("runs_a") + F.size("runs_b")).alias("both"))
+    return held.select("a", "b", (F.col("common") / (F.col("both") - F.col("common"))).alias("similarity"))
 
 
 def _sharing_rare_runs(lines: DataFrame, threshold: float, folder: str) -> DataFrame:
@@ -62,15 +79,17 @@ def _sharing_rare_runs(lines: DataFrame, threshold: float, folder: str) -> DataF
     counts = written(counts, f"{folder}/common")
     above = Window.orderBy(F.desc("n"))
     fit = counts.groupBy("n").agg(F.count("*").alias("runs")).withColumn("runs", F.sum("runs").over(above)).where(F.col("runs") <= BROADCAST_RUNS)
-    common = counts.where(F.col("n") >= F.lit(fit.agg(F.min("n")).first()[0]))
+    common = counts.where(F.col("n") >= F.lit(fit.agg(F.min("n")).first()[0])).select("h", F.floor(8 * F.log2("n")).alias("n"))
     runs = shingles(lines.repartition("id"), hashed=F.xxhash64).join(F.broadcast(common), "h", "left")
-    ordered = runs.groupBy("id", "part").agg(F.sort_array(F.collect_set(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "h"))).alias("runs"))
+    # One number for each run, with its frequency in the first bits, is sorted much faster than a pair of numbers.
+    run = F.shiftleft(F.coalesce("n", F.lit(0)).cast("long"), 54).bitwiseOR(F.shiftrightunsigned("h", 10))
+    ordered = runs.groupBy("id", "part").agg(F.sort_array(F.collect_set(run)).alias("runs"))
 
     # ``rest`` runs from here on have to hold all that the two lines share.
     size, rest, slack = F.col("size"), F.col("rest"), 1e-6
     starts = ordered.withColumn("size", F.size("runs")).withColumn("runs", F.slice("runs", 1, F.floor(size * (1 - threshold) + slack).cast("int") + 1))
-    starts = starts.select("id", "part", "size", F.posexplode("runs").alias("at", "run"))
-    starts = starts.select("id", "part", "size", (size - F.col("at")).alias("rest"), F.col("run.h").alias("h"))
+    starts = starts.select("id", "part", "size", F.posexplode("runs").alias("at", "h"))
+    starts = starts.select("id", "part", "size", (size - F.col("at")).alias("rest"), "h")
     # Most runs are held by one part only and make no pairs: they go before anything is stored.
     holders = Window.partitionBy("h")
     starts = starts.withColumns({"low": F.min("part").over(holders), "high": F.max("part").over(holders)}).where("low < high").drop("low", "high")
@@ -88,11 +107,16 @@ def _sharing_rare_runs(lines: DataFrame, threshold: float, folder: str) -> DataF
     return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float, path: str) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float, path: str) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose similarity reaches ``threshold``; each is compared once."""
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     # A filter right on the comparison would be planned below it and work out the sets once for each mention.
-    return written(_compared(pairs, texts), path).where(F.col("similarity") >= threshold).select("a", "b")
+    return written(_compared(pairs, sets), path).where(F.col("similarity") >= threshold).select("a", "b")
+
+
+def _with_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines whose ``id`` is among the stored ``ids``, each of which is there once."""
+    return lines.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id")
 
 
 def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
@@ -117,8 +141,9 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     # take both signs, as else negative values would always win.
     n = max(VALUES, rows * rows)
     constants = [(0x9E3779B9 * (i + 1) + 2**31) % 2**32 - 2**31 for i in range(n)]
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit(c).cast("int"))).alias(f"m{i}") for i, c in enumerate(constants)]
-    signed = shingles(lines).groupBy("id").agg(*minima)
+    runs, hashes = strides(lines)
+    minima = [F.min(F.least(*(h.bitwiseXOR(F.lit(c).cast("int")) for h in hashes))).alias(f"m{i}") for i, c in enumerate(constants)]
+    signed = runs.groupBy("id").agg(*minima)
     # Bands share values at distances that are squares, so that hardly two bands have more than one in common.
     keys = [F.xxhash64(F.lit(band), *(f"m{(band * n // bands + i * i) % n}" for i in range(rows))) for band in range(bands)]
     members = signed.select("id", F.explode(F.array(*keys)).alias("key"))
@@ -128,15 +153,13 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
 
     # A line with few changes of its own meets most of those that were made from one text, and is similar to most of them.
     central = written(met.groupBy("id").agg(F.struct(F.sum("held").alias("met"), "id").alias("rank")), f"{folder}/central")
-    wanted = central.select("id")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    texts = written(lines.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line")), f"{folder}/texts")
+    texts = written(_with_ids(lines, central.select("id")).groupBy("id").agg(F.any_value("line").alias("line")), f"{folder}/texts")
+    sets = written(_run_sets(texts), f"{folder}/sets")
     heads = met.join(central, "id").groupBy("key").agg(F.max("rank").alias("head"))
-    near = _similar(met.join(heads, "key").select(F.col("id").alias("a"), F.col("head.id").alias("b")), texts, threshold, f"{folder}/near")
+    near = _similar(met.join(heads, "key").select(F.col("id").alias("a"), F.col("head.id").alias("b")), sets, threshold, f"{folder}/near")
     split = written(_apart(met, connected_components(near)).select("id", "part").distinct(), f"{folder}/split")
     rest = _sharing_rare_runs(texts.join(split, "id"), threshold, folder)
-    return connected_components(near.union(_similar(rest, texts, threshold, f"{folder}/rest")))
+    return connected_components(near.union(_similar(rest, sets, threshold, f"{folder}/rest")))
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -158,15 +181,22 @@ def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int
     lines = every.where("id is not null")
     groups = similar_lines(lines.select("id", "line"), threshold, bands, rows).withColumnRenamed("node", "id")
 
+    # Most lines are there once and like no other: they go before places are compared.
+    folder = new_work_dir(docs.sparkSession, "lines")
+    lines = written(lines.select("doc_id", "at", "id"), f"{folder}/placed")
+    repeats = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    listed = written(repeats.union(groups.select("id")).distinct(), f"{folder}/listed")
+    lines = _with_ids(lines, listed)
+
     place = F.struct("doc_id", "at")
     places = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     kept = groups.join(places, "id").groupBy("component").agg(F.min("first").alias("kept"))
     places = places.join(groups.join(kept, "component").select("id", "kept"), "id", "left").withColumn("kept", F.coalesce("kept", "first"))
     repeated = places.where("first <> kept or last <> kept").select("id", "kept")
 
-    gone = every.select("doc_id", "at", "id").join(repeated, "id").where(place != F.col("kept"))
+    gone = lines.join(repeated, "id").where(place != F.col("kept"))
     gone = gone.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_set("at").alias("gone"))
-    gone = written(gone, f"{new_work_dir(docs.sparkSession, 'lines')}/gone")
+    gone = written(gone, f"{folder}/gone")
     if (gone.agg(F.sum(F.size("gone") * 4 + 64)).first()[0] or 0) <= BROADCAST_PLACES:
         gone = F.broadcast(gone)
 

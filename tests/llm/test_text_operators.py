@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import mix
 from regimelens.llm import fuzzy_lines
 from regimelens.llm.components import connected_components
-from regimelens.llm.fuzzy_lines import deduplicate_lines, similar_lines
+from regimelens.llm.fuzzy_lines import STRIDE, deduplicate_lines, shingles, similar_lines, strides
 from regimelens.llm.language_id import fit_languages, identify_languages
 from regimelens.llm.mixture import mix_sources
 from regimelens.llm.near_documents import near_documents
@@ -135,6 +135,19 @@ def joined(spark, pairs):
     return [a in found and found[a] == found.get(b) for a, b in pairs]
 
 
+def test_many_runs_of_a_line_share_a_row(spark):
+    """Signatures take one row for each stride of runs, and no run is left out or added."""
+    lengths = (1, 8, 9, 10, STRIDE + 8, STRIDE + 9, 500)
+    lines = spark.createDataFrame([(n, "".join(chr(97 + i * i % 23) for i in range(n - 1)) + "é") for n in lengths], "id long, line string")
+    rows, hashes = strides(lines)
+    found = {n: set() for n in lengths}
+    for row in rows.select("id", F.array(*hashes).alias("runs")).collect():
+        found[row.id].update(row.runs)
+    wanted = {r.id: set(r.runs) for r in shingles(lines).groupBy("id").agg(F.collect_set("h").alias("runs")).collect()}
+    assert found == wanted
+    assert rows.count() == sum(-(-max(n - 8, 1) // STRIDE) for n in lengths)
+
+
 def test_similar_lines_that_share_a_passage_with_many_others(spark):
     rng = random.Random(5)
     letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
