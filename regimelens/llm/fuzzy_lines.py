@@ -12,14 +12,18 @@ from regimelens.session import new_work_dir, written
 
 SHINGLE = 9
 THRESHOLD = 0.8
-BANDS = 18
+BANDS = 20
 ROWS = 4
 #: Values that the bands are made of; each is in several bands.
 VALUES = 24
 #: Runs of a line that are handled in one row.
 STRIDE = 16
+#: Lines of a bucket that are compared each with each at most; those of larger buckets are compared if they share a rare run.
+SMALL_BUCKET = 16
 #: Ids that are sent to every task at most, about 64 MB; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
+#: Lines that are there several times and whose first place is sent to every task at most; with more, all their copies are hashed.
+BROADCAST_REPEATS = 500_000
 #: Runs whose frequency is sent to every task at most.
 BROADCAST_RUNS = 1_000_000
 #: Bytes of places of removed lines that are sent to every task at most; more are joined by shuffling the documents.
@@ -61,7 +65,8 @@ def _run_sets(texts: DataFrame, width: int = SHINGLE) -> DataFrame:
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Jaccard similarity of the runs of each pair ``a``, ``b``, as ``similarity``; ``sets`` is from :func:`_run_sets`."""
     left, right = (sets.select(F.col("id").alias(k), F.col("runs").alias(f"runs_{k}")) for k in ("a", "b"))
-    common = F.size(F.array_intersect("runs_a", "runs_b"))
+    # Looking up what is missing is faster than gathering what is shared.
+    common = F.size("runs_a") - F.size(F.array_except("runs_a", "runs_b"))
     held = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("runs_a") + F.size("runs_b")).alias("both"))
     return held.select("a", "b", (F.col("common") / (F.col("both") - F.col("common"))).alias("similarity"))
 
@@ -119,22 +124,35 @@ def _with_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id")
 
 
+def _once(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """One copy of each line; ``firsts`` has ``id`` and ``first``, the place of the first copy, of those that are there several times."""
+    if firsts.count() > BROADCAST_REPEATS:
+        return lines
+    return lines.join(F.broadcast(firsts), "id", "left").where(F.col("first").isNull() | (F.struct("doc_id", "at") == F.col("first"))).drop("first")
+
+
 def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Lines of the buckets that hold several groups: ``key``, ``id`` and ``part``, the group."""
-    placed = met.where("held > 2").select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.select("key", "id", F.coalesce("component", "id").alias("part"))
+    """Lines of the buckets that hold several groups: ``key``, ``held`` (lines of the bucket), ``id`` and ``part``, the group."""
+    placed = met.where("held > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.select("key", "held", "id", F.coalesce("component", "id").alias("part"))
     mixed = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
     return placed.join(mixed, "key")
 
 
+def _sharing_buckets(apart: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines from different parts of one bucket; ``apart`` is from :func:`_apart`."""
+    left, right = (apart.select("key", F.col("id").alias(k), F.col("part").alias(f"part_{k}")) for k in ("a", "b"))
+    return left.join(right, "key").where("a < b and part_a <> part_b").select("a", "b")
+
+
 def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Groups of different lines that are similar, as ``node`` and ``component``.
 
     ``lines`` has ``id``, a 64-bit hash of the line, and ``line``; repeats are
     expected.  Lines meet if all ``rows`` values of one of ``bands`` are equal.
     Each line is then compared with the line of its bucket that meets most
-    others.  Where this leaves a bucket in several groups, the similar pairs
-    among its lines are found over their rarest runs.  So every similar pair that
+    others.  Where this leaves a bucket in several groups, its lines are compared
+    each with each, or, in a large bucket, those that share a rare run.  So every similar pair that
     meets ends in one group, also where very many lines share a passage.
     """
     # The value nearest to a constant, bit by bit, is as good a minimum as any, and costs one operation.  The constants
@@ -154,12 +172,17 @@ def similar_lines(lines: DataFrame, threshold: float = THRESHOLD, bands: int = B
     # A line with few changes of its own meets most of those that were made from one text, and is similar to most of them.
     central = written(met.groupBy("id").agg(F.struct(F.sum("held").alias("met"), "id").alias("rank")), f"{folder}/central")
     texts = written(_with_ids(lines, central.select("id")).groupBy("id").agg(F.any_value("line").alias("line")), f"{folder}/texts")
-    sets = written(_run_sets(texts), f"{folder}/sets")
     heads = met.join(central, "id").groupBy("key").agg(F.max("rank").alias("head"))
-    near = _similar(met.join(heads, "key").select(F.col("id").alias("a"), F.col("head.id").alias("b")), sets, threshold, f"{folder}/near")
-    split = written(_apart(met, connected_components(near)).select("id", "part").distinct(), f"{folder}/split")
-    rest = _sharing_rare_runs(texts.join(split, "id"), threshold, folder)
-    return connected_components(near.union(_similar(rest, sets, threshold, f"{folder}/rest")))
+    pairs = met.join(heads, "key").select(F.col("id").alias("a"), F.col("head.id").alias("b"))
+    # The sets take more room than the texts and longer to store than to work out again.
+    near = _similar(pairs, _run_sets(texts), threshold, f"{folder}/near")
+
+    apart = written(_apart(met, connected_components(near)), f"{folder}/apart")
+    texts = written(texts.join(apart.select("id").distinct(), "id"), f"{folder}/open")
+    crowded = apart.where(F.col("held") > SMALL_BUCKET).select("id", "part").distinct()
+    rest = _sharing_rare_runs(texts.join(crowded, "id"), threshold, folder)
+    rest = rest.union(_sharing_buckets(apart.where(F.col("held") <= SMALL_BUCKET)))
+    return connected_components(near.union(_similar(rest, _run_sets(texts), threshold, f"{folder}/rest")))
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -179,16 +202,16 @@ def deduplicate_lines(docs: DataFrame, threshold: float = THRESHOLD, bands: int
     every = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     every = every.withColumn("id", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
     lines = every.where("id is not null")
-    groups = similar_lines(lines.select("id", "line"), threshold, bands, rows).withColumnRenamed("node", "id")
+    folder, place = new_work_dir(docs.sparkSession, "lines"), F.struct("doc_id", "at")
+    placed = written(lines.select("doc_id", "at", "id"), f"{folder}/placed")
+    repeats = written(placed.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), f"{folder}/repeats")
+    firsts = written(_with_ids(placed, repeats).groupBy("id").agg(F.min(place).alias("first")), f"{folder}/firsts")
+    groups = similar_lines(_once(lines, firsts).select("id", "line"), threshold, bands, rows).withColumnRenamed("node", "id")
 
     # Most lines are there once and like no other: they go before places are compared.
-    folder = new_work_dir(docs.sparkSession, "lines")
-    lines = written(lines.select("doc_id", "at", "id"), f"{folder}/placed")
-    repeats = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
     listed = written(repeats.union(groups.select("id")).distinct(), f"{folder}/listed")
-    lines = _with_ids(lines, listed)
+    lines = _with_ids(placed, listed)
 
-    place = F.struct("doc_id", "at")
     places = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     kept = groups.join(places, "id").groupBy("component").agg(F.min("first").alias("kept"))
     places = places.join(groups.join(kept, "component").select("id", "kept"), "id", "left").withColumn("kept", F.coalesce("kept", "first"))

@@ -46,6 +46,23 @@ def test_components_of_chains_and_stars(spark):
     assert sorted(map(tuple, found)) == sorted(expected.items())
 
 
+def test_few_links_take_few_tasks(spark, monkeypatch):
+    """A pass over few links does not leave a file for each shuffle partition."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(0, 90, 3)] + [(i, i + 3) for i in range(30)], "a long, b long")
+    held = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in held}
+    try:
+        for key, value in held.items():
+            spark.conf.set(key, value)
+        found = connected_components(links)
+        assert found.rdd.getNumPartitions() <= 2
+        monkeypatch.setattr("regimelens.llm.components.BROADCAST_LINKS", 0)
+        assert sorted(found.collect()) == sorted(connected_components(links).collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_repeated_passages(docs, texts, no_docs):
     window, words = 13, {i: (t or "").encode().split() for i, t in texts}
     first: dict = {}
@@ -128,6 +145,25 @@ def test_texts_stay_in_place_if_few_lines_go(spark, monkeypatch):
     assert sorted(found.collect()) == sorted(deduplicate_lines(docs).collect())
 
 
+def test_copies_of_a_line_are_hashed_once(spark, monkeypatch):
+    docs, hashed = spark.createDataFrame([(i, f"a line of all\nline {i}\na line of all") for i in range(9)], "doc_id long, text string"), []
+    monkeypatch.setattr(fuzzy_lines, "strides", lambda lines: hashed.append(lines.count()) or strides(lines))
+    found = deduplicate_lines(docs).collect()
+    assert hashed == [10]
+    monkeypatch.setattr(fuzzy_lines, "BROADCAST_REPEATS", 0)
+    assert sorted(found) == sorted(deduplicate_lines(docs).collect())
+
+
+def test_large_and_small_buckets_give_the_same_groups(spark, monkeypatch):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage, tails = letters(150), [letters(60) for _ in range(40)]
+    pairs = [(passage + t, f"{passage}{t[:30]}#{t[31:]}") for t in tails]
+    for most in (0, 1000):
+        monkeypatch.setattr(fuzzy_lines, "SMALL_BUCKET", most)
+        assert all(joined(spark, pairs))
+
+
 def joined(spark, pairs):
     """For each pair of lines, whether both end in one group."""
     lines = spark.createDataFrame([(x,) for pair in pairs for x in pair], "line string").select(F.xxhash64("line").alias("id"), "line")
