price_revisions: shuffle the bars once instead of twice

Symptom: comparing closes between batches wrote three times its input to shuffles (240 MB for 0.08 GB of bars).
Evidence: counting distinct batches first grouped bars by symbol, week and batch, then by symbol and week; each grouping moved nearly all rows (5.8 and 4.9 million).
Fix: the batches of a symbol and week are gathered as a set in one grouping, which also combines repeated bars before they move. The set has at most one entry for each batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 339 -> 346 s, shuffle 2.83 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 638 -> 0 MB; at 6 GB of input CPU 1436 -> 1394 s, shuffle 17.16 -> 8.48 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 638 -> 0 MB; with hot keys, at 1 GB of input CPU 316 -> 326 s, shuffle 2.52 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 570 -> 0 MB.

@@ -134,7 +134,8 @@ def price_revisions(bars: DataFrame) -> DataFrame:
     """How far closes of one symbol and week disagree between batches (two or more)."""
     ok = bars.where(usable_close(F.col("close")))
     agg = ok.groupBy("symbol", "bar_date").agg(
-        F.count_distinct("batch_id").alias("batches"),
+        # The batches of one symbol and week are few; counting distinct ones would shuffle all bars a second time.
+        F.size(F.collect_set("batch_id")).cast("long").alias("batches"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
     )

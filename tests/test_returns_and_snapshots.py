@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from regimelens.plans.backtest import forward_returns
+from regimelens.plans.prices import price_revisions
 from regimelens.plans.screening import METRIC_COLUMNS, known_snapshots
 
 
@@ -37,3 +38,13 @@ def test_snapshots_of_few_rows_use_many_tasks(spark):
     rows = {(r.symbol, r.entry_date): r.forward_pe for r in found.collect()}
     assert rows == {(f"S{i}", day(n)): float(i if n < 10 else i + 20) for i in range(20) for n in (5, 10, 15)}
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_revisions_shuffle_bars_once(spark):
+    day, nan = dt.date(2020, 1, 6), float("nan")
+    # Made-up closes: repeated bars of one batch, missing closes, a close of zero, and bars without a symbol.
+    bars = [(1, "A", day, 2.0), (1, "A", day, 3.0), (2, "A", day, 2.5), (3, "A", day, nan), (1, "B", day, 1.0), (1, "B", day, 1.0), (2, "B", day, None)]
+    bars += [(1, "C", day, 0.0), (2, "C", day, 4.0), (1, None, day, 1.0), (2, None, day, 1.0)]
+    found = price_revisions(spark.createDataFrame(bars, "batch_id long, symbol string, bar_date date, close double"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in found.collect()} == {("A", day, 2, 2.0, 3.0, 0.5), ("C", day, 2, 0.0, 4.0, None), (None, day, 2, 1.0, 1.0, 0.0)}
