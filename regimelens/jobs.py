point_in_time_backtest: send each date's medians to the rows instead of shuffling the rows

Symptom: the backtest without hindsight wrote nearly twice its input to shuffles (159 MB for 0.09 GB).
Evidence: known fundamentals, one row for each security and entry date, were shuffled twice to meet the medians of their date: 2.1 million rows to their bounds and 0.9 million to the split points.
Fix: medians of groups that grow with calendar time only, here one for each index and entry date, are broadcast. The caller says so with few_groups; other screens plan as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 842 -> 887 s, shuffle 1.96 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2381 -> 2170 s, shuffle 9.68 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.53 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 779 -> 606 s, shuffle 1.72 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 235 -> 206 MB.

@@ -478,7 +478,8 @@ def point_in_time_backtest(spark: SparkSession, root: str, months: int = MONTHS,
     members = conform_stocks(stocks).select("market_index", "symbol").distinct()
     prices = materialize(_universe_prices(spark, root, members.select("symbol")).join(members, "symbol"))
     horizons = materialize(bt.timeline(macro_regimes(spark, root), prices, months, start_year, by)["horizons"])
-    screen = sc.classify(sc.known_snapshots(metrics, members, horizons), dated)
+    # One group for each index and entry date, however many securities there are.
+    screen = sc.classify(sc.known_snapshots(metrics, members, horizons), dated, few_groups=True)
     cohorts = materialize(screen.where("code is not null").select(*dated, "symbol", "code"))
     returns = bt.cohort_returns(bt.forward_returns(prices, horizons, by).join(cohorts, [*dated, "symbol"]), dated)
     return bt.regime_performance(bt.observation_returns(horizons, returns, cohorts, dated), by)

@@ -31,7 +31,11 @@ def pe_population(pe: Column) -> Column:
     return F.when(pe > 0, pe)
 
 
-def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def _sent(small: DataFrame, few_groups: bool) -> DataFrame:
+    return F.broadcast(small) if few_groups else small
+
+
+def exact_median(df: DataFrame, value: str, by: Sequence[str], few_groups: bool = False) -> DataFrame:
     """(``by``..., median, n) for every group of ``df``: the exact median of the
     non-NULL ``value``s and their count (NULL and 0 for a group without values).
 
@@ -40,6 +44,9 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     with ``MEDIAN_BAND`` to spare on both sides.  Values outside the bounds are
     moved onto them, which leaves the middle where it was, so that ``median`` only
     holds the few distinct values in between.  ``by`` must name at least one column.
+
+    ``few_groups`` says that the number of groups grows with calendar time at most,
+    not with the data.  The bounds are then sent to the rows, which need no shuffle.
     """
     by = list(by)
     rows = df.select(*by, F.col(value).alias("_v"))
@@ -47,7 +54,7 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         F.percentile_approx("_v", [0.5 - MEDIAN_BAND, 0.5 + MEDIAN_BAND], APPROX_ACCURACY).alias("_b")
     )
     held = F.when(F.col("_v").isNotNull(), F.greatest(F.least("_v", F.col("_b")[1]), F.col("_b")[0]))
-    return rows.join(bounds, by).groupBy(*by).agg(F.median(held).alias("median"), F.count("_v").alias("n"))
+    return rows.join(_sent(bounds, few_groups), by).groupBy(*by).agg(F.median(held).alias("median"), F.count("_v").alias("n"))
 
 
 def screen_thresholds(
@@ -56,11 +63,13 @@ def screen_thresholds(
     approximate: bool = False,
     pe_default: float = PE_DEFAULT,
     debt_default: float = DEBT_DEFAULT,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group: median positive forward P/E and median debt/EBITDA, with counts.
 
     Negative debt ratios are part of their population; an empty population gets
     the default.  With ``by=()`` the result is exactly one row, even for no input.
+    ``few_groups`` is as for :func:`exact_median`.
     """
     by = list(by)
     pe = pe_population(F.col("forward_pe"))
@@ -82,7 +91,7 @@ def screen_thresholds(
             )
         ),
     )
-    medians = exact_median(long, "_x", [*by, "_metric"])
+    medians = exact_median(long, "_x", [*by, "_metric"], few_groups)
 
     def of(metric: str, c: str) -> Column:
         return F.max(F.when(F.col("_metric") == F.lit(metric), F.col(c)))
@@ -96,15 +105,16 @@ def screen_thresholds(
     )
 
 
-def attach(df: DataFrame, small: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach(df: DataFrame, small: DataFrame, by: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
     """Make per-group scalars visible on every row.
 
     With no grouping ``small`` is one row and each of its columns becomes an
     uncorrelated scalar subquery: computed once (the optimizer merges subqueries
     over the same input) and used as a constant, with no join.  With a grouping
     it is an equi-join on the group columns, and AQE broadcasts the per-group
-    table only when its measured size allows.
+    table only when its measured size allows, or always with ``few_groups`` (see
+    :func:`exact_median`).
     """
     if not by:
         return df.withColumns({c: small.select(c).scalar() for c in small.columns})
-    return df.join(small, list(by), "inner")
+    return df.join(_sent(small, few_groups), list(by), "inner")

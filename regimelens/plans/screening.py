@@ -84,16 +84,18 @@ def profile_label(code: Column) -> Column:
     return F.coalesce(label_of(code, PROFILE_LABELS), F.lit(UNCLASSIFIED))
 
 
-def classify(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def classify(rows: DataFrame, by: Sequence[str] = (), few_groups: bool = False) -> DataFrame:
     """Adds ``pe_median``, ``debt_median``, ``code`` (Q1..Q4 or NULL) and ``profile``.
 
     ``rows`` are the snapshot rows of one universe per ``by`` group.  The medians
     are exact (they decide which side of the split a stock falls on) and are
     found without gathering a universe's values in one task, so a universe
-    holding most of the securities does not overload a single executor.
+    holding most of the securities does not overload a single executor.  With
+    ``few_groups``, when the groups grow with calendar time at most, the rows stay
+    where they are and only the medians move.
     """
-    thresholds = screen_thresholds(rows, by).select(*by, "pe_median", "debt_median")
-    t = attach(rows, thresholds, by)
+    thresholds = screen_thresholds(rows, by, few_groups=few_groups).select(*by, "pe_median", "debt_median")
+    t = attach(rows, thresholds, by, few_groups)
     code = profile_code(F.col("forward_pe"), F.col("debt_to_ebitda"), F.col("pe_median"), F.col("debt_median"))
     return t.withColumn("code", code).withColumn("profile", profile_label(F.col("code")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regimelens.plans.backtest import forward_returns
 from regimelens.plans.prices import price_revisions
-from regimelens.plans.screening import METRIC_COLUMNS, known_snapshots
+from regimelens.plans.screening import METRIC_COLUMNS, classify, known_snapshots
 
 
 def day(n: int) -> dt.date:
@@ -40,6 +40,22 @@ def test_snapshots_of_few_rows_use_many_tasks(spark):
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_medians_of_few_groups_move_to_the_rows(spark):
+    # Made-up ratios: an even count, repeated rows, negative and missing values, a group without any, and one without a name.
+    rows = [("a", "A", 10.0, 1.0), ("a", "B", 20.0, 3.0), ("a", "B", 20.0, 3.0), ("a", "C", 30.0, -2.0), ("a", "D", -5.0, None)]
+    rows += [("b", "A", None, None), ("b", "B", None, 2.5), (None, "A", 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "day string, symbol string, forward_pe double, debt_to_ebitda double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found, expected = classify(df, ["day"], few_groups=True), classify(df, ["day"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) and found.count() == 7
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_revisions_shuffle_bars_once(spark):
     day, nan = dt.date(2020, 1, 6), float("nan")
     # Made-up closes: repeated bars of one batch, missing closes, a close of zero, and bars without a symbol.
