download_files_load: read each downloaded value fewer times

Symptom: loading a folder of download files read 36.8 million rows for 6 million bars and spent most of its CPU time on text.
Evidence: the stored values were scanned three times and their texts parsed as numbers in two of these scans; the status of the columns shuffled all 8.7 million values, and lines went into the join with their headers as arrays of cells. The written price history was scanned once more to see which buckets have rows.
Fix: numbers are parsed once, before the values are stored. The status is one grouping by column; once stored, it also tells which downloads returned bars. Lines are split after the join, and filled buckets are known from the names of their files. Text files are still read twice, once for their headers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3246 -> 2541 s, shuffle 7.43 -> 5.26 GB, spill 0.00 -> 0.92 GB, read 3.21 -> 3.09 GB, longest task 92 -> 85 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 17582 -> 11072 s, shuffle 53.22 -> 34.69 GB, spill 6.48 -> 4.03 GB, read 19.18 -> 18.50 GB, longest task 79 -> 34 s, peak JVM execution memory of a task 1678 -> 604 MB; with hot keys, at 1 GB of input CPU 3049 -> 2299 s, shuffle 6.36 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.45 GB, longest task 83 -> 78 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -69,14 +69,20 @@ def dedupe_bars(bars: DataFrame, keys=("symbol", "bar_date")) -> DataFrame:
 
 
 def stored_prices(
-    batches: DataFrame, bars: DataFrame, start: dt.date = PRICE_START, symbols: DataFrame | None = None
+    batches: DataFrame,
+    bars: DataFrame,
+    start: dt.date = PRICE_START,
+    symbols: DataFrame | None = None,
+    returned: DataFrame | None = None,
 ) -> DataFrame:
     """The stored history after replaying every batch: (symbol, date, close).
 
     With ``symbols`` only that universe's history is built; the restriction
     applies to the winners, so bars of other symbols drop out at the join.
+    ``returned`` has the ``batch_id`` of every batch with bars, if the caller
+    knows them; else the bars are scanned for them.
     """
-    winners = history_winners(batches, bars, symbols)
+    winners = history_winners(batches, bars if returned is None else returned, symbols)
     kept = clean_bars(bars, start).select("symbol", "bar_date", "close", "batch_id").join(
         winners, ["symbol", "batch_id"], "left_semi"
     )

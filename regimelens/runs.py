@@ -32,7 +32,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimelens.functions.numbers import to_number
 from regimelens.operators.merge import replace_history, upsert
 from regimelens.plans import backtest as bt
 from regimelens.plans import fundamentals as fu
@@ -188,15 +187,18 @@ def load_downloads(spark: SparkSession, raw: str, store: str, folder: str) -> Da
     (source, file_id, name, stored, first_date, last_date, last_value).
     """
     values = new_work_dir(spark, "values")
-    series, prices = (written(read_downloads(spark, f"{folder}/{kind}"), f"{values}/{kind}") for kind in ("series", "prices"))
+    series, prices = (written(read_downloads(spark, f"{folder}/{kind}").drop("file"), f"{values}/{kind}") for kind in ("series", "prices"))
     fresh = macro.macro_regimes(series.select("vintage_id", F.col("name").alias("series_code"), F.col("date").alias("obs_date"), "value"))
     _commit(spark, store, "fed_macro", upsert(stored(spark, raw, store, "fed_macro"), fresh, ["date"]))
-    bars = prices.select("batch_id", F.col("name").alias("symbol"), F.col("date").alias("bar_date"), to_number("value").alias("close"))
-    _price_history(spark, store).write(px.stored_prices(load_table(spark, raw, "price_batches"), bars))
 
     held = [("series", "vintage_id", download_status(series, ["vintage_id"])), ("prices", "batch_id", download_status(prices, ["batch_id"], px.PRICE_START))]
     parts = [status.select(F.lit(kind).alias("source"), F.col(key).cast("long").alias("file_id"), *status.columns[1:]) for kind, key, status in held]
-    return parts[0].unionByName(parts[1])
+    status = written(parts[0].unionByName(parts[1]), f"{values}/status")
+
+    bars = prices.select("batch_id", F.col("name").alias("symbol"), F.col("date").alias("bar_date"), F.col("number").alias("close"))
+    returned = status.where("source = 'prices'").select(F.col("file_id").alias("batch_id"))
+    _price_history(spark, store).write(px.stored_prices(load_table(spark, raw, "price_batches"), bars, returned=returned))
+    return status
 
 
 def run_screener(spark: SparkSession, raw: str, store: str, index: str) -> dict[str, DataFrame]:

@@ -19,15 +19,28 @@ from regimelens.plans.prices import PRICE_START
 # What download files call their date column.
 DATE_HEADERS = ("Date", "DATE", "observation_date")
 
+# A comma and the cell after it, in a CSV line.
+CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+
+
+def _unquoted(cell: Column) -> Column:
+    return F.when(cell.startswith('"'), F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))).otherwise(cell)
+
 
 def csv_cells(line: Column) -> Column:
     """The cells of one CSV line; quotes around a cell go, and doubled ones in it become single."""
-    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
-    return F.transform(cells, lambda c: F.when(c.startswith('"'), F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL_PATTERN), F.lit(1)), _unquoted)
+
+
+def first_cell(line: Column) -> Column:
+    """The first of a line's :func:`csv_cells`, without taking the line apart."""
+    return _unquoted(F.regexp_extract(F.concat(F.lit(","), line), CELL_PATTERN, 1))
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """Values of all CSV files under ``path``: (the folders' partition columns..., file, name, date, value), with ``value`` as text.
+    """Values of all CSV files under ``path``: (the folders' partition columns..., file, name, date, value, number).
+
+    ``value`` is the text as given, ``number`` the finite number that it reads as, else NULL.
 
     Each file's columns are named by its own header, the line that starts with
     one of :data:`DATE_HEADERS`; files may differ in their columns and their
@@ -36,13 +49,15 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path)
     folders = [c for c in lines.columns if c != "value"]
-    cells = lines.select(*folders, F.col("_metadata.file_path").alias("file"), csv_cells(F.col("value")).alias("cells"))
-    headed = F.get("cells", F.lit(0)).isin(*DATE_HEADERS)
-    headers = cells.where(headed).select("file", F.col("cells").alias("names"))
-    rows = cells.where(~headed).join(headers, "file")
+    lines = lines.select(*folders, F.col("_metadata.file_path").alias("file"), "value")
+    headed = first_cell(F.col("value")).isin(*DATE_HEADERS)
+    headers = lines.where(headed).select("file", csv_cells(F.col("value")).alias("names"))
+    # Lines are taken apart after the join: their cells would take more room in it than their text.
+    rows = lines.where(~headed).join(headers, "file").select(*folders, "file", "names", csv_cells(F.col("value")).alias("cells"))
     pairs = F.slice(F.arrays_zip("names", "cells"), 2, F.size("names"))
     long = rows.select(*folders, "file", F.get("cells", F.lit(0)).try_cast("date").alias("date"), F.inline(pairs).alias("name", "value"))
-    return long.where("name is not null").select(*folders, "file", "name", "date", F.nullif("value", F.lit("")).alias("value"))
+    long = long.where("name is not null").select(*folders, "file", "name", "date", F.nullif("value", F.lit("")).alias("value"))
+    return long.withColumn("number", to_number("value"))
 
 
 def download_status(values: DataFrame, by: list[str], start: dt.date | None = None) -> DataFrame:
@@ -52,13 +67,20 @@ def download_status(values: DataFrame, by: list[str], start: dt.date | None = No
     downloads apart.  Dates before ``start`` do not count.  A repeated date keeps
     its largest number.
     """
-    number = to_number("value")
+    counts = F.col("number").isNotNull() & F.col("date").isNotNull()
     if start is not None:
-        number = F.when(F.col("date") >= F.lit(start), number)
-    dated = values.groupBy(*by, "name", "date").agg(F.max(number).alias("number"))
-    date = F.when(F.col("number").isNotNull(), F.col("date"))
-    return dated.groupBy(*by, "name").agg(
-        F.count(date).alias("stored"), F.min(date).alias("first_date"), F.max(date).alias("last_date"), F.max_by("number", date).alias("last_value")
+        counts = counts & (F.col("date") >= F.lit(start))
+    # A column has no more dates than the calendar, so they are counted in the pass that finds the last number.
+    held = values.groupBy(*by, "name").agg(
+        F.collect_set(F.when(counts, F.col("date"))).alias("dates"), F.max(F.when(counts, F.struct("date", "number"))).alias("last")
+    )
+    return held.select(
+        *by,
+        "name",
+        F.size("dates").cast("long").alias("stored"),
+        F.array_min("dates").alias("first_date"),
+        F.col("last.date").alias("last_date"),
+        F.col("last.number").alias("last_value"),
     )
 
 

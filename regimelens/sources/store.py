@@ -182,7 +182,8 @@ class BucketedTable:
         rows = df.select("*", self._bucket()).repartitionByRange(*keys).sortWithinPartitions(*keys)
         rows.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
         written = self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.path}/{folder}")
-        filled = {r[0] for r in written.select("bucket").distinct().collect()}
+        # Only buckets with rows have files, so their names tell which these are without a scan.
+        filled = {int(name.rsplit("/bucket=", 1)[1].split("/")[0]) for name in written.inputFiles()}
         replaced = range(self.buckets) if only is None else only
         self.log.append_all({b: f"{folder}/bucket={b}" if b in filled else None for b in replaced})
 

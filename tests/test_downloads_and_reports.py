@@ -7,7 +7,9 @@ import os
 
 from regimelens import jobs
 from regimelens.operators.merge import replace_history
+from regimelens.plans.prices import stored_prices
 from regimelens.sources.downloads import download_status, prices_to_long, read_downloads, single_series
+from regimelens.sources.store import BucketedTable
 from tests.conftest import rows_of
 
 
@@ -33,6 +35,40 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert sorted((r.vintage_id, r.name, r.stored, r.last_value) for r in series.collect()) == [(3, "policy_rate", 1, 1.0), (4, "policy_rate", 1, 0.5)]
 
 
+def test_status_of_repeated_missing_and_early_dates_in_one_shuffle(spark):
+    day, later = dt.date(2015, 1, 5), dt.date(2015, 1, 12)
+    # Made-up values: a repeated date, a line without a date, a missing last number, and a column of early dates only.
+    values = [(1, "A", day, 1.0), (1, "A", later, 2.0), (1, "A", later, 5.0), (1, "A", later, 3.0), (1, "A", None, 9.0), (1, "A", dt.date(2015, 1, 19), None)]
+    values += [(1, "B", dt.date(2014, 1, 6), 7.0), (2, "A", day, None), (2, "A", None, None), (None, "A", day, -1.0)]
+    found = download_status(spark.createDataFrame(values, "batch_id int, name string, date date, number double"), ["batch_id"], dt.date(2015, 1, 1))
+    expected = {(1, "A", 2, day, later, 5.0), (1, "B", 0, None, None, None), (2, "A", 0, None, None, None), (None, "A", 1, day, day, -1.0)}
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == 4
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
+def test_known_batches_spare_a_scan_of_the_bars(spark, tmp_path):
+    day = dt.date(2015, 1, 5)
+    # Made-up downloads: the last one returned nothing, the one before it only a missing close.
+    batches = spark.createDataFrame([(n, dt.datetime(2020, 1, n), ["A", "B"]) for n in (1, 2, 3)], "batch_id long, requested_at timestamp, symbols array<string>")
+    spark.createDataFrame([(1, "A", day, 1.0), (1, "B", day, 2.0), (2, "A", day, 3.0), (2, "A", day, 4.0), (2, "B", day, None)], "batch_id long, symbol string, bar_date date, close double").write.parquet(f"{tmp_path}/bars")
+    bars = spark.read.parquet(f"{tmp_path}/bars")
+    returned = spark.createDataFrame([(1,), (2,), (2,)], "batch_id long")
+    found = stored_prices(batches, bars, returned=returned)
+    assert rows_of(found) == rows_of(stored_prices(batches, bars)) == [("A", day, 4.0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_buckets_without_rows_are_stored_as_empty(spark, tmp_path):
+    table = BucketedTable(spark, f"{tmp_path}/prices", "symbol string, date date, close double", key="symbol", order="date", buckets=4)
+    rows = spark.createDataFrame([("A", dt.date(2015, 1, 5), 1.0), (None, dt.date(2015, 1, 5), 2.0)], table.schema)
+    table.write(rows)
+    assert {tuple(r) for r in table.read().collect()} == {tuple(r) for r in rows.collect()}
+    table.write(rows.limit(0), table.buckets_of(rows.where("symbol = 'A'")))
+    assert table.read().where("symbol = 'A'").isEmpty()
+    table.write(rows.limit(0))
+    assert table.read().isEmpty()
+
+
 def test_wide_table_to_long(spark):
     wide = spark.createDataFrame([(dt.date(2014, 12, 29), 1.0, 2.0), (dt.date(2015, 1, 5), 10.5, None)], "Date date, `BRK-B` double, `NESN.SW` double")
     long = prices_to_long(wide)
